@@ -54,14 +54,14 @@ def classify_captures(captures: DataFrame) -> DataFrame:
     is read; only ``(capture_id, outcome)`` is shuffled to drop delivery copies."""
     return captures.select(
         "capture_id", capture_outcome(F.col("status"), F.col("html")).alias("outcome")
-    ).dropDuplicates(["capture_id"])
+    ).distinct()
 
 
 def flag_interstitials(captures: DataFrame) -> DataFrame:
     return (
         captures.where(F.col("html").isNotNull())
         .select("capture_id", is_interstitial(F.col("html")).alias("is_interstitial"))
-        .dropDuplicates(["capture_id"])
+        .distinct()
     )
 
 
@@ -100,7 +100,7 @@ def source_health(captures: DataFrame) -> DataFrame:
     """Per (run_id, source): attempts by outcome and the block rate."""
     per_capture = captures.select(
         "capture_id", "run_id", "source", capture_outcome(F.col("status"), F.col("html")).alias("outcome")
-    ).dropDuplicates(["capture_id"])
+    ).distinct()
     counts = [F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES]
     return (
         per_capture.groupBy("run_id", "source")

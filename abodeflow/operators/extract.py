@@ -36,11 +36,25 @@ REJECT_BAD_OFFERS = "bad_offers"
 REJECT_BAD_ADDITIONAL_PROPERTY = "bad_additional_property"
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread pages over the cluster before the parser when the scan gives fewer
+    partitions than there are task slots (a small table stored as one row group is
+    read by one task).  A large table already has more splits than slots and is left
+    alone, so pages are never shuffled at scale."""
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def parse_pages(df: DataFrame, html_col: str = "html") -> DataFrame:
     """Add ``frag`` (page fragments), ``jsonld`` (the listing block text) and ``jv``
     (that block as VARIANT).  Rows with NULL html get NULL fragments."""
     return (
-        df.withColumn("frag", page_fragments(F.col(html_col)))
+        spread_for_parsing(df)
+        .withColumn("frag", page_fragments(F.col(html_col)))
         .withColumn("jsonld", listing_jsonld(F.col("frag.ld_scripts")))
         .withColumn("jv", F.try_parse_json(F.col("jsonld")))
     )

@@ -29,7 +29,10 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _one_per_capture(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(["capture_id"])
+    """Drop delivery copies.  Copies of a capture are identical and extraction is
+    deterministic, so their extracted rows are identical too: a hash ``distinct`` (with
+    map-side merging) gives one row per capture_id without sorting wide rows."""
+    return df.distinct()
 
 
 def ok_pages(captures_df: DataFrame) -> DataFrame:

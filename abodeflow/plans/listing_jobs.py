@@ -46,7 +46,8 @@ def stage_candidate_pages(captures_df: DataFrame, crawl: CrawlSettings) -> DataF
     pages = captures_df.where(F.col("attempt") <= crawl.max_attempts).where(F.col("status") == 200)
     pages = pages.where(captures.capture_outcome(F.col("status"), F.col("html")) == OK)
     staged = extract.extract_pages(pages, crawl.site, keep=("capture_id", "run_id", "attempt", "fetched_at"))
-    return staged.dropDuplicates(["capture_id"])
+    # Delivery copies extract to identical rows; a hash distinct drops them.
+    return staged.distinct()
 
 
 def chosen_captures(staged: DataFrame) -> DataFrame:
