@@ -13,9 +13,9 @@ LISTING_LINK = r"/details/([0-9]+)/"
 # The result count printed on a search page.
 RESULT_COUNT = r">([0-9]+) results</p>"
 # Looser count used only for diagnosis.
-LOOSE_RESULT_COUNT = r"(\d[\d,]+)\s*results"
-# href values that mention details, used only for diagnosis.
-DETAIL_HREF = r"href=\"([^\"]*details[^\"]*)\""
+LOOSE_RESULT_COUNT = r"(?U)(\d[\d,]+)\s*results"
+# href attributes (double-quoted, single-quoted or bare), used only for diagnosis.
+HREF_ATTRIBUTE = r"(?i)\shref\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)"
 
 
 def listing_ids(html: Column) -> Column:

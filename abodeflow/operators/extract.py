@@ -136,10 +136,14 @@ def room_and_area_columns() -> dict[str, Column]:
 
 
 def additional_properties_json() -> Column:
-    """The whole ``additionalProperty`` list as compact JSON; '' when missing or empty."""
+    """The whole ``additionalProperty`` value as compact JSON (key order kept); '' when
+    missing, null, empty or otherwise falsy."""
     text = json_text(F.col("jsonld"), "$.additionalProperty")
     kind = additional_property_kind()
-    return F.when(is_array_kind(kind) & (text != "[]"), text).otherwise(F.lit(""))
+    value = F.try_variant_get(F.col("jv"), "$.additionalProperty", "variant")
+    truthy = truthy_text(kind, text)
+    rendered = F.when(kind == "STRING", F.to_json(value)).otherwise(text)
+    return F.when(truthy.isNotNull(), rendered).otherwise(F.lit(""))
 
 
 # ---------------------------------------------------------------- DOM rules

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from abodeflow.functions.jsonld import listing_jsonld
 from abodeflow.functions.text import join_text_nodes
-from abodeflow.operators.discovery import DETAIL_HREF, LOOSE_RESULT_COUNT, listing_ids, result_count
+from abodeflow.operators.discovery import HREF_ATTRIBUTE, LOOSE_RESULT_COUNT, listing_ids, result_count
 from abodeflow.schemas import RAW_COLUMNS
 
 PREVIEW_CHARS = 120
@@ -69,7 +69,11 @@ def debug_search_pages(pages: DataFrame) -> DataFrame:
         .try_cast("bigint"),
         F.lit(0).cast("bigint"),
     )
-    hrefs = F.regexp_extract_all(html, F.lit(DETAIL_HREF), F.lit(1))
+    values = F.transform(
+        F.regexp_extract_all(html, F.lit(HREF_ATTRIBUTE), F.lit(1)),
+        lambda v: F.regexp_replace(v, r"^[\"']|[\"']$", ""),
+    )
+    hrefs = F.filter(values, lambda v: v.contains("details"))
     return pages.select(
         "page_id",
         F.char_length(html).cast("long").alias("page_length"),

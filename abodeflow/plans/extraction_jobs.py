@@ -179,7 +179,7 @@ def extraction_rejects(spark: SparkSession, data_dir: str, site: SiteSettings =
 
 def debug_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each rejected page: which structures exist."""
-    pages = ok_pages(_captures(spark, data_dir))
+    pages = ok_pages(_captures(spark, data_dir)).where(F.col("html").isNotNull())
     parsed = extract.parse_pages(pages)
     cols = reports.debug_detail_columns()
     out = parsed.select(
@@ -224,5 +224,6 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "fetched_at",
     )
     path = f"{new_run_dir(spark, 'archive_pages')}/pages"
-    write_archive(detail.dropDuplicates(["page_id"]).unionByName(search), path)
+    # Delivery copies are identical rows, so a hash distinct drops them.
+    write_archive(detail.distinct().unionByName(search), path)
     return read_archive(spark, path)

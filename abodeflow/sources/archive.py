@@ -8,6 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+ARCHIVE_SCHEMA = (
+    "page_id bigint, property_id string, status int, html string, fetched_at timestamp_ntz, "
+    "kind string, run_id string"
+)
 ARCHIVE_COLUMNS = ("kind", "page_id", "run_id", "property_id", "status", "html", "fetched_at")
 
 
@@ -15,5 +19,10 @@ def write_archive(pages: DataFrame, path: str) -> None:
     pages.select(*ARCHIVE_COLUMNS).write.mode("errorifexists").partitionBy("kind", "run_id").parquet(path)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ARCHIVE_COLUMNS)
+def read_archive(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
+    """Reload the archive; the folder names give kind and run as text (never retyped).
+    Passing ``kind`` reads only that part of the archive."""
+    pages = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    if kind is not None:
+        pages = pages.where(pages.kind == kind)
+    return pages.select(*ARCHIVE_COLUMNS)

@@ -130,3 +130,34 @@ def test_adaptive_bands_tile_and_respect_cap(spark):
             assert r.over_cap == (n > 100)
             if r.over_cap:
                 assert r.price_max is None or r.price_max - r.price_min == 1
+
+
+def test_debug_search_pages(spark):
+    from abodeflow.operators.reports import debug_search_pages
+
+    pages = spark.createDataFrame(
+        [
+            (1, "<p>1,234 results</p>" + "".join(f'<a href="/details/{i}/">' for i in range(7))),
+            (2, "<p>2,500 results</p> <a href=\"/x/details/5\">a</a> <a class='c' href='/details'>b</a> <a href=/home>"),
+            (3, None),
+        ],
+        "page_id long, html string",
+    )
+    got = {r.page_id: r for r in debug_search_pages(pages).collect()}
+    assert got[1].result_count == 1234 and got[1].id_count == 7
+    assert got[1].first_ids == ["0", "1", "2", "3", "4"] and got[1].detail_hrefs == []
+    assert got[2].result_count == 2500 and got[2].detail_hrefs == ["/x/details/5", "/details"]
+    assert (got[3].page_length, got[3].result_count, got[3].id_count) == (0, 0, 0)
+
+
+def test_archive_round_trip(spark, sf001):
+    from abodeflow.plans.extraction_jobs import archive_pages
+
+    back = archive_pages(spark, sf001)
+    src = spark.read.parquet(f"{sf001}/listing_captures.parquet").select(
+        "capture_id", F.col("html").alias("original")).distinct()
+    joined = back.where("kind = 'detail'").join(src, back.page_id == src.capture_id)
+    assert joined.where(~F.col("html").eqNullSafe(F.col("original"))).count() == 0
+    assert back.where("kind = 'detail'").count() == src.count()
+    assert dict(back.groupBy("kind").count().collect())["search"] == spark.read.parquet(
+        f"{sf001}/search_result_pages.parquet").count()
