@@ -203,3 +203,68 @@ RAW_FIELD_FILL_RATES_SQL = " UNION ALL ".join(
     f"FROM saved_raw_listings"
     for c in RAW_COLUMNS
 )
+
+_STRIP_SQL = "regexp_replace(regexp_replace(coalesce({c}, ''), '^[\\s\\x{{A0}}]+', ''), '[\\s\\x{{A0}}]+$', '')"
+
+
+def _strip_sql(column: str) -> str:
+    return _STRIP_SQL.format(c=column)
+
+
+CLEAN_SAVED_LISTINGS_SQL = f"""
+WITH r AS ({_RAW_NULLED_SQL}),
+p AS (SELECT *, {_PRICE_INT_SQL} AS price_int,
+        regexp_replace(image_url_raw, '/u/[0-9]+/[0-9]+/', '/u/1600/1200/') AS image_url FROM r),
+f AS (SELECT * FROM p
+      WHERE NOT contains(lower(listing_name), 'land for sale') AND NOT contains(lower(listing_name), 'plot for sale')
+        AND NOT contains(lower(listing_name), 'land to rent')
+        AND price_int >= 100000 AND postal_code_raw IS NOT NULL AND postal_code_raw <> ''
+        AND image_url IS NOT NULL AND image_url <> '')
+SELECT property_id AS original_property_id, property_id,
+  substr(coalesce(listing_name, ''), 1, 50) AS listing_name,
+  substr(coalesce(property_address, ''), 1, 150) AS property_address,
+  postal_code_raw AS postal_code, source_url,
+  coalesce(CASE WHEN regexp_matches(substr(coalesce(date_posted, ''), 1, 10), '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$')
+                THEN strftime(TRY_CAST(substr(date_posted, 1, 10) AS DATE), '%d/%m/%Y') END, '') AS date_added,
+  substr(coalesce(property_description, ''), 1, 20000) AS property_description,
+  image_url,
+  CASE WHEN num_beds_raw IS NULL OR num_beds_raw IN ('', '0') THEN '1' ELSE num_beds_raw END AS num_beds,
+  CASE WHEN num_baths_raw IS NULL OR num_baths_raw IN ('', '0') THEN '1' ELSE num_baths_raw END AS num_baths,
+  substr(coalesce(broker_name, ''), 1, 75) AS broker_name,
+  substr(coalesce(broker_phone, ''), 1, 30) AS broker_phone,
+  price_int::VARCHAR AS price,
+  substr(CASE WHEN coalesce(square_footage_raw, '') <> '' THEN square_footage_raw
+         ELSE replace(regexp_extract(coalesce(property_description, ''), '([0-9,]+)\\s*sq\\.?\\s*ft', 1), ',', '') END, 1, 20)
+    AS square_footage,
+  CASE WHEN {_strip_sql('council_tax_band')} IN ('A','B','C','D','E','F','G','H') THEN {_strip_sql('council_tax_band')}
+       ELSE 'Ask agent' END AS council_tax_band,
+  coalesce(features_json, '') AS features_json,
+  coalesce(num_images, '0') AS num_images,
+  coalesce(all_image_urls_json, '') AS all_image_urls_json,
+  CASE WHEN {_strip_sql('tenure')} = 'Freehold' THEN 'Freehold'
+       WHEN starts_with({_strip_sql('tenure')}, 'Leasehold') THEN 'Leasehold'
+       WHEN {_strip_sql('tenure')} = 'Share of freehold' THEN 'Share of freehold'
+       ELSE 'Ask agent' END AS tenure_type,
+  nullif(regexp_extract({_strip_sql('tenure')}, '\\(([0-9]+)\\s+years?\\)', 1), '') AS lease_years_remaining
+FROM f
+"""
+
+CLEANING_FUNNEL_SQL = f"""
+WITH r AS ({_RAW_NULLED_SQL}),
+k AS (SELECT
+  coalesce(NOT contains(lower(listing_name), 'land for sale') AND NOT contains(lower(listing_name), 'plot for sale')
+           AND NOT contains(lower(listing_name), 'land to rent'), false) AS k1,
+  {_PRICE_INT_SQL} >= 100000 AS p,
+  postal_code_raw IS NOT NULL AND postal_code_raw <> '' AS c,
+  coalesce(regexp_replace(image_url_raw, '/u/[0-9]+/[0-9]+/', '/u/1600/1200/') <> '', false) AS i
+  FROM r),
+s AS (SELECT count(*) AS s0, count(*) FILTER (WHERE k1) AS s1, count(*) FILTER (WHERE k1 AND p) AS s2,
+        count(*) FILTER (WHERE k1 AND p AND c) AS s3, count(*) FILTER (WHERE k1 AND p AND c) AS s4,
+        count(*) FILTER (WHERE k1 AND p AND c AND i) AS s5 FROM k)
+SELECT 0::INTEGER AS step_no, 'raw' AS step, s0 AS remaining, 0::BIGINT AS dropped FROM s
+UNION ALL SELECT 1, 'exclude_listing_types', s1, s0 - s1 FROM s
+UNION ALL SELECT 2, 'min_price', s2, s1 - s2 FROM s
+UNION ALL SELECT 3, 'require_postcode', s3, s2 - s3 FROM s
+UNION ALL SELECT 4, 'exclude_postcode_prefixes', s4, s3 - s4 FROM s
+UNION ALL SELECT 5, 'require_image', s5, s4 - s5 FROM s
+"""

@@ -35,6 +35,8 @@ CASES = [
     (cleaning_jobs.normalise_council_tax_band, cleaning_jobs.NORMALISE_COUNCIL_TAX_BAND_SQL),
     (cleaning_jobs.exclude_listing_types, cleaning_jobs.EXCLUDE_LISTING_TYPES_SQL),
     (cleaning_jobs.raw_field_fill_rates, cleaning_jobs.RAW_FIELD_FILL_RATES_SQL),
+    (cleaning_jobs.clean_saved_listings, cleaning_jobs.CLEAN_SAVED_LISTINGS_SQL),
+    (cleaning_jobs.cleaning_funnel, cleaning_jobs.CLEANING_FUNNEL_SQL),
     (postcode_jobs.load_geocode_responses, postcode_jobs.LOAD_GEOCODE_RESPONSES_SQL),
 ]
 
