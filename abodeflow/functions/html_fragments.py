@@ -287,9 +287,14 @@ def page_fragments_of(html):
 _FIELDS = [f.name for f in FRAGMENT_SCHEMA.fields]
 
 
-@F.pandas_udf(FRAGMENT_SCHEMA)
-def page_fragments(html: pd.Series) -> pd.DataFrame:
+def _parse_batch(html: pd.Series) -> pd.DataFrame:
     """Arrow-batched parse of a column of pages into ``FRAGMENT_SCHEMA`` structs."""
     rows = [page_fragments_of(h) for h in html]
     columns = {name: [None if r is None else r[name] for r in rows] for name in _FIELDS}
     return pd.DataFrame(columns, columns=_FIELDS)
+
+
+# Marked nondeterministic so the optimizer never copies the parse into a second place
+# (for example below a repartition, to evaluate a pushed-down filter): each page is
+# parsed exactly once where the plan puts it.
+page_fragments = F.pandas_udf(_parse_batch, FRAGMENT_SCHEMA).asNondeterministic()

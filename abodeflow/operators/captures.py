@@ -75,10 +75,14 @@ def resolve_attempts(captures: DataFrame, max_attempts: int = 3) -> DataFrame:
     usable = (F.col("attempt") <= max_attempts) & (
         capture_outcome(F.col("status"), F.col("html")) == OK
     )
-    best = F.min(F.when(usable, F.struct("attempt", "capture_id")))
+    # The candidate is computed in a projection, so only small columns reach the
+    # aggregation (and its sort); the page body is read once and left behind.
+    candidates = captures.select(
+        "run_id", "property_id", F.when(usable, F.struct("attempt", "capture_id")).alias("cand")
+    )
     return (
-        captures.groupBy("run_id", "property_id")
-        .agg(best.alias("best"))
+        candidates.groupBy("run_id", "property_id")
+        .agg(F.min("cand").alias("best"))
         .select(
             "run_id",
             "property_id",

@@ -69,23 +69,24 @@ def fill_postcodes(raw: DataFrame, cache: DataFrame, location_name: str = "") ->
     """Fill an empty page postcode from the cache by address key; add
     ``postcode_source`` ('page', 'cache' or 'none').  Never adds or removes rows.
 
-    Rows with a postcode, or with no usable key, skip the join (a NULL join key would
-    otherwise pile up in one task).  The cache side is unique per key."""
-    keyed = with_address_key(raw, location_name)
-    lookup = keyed.where(F.col("address_key").isNotNull())
-    rest = keyed.where(F.col("address_key").isNull())
-    cached = cache.select("address_key", F.col("postcode").alias("_cached"))
-    filled = (
-        lookup.join(cached, "address_key", "left")
-        .withColumn(
-            "postcode_source",
-            F.when(F.col("_cached").isNotNull(), F.lit(SOURCE_CACHE)).otherwise(F.lit(SOURCE_NONE)),
-        )
-        .withColumn("postal_code_raw", F.coalesce(F.col("_cached"), F.lit("")))
-        .drop("_cached")
+    One left join.  Rows that need no lookup carry a unique placeholder key (so they
+    spread evenly instead of piling up on a NULL key) and the join condition also
+    requires the lookup flag, so a placeholder can never match.  The cache side is
+    unique per key."""
+    keyed = with_address_key(raw, location_name).withColumn(
+        "_lookup", F.col("address_key").isNotNull()
     )
-    kept = rest.withColumn(
-        "postcode_source",
-        F.when(F.col("postal_code_raw") != "", F.lit(SOURCE_PAGE)).otherwise(F.lit(SOURCE_NONE)),
+    placeholder = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in raw.columns]).cast("string"))
+    keyed = keyed.withColumn("_key", F.coalesce(F.col("address_key"), placeholder))
+    cached = cache.select(F.col("address_key").alias("_ckey"), F.col("postcode").alias("_cached"))
+    joined = keyed.join(cached, (F.col("_key") == F.col("_ckey")) & F.col("_lookup"), "left")
+    source = (
+        F.when(F.col("_cached").isNotNull(), F.lit(SOURCE_CACHE))
+        .when(F.col("_lookup"), F.lit(SOURCE_NONE))
+        .when(F.col("postal_code_raw") != "", F.lit(SOURCE_PAGE))
+        .otherwise(F.lit(SOURCE_NONE))
+    )
+    postal = F.when(F.col("_lookup"), F.coalesce(F.col("_cached"), F.lit(""))).otherwise(F.col("postal_code_raw"))
+    return joined.withColumn("postcode_source", source).withColumn("postal_code_raw", postal).select(
+        *raw.columns, "postcode_source"
     )
-    return kept.unionByName(filled).drop("address_key")
