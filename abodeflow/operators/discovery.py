@@ -123,3 +123,58 @@ def collect_listing_ids(page_ids: DataFrame) -> DataFrame:
     return sequence_number(firsts, ["run_id"], ["page_seq", "pos"], out="seq").select(
         "run_id", "property_id", "page_seq", "pos", "seq"
     )
+
+
+def band_url(url: Column, price_min: Column, price_max: Column) -> Column:
+    sep = F.when(url.contains("?"), F.lit("&")).otherwise(F.lit("?"))
+    return F.concat(
+        url, sep, F.lit("price_min="), price_min.cast("string"), F.lit("&price_max="),
+        F.coalesce(price_max.cast("string"), F.lit("")), F.lit("&view_type=list"),
+    )
+
+
+def page_urls(url: Column, count: Column, page_size: int) -> Column:
+    """``array<struct<page_no, url>>`` of result pages 2..ceil(count/page_size)."""
+    last = F.floor((count + (page_size - 1)) / page_size).cast("long")
+    sep = F.when(url.contains("?"), F.lit("&")).otherwise(F.lit("?"))
+    pages = F.when(count > page_size, F.sequence(F.lit(2).cast("long"), last)).otherwise(
+        F.array().cast("array<bigint>")
+    )
+    return F.transform(
+        pages,
+        lambda k: F.struct(k.cast("int").alias("page_no"), F.concat(url, sep, F.lit("pn="), k.cast("string")).alias("url")),
+    )
+
+
+def plan_frontier(searches: DataFrame, leaves: DataFrame, settings: CrawlSettings, sample: bool = False) -> DataFrame:
+    """Work items per search: a search over the result cap is covered by its leaf price
+    bands (one 'band' item per leaf plus 'page' items for the leaf's further pages);
+    any other search, and every search in sample mode, by 'page' items for its further
+    result pages.  ``searches``: (run_id, search_id, url, result_count); ``leaves``:
+    (search_id, price_min, price_max, n)."""
+    size = settings.page_size
+    cap = settings.result_cap
+    banded = searches.where(F.col("result_count") > cap) if not sample else searches.limit(0)
+    paged = searches if sample else searches.where(F.col("result_count") <= cap)
+
+    plain = paged.select(
+        "run_id", "search_id", F.explode(page_urls(F.col("url"), F.col("result_count"), size)).alias("p")
+    ).select(
+        "run_id", "search_id", F.lit("page").alias("kind"), F.col("p.url").alias("url"),
+        F.lit(None).cast("long").alias("price_min"), F.lit(None).cast("long").alias("price_max"),
+        F.col("p.page_no").alias("page_no"),
+    )
+    with_bands = banded.select("run_id", "search_id", F.col("url").alias("search_url")).join(leaves, "search_id")
+    with_bands = with_bands.withColumn("band_url", band_url(F.col("search_url"), F.col("price_min"), F.col("price_max")))
+    band_items = with_bands.select(
+        "run_id", "search_id", F.lit("band").alias("kind"), F.col("band_url").alias("url"),
+        "price_min", "price_max", F.lit(1).alias("page_no"),
+    )
+    band_pages = with_bands.select(
+        "run_id", "search_id", "price_min", "price_max",
+        F.explode(page_urls(F.col("band_url"), F.col("n"), size)).alias("p"),
+    ).select(
+        "run_id", "search_id", F.lit("page").alias("kind"), F.col("p.url").alias("url"),
+        "price_min", "price_max", F.col("p.page_no").alias("page_no"),
+    )
+    return plain.unionByName(band_items).unionByName(band_pages)

@@ -217,3 +217,23 @@ SELECT st.run_id, st.search_id, pages, empty_pages, reported, coalesce(ids_found
        reported - coalesce(ids_found, 0) AS shortfall
 FROM st LEFT JOIN ids USING (run_id, search_id)
 """
+
+
+def plan_frontier(spark: SparkSession, data_dir: str, settings: CrawlSettings = CrawlSettings(),
+                  sample: bool = False) -> DataFrame:
+    """Work items per run and search: leaf price bands and their pages for searches over
+    the result cap, result pages otherwise.  The count of a search is the one printed
+    on its first plain result page in the run; band counts come from the inventory."""
+    from abodeflow.sources.workspace import work_root
+
+    work_root(spark)
+    pages = _pages(spark, data_dir)
+    plain = ~F.col("url").contains("price_min=") & ~F.col("url").contains("pn=")
+    first = pages.where(plain).groupBy("run_id", "search_id").agg(
+        F.min(F.struct("page_seq", discovery.result_count(F.col("html")).alias("n")))["n"].alias("result_count")
+    )
+    searches = read_table(spark, data_dir, "searches")
+    valid = searches.where(discovery.url_check(F.col("url")) == "ok").select("search_id", "url")
+    counted = first.join(valid, "search_id")
+    leaves = bands.adaptive_price_bands(read_table(spark, data_dir, "asking_prices"), settings)
+    return discovery.plan_frontier(counted, leaves.select("search_id", "price_min", "price_max", "n"), settings, sample)

@@ -25,7 +25,7 @@ from abodeflow.operators import captures, clean, discovery, extract, postcodes
 from abodeflow.operators.captures import OK
 from abodeflow.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 from abodeflow.settings import CleanSettings, CrawlSettings
-from abodeflow.sources.delimited import write_delimited
+from abodeflow.sources.run_output import write_run_output
 from abodeflow.sources.id_lists import read_id_list as id_list_from_lines
 from abodeflow.sources.id_lists import write_id_lists
 from abodeflow.sources.tables import read_table
@@ -83,18 +83,7 @@ def listings_from_captures(
     raw = spark.read.parquet(f"{out}/raw")
 
     cleaned = clean.clean_listings(clean.blank_raw_to_null(raw), cleaning, keep=("run_id",))
-    (
-        cleaned.select(
-            F.lit(mode).alias("mode"),
-            F.col("run_id").alias("run_ts"),
-            *CLEAN_COLUMNS,
-        )
-        .write.mode("errorifexists")
-        .partitionBy("mode", "run_ts")
-        .options(header="true", escape='"', quote='"', ignoreLeadingWhiteSpace="false",
-                 ignoreTrailingWhiteSpace="false", nullValue="", emptyValue="")
-        .csv(f"{out}/clean")
-    )
+    write_run_output(cleaned, f"{out}/clean", mode, F.col("run_id"), CLEAN_COLUMNS)
 
     work = captures_df.select("run_id", "property_id").distinct()
     saved = raw.select("run_id", "property_id").distinct().withColumn("saved", F.lit(1))

@@ -161,3 +161,25 @@ def test_archive_round_trip(spark, sf001):
     assert back.where("kind = 'detail'").count() == src.count()
     assert dict(back.groupBy("kind").count().collect())["search"] == spark.read.parquet(
         f"{sf001}/search_result_pages.parquet").count()
+
+
+def test_plan_frontier(spark):
+    searches = spark.createDataFrame(
+        [("r", 1, "https://s.test/a", 60), ("r", 2, "https://s.test/b?x=1", 2500)],
+        "run_id string, search_id long, url string, result_count long",
+    )
+    leaves = spark.createDataFrame(
+        [(2, 100000, 200000, 30), (2, 200000, None, 10), (1, 100000, None, 60)],
+        "search_id long, price_min long, price_max long, n long",
+    )
+    items = discovery.plan_frontier(searches, leaves, CrawlSettings()).collect()
+    got = sorted((r.search_id, r.kind, r.url, r.page_no) for r in items)
+    assert got == [
+        (1, "page", "https://s.test/a?pn=2", 2),
+        (1, "page", "https://s.test/a?pn=3", 3),
+        (2, "band", "https://s.test/b?x=1&price_min=100000&price_max=200000&view_type=list", 1),
+        (2, "band", "https://s.test/b?x=1&price_min=200000&price_max=&view_type=list", 1),
+        (2, "page", "https://s.test/b?x=1&price_min=100000&price_max=200000&view_type=list&pn=2", 2),
+    ]
+    sample = discovery.plan_frontier(searches, leaves, CrawlSettings(), sample=True).collect()
+    assert {r.kind for r in sample} == {"page"} and len(sample) == 2 + 99
