@@ -21,14 +21,10 @@ RECOMMENDED_CONF = {
 
 
 def apply_recommended(spark: SparkSession) -> SparkSession:
-    """Set each recommended value the session does not already set."""
+    """Set each recommended value the session was not launched with (``--conf`` or
+    builder settings win)."""
+    launched = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None or key in _DEFAULTED and spark.conf.get(key) == _DEFAULTED[key]:
+        if not launched.contains(key):
             spark.conf.set(key, value)
     return spark
-
-
-# Values Spark uses when nobody set them; treated as unset.
-_DEFAULTED = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
-}
