@@ -171,48 +171,120 @@ def filter_flags(df: DataFrame, settings: CleanSettings) -> dict[str, Column]:
     return dict(zip(FUNNEL_STEPS[1:], (k1, k2, k3, k4, k5)))
 
 
+# ---------------------------------------------------------------- steps as transforms
+# Each step is a DataFrame -> DataFrame transform; ``clean_listings`` chains them in
+# order with ``DataFrame.transform``.  Filters come first, as the funnel counts them.
+
+
+def exclude_listing_types(df: DataFrame, settings: CleanSettings) -> DataFrame:
+    """Drop rows whose lower-cased title contains an excluded term."""
+    return df.where(keeps_listing_type(F.col("listing_name"), settings.excluded_listing_types))
+
+
+def parse_price(df: DataFrame) -> DataFrame:
+    """Add ``price_int`` parsed from the price text."""
+    return df.withColumn("price_int", parse_price_int(F.col("price")))
+
+
+def filter_min_price(df: DataFrame, settings: CleanSettings) -> DataFrame:
+    return df.where(keeps_price(F.col("price_int"), settings.min_price))
+
+
+def require_postcode(df: DataFrame) -> DataFrame:
+    """Copy the raw postcode unchanged and drop rows without one."""
+    return df.withColumn("postal_code", F.coalesce(F.col("postal_code_raw"), F.lit(""))).where(
+        has_postcode(F.col("postal_code"))
+    )
+
+
+def exclude_postcode_prefixes(df: DataFrame, settings: CleanSettings) -> DataFrame:
+    return df.where(keeps_postcode_prefix(F.col("postal_code"), settings.excluded_postcode_prefixes))
+
+
+def with_upgraded_image(df: DataFrame) -> DataFrame:
+    return df.withColumn("image_url", upgrade_image_url(F.col("image_url_raw")))
+
+
+def require_image(df: DataFrame) -> DataFrame:
+    return df.where(has_image(F.col("image_url")))
+
+
+def default_room_counts(df: DataFrame) -> DataFrame:
+    return df.withColumn("num_beds", default_room_count(F.col("num_beds_raw"))).withColumn(
+        "num_baths", default_room_count(F.col("num_baths_raw"))
+    )
+
+
+def fill_square_footage(df: DataFrame) -> DataFrame:
+    return df.withColumn(
+        "square_footage", square_footage(F.col("square_footage_raw"), F.col("property_description"))
+    )
+
+
+def normalise_tenure(df: DataFrame) -> DataFrame:
+    return df.withColumn("tenure_type", tenure_type(F.col("tenure"))).withColumn(
+        "lease_years_remaining", lease_years_remaining(F.col("tenure"))
+    )
+
+
+def normalise_council_tax_band(df: DataFrame) -> DataFrame:
+    return df.withColumn("council_tax_band", council_tax_band(F.col("council_tax_band")))
+
+
+def obfuscate_ids(df: DataFrame, settings: CleanSettings) -> DataFrame:
+    """Keep the original ID; XOR the published one with the key (0: unchanged)."""
+    return df.withColumn("original_property_id", F.col("property_id")).withColumn(
+        "property_id", obfuscated_id(F.col("property_id"), settings.xor_key)
+    )
+
+
+def truncate_fields(df: DataFrame) -> DataFrame:
+    for column, limit in FIELD_LIMITS.items():
+        df = df.withColumn(column, truncated(F.col(column), limit))
+    return df
+
+
+def format_date_added(df: DataFrame) -> DataFrame:
+    return df.withColumn("date_added", date_added(F.col("date_posted")))
+
+
+def fill_list_defaults(df: DataFrame) -> DataFrame:
+    return (
+        df.withColumn("features_json", F.coalesce(F.col("features_json"), F.lit("")))
+        .withColumn("all_image_urls_json", F.coalesce(F.col("all_image_urls_json"), F.lit("")))
+        .withColumn("num_images", F.coalesce(F.col("num_images"), F.lit("0")))
+    )
+
+
+def project_clean_schema(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The 21 clean columns in order, price as integer text; ``keep`` columns in front."""
+    cols = {c: F.col(c) for c in CLEAN_COLUMNS}
+    cols["price"] = F.col("price_int").cast("string")
+    return df.select(*keep, *[cols[c].alias(c) for c in CLEAN_COLUMNS])
+
+
 def clean_listings(raw: DataFrame, settings: CleanSettings = CleanSettings(), keep: Sequence[str] = ()) -> DataFrame:
     """Filters in order (listing type, minimum price, postcode present, postcode prefix,
     image present), then the value rules, then the 21 columns in order.  ``keep``
     columns (such as run_id) are carried in front."""
-    price_int = parse_price_int(F.col("price"))
-    df = (
-        raw.where(keeps_listing_type(F.col("listing_name"), settings.excluded_listing_types))
-        .withColumn("price_int", price_int)
-        .where(keeps_price(F.col("price_int"), settings.min_price))
-        .withColumn("postal_code", F.coalesce(F.col("postal_code_raw"), F.lit("")))
-        .where(has_postcode(F.col("postal_code")))
-        .where(keeps_postcode_prefix(F.col("postal_code"), settings.excluded_postcode_prefixes))
-        .withColumn("image_url", upgrade_image_url(F.col("image_url_raw")))
-        .where(has_image(F.col("image_url")))
+    return (
+        raw.transform(exclude_listing_types, settings)
+        .transform(parse_price)
+        .transform(filter_min_price, settings)
+        .transform(require_postcode)
+        .transform(exclude_postcode_prefixes, settings)
+        .transform(with_upgraded_image)
+        .transform(require_image)
+        .transform(default_room_counts)
+        .transform(fill_square_footage)
+        .transform(normalise_tenure)
+        .transform(normalise_council_tax_band)
+        .transform(obfuscate_ids, settings)
+        .transform(truncate_fields)
+        .transform(format_date_added)
+        .transform(fill_list_defaults)
+        .transform(project_clean_schema, keep)
     )
-    sqft = square_footage(F.col("square_footage_raw"), F.col("property_description"))
-    values = {
-        "original_property_id": F.col("property_id"),
-        "property_id": obfuscated_id(F.col("property_id"), settings.xor_key),
-        "listing_name": truncated(F.col("listing_name"), FIELD_LIMITS["listing_name"]),
-        "property_address": truncated(F.col("property_address"), FIELD_LIMITS["property_address"]),
-        "postal_code": F.col("postal_code"),
-        "source_url": F.col("source_url"),
-        "date_added": date_added(F.col("date_posted")),
-        "property_description": truncated(
-            F.col("property_description"), FIELD_LIMITS["property_description"]
-        ),
-        "image_url": F.col("image_url"),
-        "num_beds": default_room_count(F.col("num_beds_raw")),
-        "num_baths": default_room_count(F.col("num_baths_raw")),
-        "broker_name": truncated(F.col("broker_name"), FIELD_LIMITS["broker_name"]),
-        "broker_phone": truncated(F.col("broker_phone"), FIELD_LIMITS["broker_phone"]),
-        "price": F.col("price_int").cast("string"),
-        "square_footage": truncated(sqft, FIELD_LIMITS["square_footage"]),
-        "council_tax_band": council_tax_band(F.col("council_tax_band")),
-        "features_json": F.coalesce(F.col("features_json"), F.lit("")),
-        "num_images": F.coalesce(F.col("num_images"), F.lit("0")),
-        "all_image_urls_json": F.coalesce(F.col("all_image_urls_json"), F.lit("")),
-        "tenure_type": tenure_type(F.col("tenure")),
-        "lease_years_remaining": lease_years_remaining(F.col("tenure")),
-    }
-    return df.select(*keep, *[values[c].alias(c) for c in CLEAN_COLUMNS])
 
 
 def cleaning_funnel(raw: DataFrame, settings: CleanSettings = CleanSettings()) -> DataFrame:

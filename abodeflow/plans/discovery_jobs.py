@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from abodeflow.operators import bands, discovery, reports
 from abodeflow.settings import CrawlSettings
-from abodeflow.sources.id_lists import write_id_lists
+from abodeflow.sources.id_lists import write_id_list
 from abodeflow.sources.tables import read_table
 from abodeflow.sources.workspace import new_run_dir
 
@@ -93,7 +93,7 @@ def collect_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the ordered distinct ID list; also written as one ID file per run."""
     ids = discovery.collect_listing_ids(listing_ids_with_order(spark, data_dir)).cache()
     out = new_run_dir(spark, "collect_listing_ids")
-    write_id_lists(ids, f"{out}/id_lists")
+    write_id_list(ids, f"{out}/id_lists")
     result = ids.select("run_id", "property_id", "page_seq", "pos", "seq")
     return result
 

@@ -27,7 +27,7 @@ from abodeflow.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 from abodeflow.settings import CleanSettings, CrawlSettings
 from abodeflow.sources.run_output import write_run_output
 from abodeflow.sources.id_lists import read_id_list as id_list_from_lines
-from abodeflow.sources.id_lists import write_id_lists
+from abodeflow.sources.id_lists import write_id_list
 from abodeflow.sources.tables import read_table
 from abodeflow.sources.workspace import new_run_dir
 
@@ -121,7 +121,7 @@ def sample_listings(spark: SparkSession, data_dir: str, run_id: str | None = Non
     out = new_run_dir(spark, "sample_listings")
     ids.write.mode("errorifexists").parquet(f"{out}/sample_ids")
     sample = spark.read.parquet(f"{out}/sample_ids")
-    write_id_lists(sample, f"{out}/id_lists")
+    write_id_list(sample, f"{out}/id_lists")
     caps = read_table(spark, data_dir, "listing_captures").join(
         sample.select("run_id", "property_id"), ["run_id", "property_id"], "left_semi"
     )

@@ -17,7 +17,7 @@ def read_id_list(lines: DataFrame) -> DataFrame:
     ).where(F.col("property_id") != "")
 
 
-def write_id_lists(ids: DataFrame, path: str, group_col: str = "run_id") -> None:
+def write_id_list(ids: DataFrame, path: str, group_col: str = "run_id") -> None:
     """One text file set per ``group_col`` value, one ID per line in ``seq`` order.
     Groups with no IDs write nothing.  Rows are range-partitioned on
     ``(group, seq)`` and sorted within partitions, so no task holds a whole list."""
