@@ -1,12 +1,12 @@
 """Full runs: captured detail pages to raw and clean listing tables.
 
 The run reads the capture log once for html: ok pages within the attempt limit are
-parsed where they are read and staged as Parquet with their reject reason.  Choosing
-the attempt a run uses, the quarantine, the postcode fill and cleaning all work from
-that staged table, so html never crosses a shuffle and the Python parser runs once per
-page.  Outputs land under the session's shared work folder:
+parsed where they are read; one grouped ``min_by`` picks the page each (run, listing)
+uses (dropping retries and delivery copies) and the result is written once.  The
+quarantine, the postcode fill and cleaning work from that table, so html never crosses
+a shuffle and the Python parser runs once per page.  Outputs land under the session's shared work folder:
 
-    staged/           every parsed candidate page (raw columns + reject_reason)
+    picked/           the page each (run, listing) uses, parsed (raw columns + reject_reason)
     rejects/          quarantined pages with their reason, by run
     raw/run_id=.../   the 28-column raw table per run (Parquet)
     clean/mode=.../run_ts=.../  the 21-column clean table per run (text with header)
@@ -42,18 +42,22 @@ class RunOutputs:
 
 
 def stage_candidate_pages(captures_df: DataFrame, crawl: CrawlSettings) -> DataFrame:
-    """Parse every ok capture within the attempt limit, one row per capture_id."""
+    """Parse every ok capture within the attempt limit (delivery copies included)."""
     pages = captures_df.where(F.col("attempt") <= crawl.max_attempts).where(F.col("status") == 200)
     pages = pages.where(captures.capture_outcome(F.col("status"), F.col("html")) == OK)
-    staged = extract.extract_pages(pages, crawl.site, keep=("capture_id", "run_id", "attempt", "fetched_at"))
-    # Delivery copies extract to identical rows; a hash distinct drops them.
-    return staged.distinct()
-
-
-def chosen_captures(staged: DataFrame) -> DataFrame:
-    """The capture each (run, listing) uses: smallest attempt, then smallest id."""
-    best = F.min(F.struct("attempt", "capture_id"))
-    return staged.groupBy("run_id", "property_id").agg(best["capture_id"].alias("capture_id"))
+    return extract.extract_pages(pages, crawl.site, keep=("capture_id", "run_id", "attempt", "fetched_at"))
+
+
+def choose_pages(staged: DataFrame) -> DataFrame:
+    """Per (run, listing), the extracted row of the capture the run uses: smallest
+    attempt, then smallest capture_id.  One grouped ``min_by``: partial aggregation
+    collapses retries and delivery copies before the shuffle, so a listing fetched very
+    often costs one row per task."""
+    values = [c for c in staged.columns if c not in ("run_id", "property_id")]
+    chosen = F.min_by(F.struct(*values), F.struct("attempt", "capture_id"))
+    return staged.groupBy("run_id", "property_id").agg(chosen.alias("c")).select(
+        "run_id", "property_id", "c.*"
+    )
 
 
 def listings_from_captures(
@@ -67,10 +71,9 @@ def listings_from_captures(
 ) -> RunOutputs:
     """Run extraction, quarantine, postcode fill and cleaning; write every output."""
     out = new_run_dir(spark, job)
-    stage_candidate_pages(captures_df, crawl).write.mode("errorifexists").parquet(f"{out}/staged")
-    staged = spark.read.parquet(f"{out}/staged")
+    choose_pages(stage_candidate_pages(captures_df, crawl)).write.mode("errorifexists").parquet(f"{out}/picked")
+    picked = spark.read.parquet(f"{out}/picked")
 
-    picked = staged.join(chosen_captures(staged).select("capture_id"), "capture_id", "left_semi")
     picked.where(F.col("reject_reason").isNotNull()).select(
         "capture_id", "property_id", "run_id", F.col("reject_reason").alias("reason")
     ).write.mode("errorifexists").partitionBy("run_id").parquet(f"{out}/rejects")
