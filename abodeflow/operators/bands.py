@@ -33,10 +33,6 @@ def default_bands(asking_prices: DataFrame, settings: CrawlSettings) -> DataFram
     )
 
 
-def in_band(price, lo, hi):
-    return (price >= lo) & (hi.isNull() | (price < hi))
-
-
 def count_default_bands(asking_prices: DataFrame, settings: CrawlSettings) -> DataFrame:
     """(search_id, band_no, price_min, price_max, n) with zero counts included.
 

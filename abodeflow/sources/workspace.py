@@ -8,7 +8,6 @@ sub-folder, so runs never overwrite each other.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,7 +32,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 def _strip_file_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def local_exists(path: str) -> bool:
-    return os.path.exists(path)

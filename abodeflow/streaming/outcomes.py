@@ -9,6 +9,8 @@ from abodeflow.operators.captures import failure_streaks
 from abodeflow.streaming.common import latest_per_key, read_stream, run_available
 
 KEY = ["run_id", "source"]
+# The outcome log as stored: partition folders give run_id and batch_id (read as given).
+LOG_SCHEMA = "property_id string, source string, finished_at timestamp_ntz, ok boolean, run_id string, batch_id bigint"
 
 
 def run_counters(outcomes: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def run_stream_failure_streaks(
         if not runs:
             return
         touched = rows.select(*KEY).distinct()
-        log_rows = spark.read.parquet(f"{out}/log").where(F.col("run_id").isin(runs))
+        log_rows = spark.read.schema(LOG_SCHEMA).parquet(f"{out}/log").where(F.col("run_id").isin(runs))
         log_rows = log_rows.join(touched, KEY, "left_semi")
         result = failure_streaks(log_rows, dead_after).withColumn("batch_id", F.lit(batch_id))
         result.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
