@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import functions as F
 
 from abodeflow.functions.html_fragments import page_fragments_of
 from abodeflow.operators import clean, extract
