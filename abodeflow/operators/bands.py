@@ -119,11 +119,13 @@ def adaptive_price_bands(asking_prices: DataFrame, settings: CrawlSettings) -> D
     depth = 0
     while True:
         frontier = frontier.checkpoint(eager=True)
-        k = frontier.count()
+        # A bounded count: enough to stop the loop and to decide the join strategy.
+        k = frontier.limit(BROADCAST_BANDS_LIMIT + 1).count()
         if k == 0:
             break
         depth += 1
-        keyed = F.broadcast(frontier) if k <= BROADCAST_BANDS_LIMIT else frontier
+        small = k <= BROADCAST_BANDS_LIMIT
+        keyed = F.broadcast(frontier) if small else frontier
         moved = work.join(keyed, ["search_id", "price_min"]).select(
             "search_id",
             "property_id",
@@ -149,12 +151,11 @@ def adaptive_price_bands(asking_prices: DataFrame, settings: CrawlSettings) -> D
             ).alias("c"),
         ).select("search_id", F.col("c.lo").alias("price_min"), F.col("c.hi").alias("price_max"))
         level = splits(
-            children.join(F.broadcast(counts) if k <= BROADCAST_BANDS_LIMIT else counts,
-                          ["search_id", "price_min"], "left").withColumn(
+            children.join(F.broadcast(counts) if small else counts, ["search_id", "price_min"], "left").withColumn(
                 "n", F.coalesce(F.col("n"), F.lit(0)).cast("long")
             ),
             cap,
-        ).checkpoint(eager=True)
+        )
         leaves.append(
             level.where(~F.col("splits")).select(
                 "search_id", "price_min", "price_max", "n", F.lit(depth).alias("depth")
