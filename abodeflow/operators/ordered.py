@@ -53,6 +53,7 @@ _SEGMENT_SCHEMA = T.StructType(
         T.StructField("g0", T.StringType()),
         T.StructField("g1", T.StringType()),
         T.StructField(_SLICE, T.IntegerType()),
+        T.StructField("_batch", T.LongType()),
         T.StructField("n", T.LongType()),
         T.StructField("lead_fail", T.LongType()),
         T.StructField("all_fail", T.BooleanType()),
@@ -65,34 +66,33 @@ _SEGMENT_SCHEMA = T.StructType(
 
 
 def _segment_summaries(limit: int):
-    """Summarise each (group, slice) run of sorted rows: leading and trailing failures,
-    the longest failure run after a success, the times of the first ``limit`` leading
-    failures and the time a failure run after a success first reaches ``limit``."""
+    """Summarise each (group, slice, batch) run of sorted rows: leading and trailing
+    failures, the longest failure run after a success, the times of the first ``limit``
+    leading failures and the time a failure run after a success first reaches
+    ``limit``.  Each Arrow batch is summarised on its own, so a task holds one batch at
+    a time however large its slice is; summaries are combined in order afterwards."""
 
     def summarise(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        out = []
-        for (g0, g1, sl), part in pdf.groupby(["g0", "g1", _SLICE], sort=False, dropna=False):
-            fail = ~part["ok"].fillna(False).to_numpy(dtype=bool)
-            times = [None if pd.isna(x) else pd.Timestamp(x).to_pydatetime() for x in part["t"]]
-            n = len(fail)
-            succ = np.flatnonzero(~fail)
-            if len(succ) == 0:
-                out.append((g0, g1, sl, n, n, True, n, 0, times[:limit], None))
-                continue
-            lead = int(succ[0])
-            trail = int(n - 1 - succ[-1])
-            nxt = np.append(succ[1:], n)
-            gaps = nxt - succ - 1
-            inner_max = int(gaps.max()) if len(gaps) else 0
-            dead_rows = succ + limit
-            ok = dead_rows < nxt
-            inner_dead = times[int(dead_rows[ok][0])] if ok.any() else None
-            out.append((g0, g1, sl, n, lead, False, trail, inner_max, times[:min(lead, limit)], inner_dead))
-        yield pd.DataFrame(out, columns=[f.name for f in _SEGMENT_SCHEMA.fields])
+        for batch_no, pdf in enumerate(batches):
+            out = []
+            for (g0, g1, sl), part in pdf.groupby(["g0", "g1", _SLICE], sort=False, dropna=False):
+                fail = ~part["ok"].fillna(False).to_numpy(dtype=bool)
+                times = [None if pd.isna(x) else pd.Timestamp(x).to_pydatetime() for x in part["t"]]
+                n = len(fail)
+                succ = np.flatnonzero(~fail)
+                if len(succ) == 0:
+                    out.append((g0, g1, sl, batch_no, n, n, True, n, 0, times[:limit], None))
+                    continue
+                lead = int(succ[0])
+                trail = int(n - 1 - succ[-1])
+                nxt = np.append(succ[1:], n)
+                gaps = nxt - succ - 1
+                inner_max = int(gaps.max()) if len(gaps) else 0
+                dead_rows = succ + limit
+                ok = dead_rows < nxt
+                inner_dead = times[int(dead_rows[ok][0])] if ok.any() else None
+                out.append((g0, g1, sl, batch_no, n, lead, False, trail, inner_max, times[:min(lead, limit)], inner_dead))
+            yield pd.DataFrame(out, columns=[f.name for f in _SEGMENT_SCHEMA.fields])
 
     return summarise
 
@@ -119,7 +119,7 @@ def failure_streaks(
     sliced = _range_sliced(rows, ["g0", "g1"], ["t", "tie"]).select("g0", "g1", _SLICE, "t", "ok")
     seg = sliced.mapInPandas(_segment_summaries(limit), _SEGMENT_SCHEMA)
 
-    w = Window.partitionBy("g0", "g1").orderBy(_SLICE)
+    w = Window.partitionBy("g0", "g1").orderBy(_SLICE, "_batch")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     seg = seg.withColumn("cum_n", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     # The last earlier slice that holds a success ends the carried failure run.
@@ -149,6 +149,6 @@ def failure_streaks(
     return seg.groupBy(F.col("g0").alias(g0), F.col("g1").alias(g1)).agg(
         F.sum("n").cast("long").alias("items"),
         F.max("seg_max").cast("long").alias("max_streak"),
-        # Slices follow the time order, so the first death is the earliest time.
+        # Slices and batches follow the time order, so the first death is the earliest time.
         F.min("seg_dead").alias("dead_at"),
     )

@@ -58,11 +58,13 @@ def test_failure_streaks_match_brute_force_across_slicing(spark):
     rows += [("r2", "b", base + datetime.timedelta(seconds=k), f"p{k}", k == 2) for k in range(4)]
     df = spark.createDataFrame(rows, "run_id string, source string, finished_at timestamp_ntz, property_id string, ok boolean")
     want = brute_streaks(rows)
-    for parts in (1, 3, 16):
+    for parts, batch in ((1, 10000), (3, 10000), (16, 10000), (2, 7)):
         spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
         got = failure_streaks(df, ("run_id", "source"), "finished_at", "property_id", "ok", 3).collect()
         assert {(r.run_id, r.source): (r.items, r.max_streak, r.dead_at) for r in got} == want
     spark.conf.set("spark.sql.shuffle.partitions", "4")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
     assert want[("r2", "a")][2] == base + datetime.timedelta(seconds=2)
     assert want[("r2", "b")][2] is None
 
