@@ -198,9 +198,9 @@ c AS (SELECT s.search_id, b.band_no, b.price_min, b.price_max,
       FROM s, {_BANDS_VALUES}),
 d AS (SELECT *, (price_min + price_max) // 2 AS mid,
         n > 1000 AND price_max IS NOT NULL AND (price_min + price_max) // 2 <> price_min AS splits FROM c)
-SELECT search_id, price_min, mid AS price_max, false AS is_leaf FROM d WHERE splits
-UNION ALL SELECT search_id, mid, price_max, false FROM d WHERE splits
-UNION ALL SELECT search_id, price_min, price_max, true FROM d WHERE NOT splits
+SELECT search_id, price_min::BIGINT AS price_min, mid::BIGINT AS price_max, false AS is_leaf FROM d WHERE splits
+UNION ALL SELECT search_id, mid::BIGINT, price_max::BIGINT, false FROM d WHERE splits
+UNION ALL SELECT search_id, price_min::BIGINT, price_max::BIGINT, true FROM d WHERE NOT splits
 """
 
 DISCOVERY_COMPLETENESS_SQL = f"""
