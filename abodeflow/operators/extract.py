@@ -36,16 +36,21 @@ REJECT_BAD_OFFERS = "bad_offers"
 REJECT_BAD_ADDITIONAL_PROPERTY = "bad_additional_property"
 
 
+# Scans with at most this many partitions (a few GB of pages at most) may be spread
+# before parsing; larger scans are parsed where they are read.
+SPREAD_MAX_SCAN_PARTITIONS = 64
+
+
 def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread pages over the cluster before the parser when the scan gives fewer
-    partitions than there are task slots (a small table stored as one row group is
-    read by one task).  A large table already has more splits than slots and is left
-    alone, so pages are never shuffled at scale."""
+    """Spread pages over the task slots before the parser when a small scan gives fewer
+    partitions than slots (a small table stored as one row group is read by one task).
+    Larger scans are left alone, so pages are never shuffled at scale."""
     if df.isStreaming:
         return df
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+    parts = df.rdd.getNumPartitions()
+    if parts < slots and parts <= SPREAD_MAX_SCAN_PARTITIONS:
+        return df.repartition(min(slots, parts * 64))
     return df
 
 
