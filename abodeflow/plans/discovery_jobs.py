@@ -9,7 +9,7 @@ from abodeflow.operators import bands, discovery, reports
 from abodeflow.settings import CrawlSettings
 from abodeflow.sources.id_lists import write_id_list
 from abodeflow.sources.tables import read_table
-from abodeflow.sources.workspace import new_run_dir
+from abodeflow.sources.workspace import new_run_dir, work_root
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,6 @@ def split_bands(spark: SparkSession, data_dir: str, settings: CrawlSettings = Cr
 
 def adaptive_price_bands(spark: SparkSession, data_dir: str, settings: CrawlSettings = CrawlSettings()) -> DataFrame:
     """Leaf price bands per search after repeated bisection."""
-    from abodeflow.sources.workspace import work_root
-
     work_root(spark)  # makes sure checkpoints have a shared folder
     return bands.adaptive_price_bands(read_table(spark, data_dir, "asking_prices"), settings)
 
@@ -224,8 +222,6 @@ def plan_frontier(spark: SparkSession, data_dir: str, settings: CrawlSettings =
     """Work items per run and search: leaf price bands and their pages for searches over
     the result cap, result pages otherwise.  The count of a search is the one printed
     on its first plain result page in the run; band counts come from the inventory."""
-    from abodeflow.sources.workspace import work_root
-
     work_root(spark)
     pages = _pages(spark, data_dir)
     plain = ~F.col("url").contains("price_min=") & ~F.col("url").contains("pn=")
