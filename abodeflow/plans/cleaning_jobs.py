@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from abodeflow.functions.postcodes import address_key, format_postcode
@@ -33,15 +33,23 @@ def saved_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_clean(spark: SparkSession, raw: DataFrame, settings: CleanSettings, job: str) -> tuple[DataFrame, str, int]:
-    """Clean, log the funnel, write the 21-column text table; return it, its folder
-    and the written row count."""
-    for row in clean.cleaning_funnel(raw, settings).orderBy("step_no").collect():
-        log.info("%s: %d rows (dropped %d)", row.step, row.remaining, row.dropped)
+    """Clean and write the 21-column text table in one pass over the raw table: the
+    funnel counts are observed on the raw rows while the write runs, then logged.
+    Returns the clean table, its folder and the written row count."""
+    funnel = Observation("cleaning_funnel")
+    flags = clean.filter_flags(raw, settings)
+    observed = raw.observe(
+        funnel, F.count(F.lit(1)).alias("raw"), *[F.count_if(flag).alias(step) for step, flag in flags.items()]
+    )
     out = new_run_dir(spark, job)
-    cleaned = clean.clean_listings(raw, settings)
-    rows = write_clean_csv(cleaned, f"{out}/clean")
+    rows = write_clean_csv(clean.clean_listings(observed, settings), f"{out}/clean")
+    counts = funnel.get
+    previous = counts["raw"]
+    for step in clean.FUNNEL_STEPS:
+        log.info("%s: %d rows (dropped %d)", step, counts[step], previous - counts[step])
+        previous = counts[step]
     log.info("clean rows written: %d", rows)
-    return cleaned, out, rows
+    return clean.clean_listings(raw, settings), out, rows
 
 
 def clean_saved_listings(spark: SparkSession, data_dir: str) -> DataFrame:
