@@ -15,6 +15,15 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def table_folder(name: str) -> str:
+    """A folder of test tables under the data root; the test is skipped when the data
+    root does not hold it (the odd-row tables may be kept elsewhere)."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under {data_root()}")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="abodeflow-test-")
@@ -41,7 +50,7 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(data_root(), "odd")
+    return table_folder("odd")
 
 
 def norm(value):

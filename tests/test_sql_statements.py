@@ -3,12 +3,11 @@ tables (nulls, repeated rows and repeated keys)."""
 
 from __future__ import annotations
 
-import os
 
 import pytest
 
 from abodeflow.plans import capture_jobs, cleaning_jobs, discovery_jobs, postcode_jobs
-from tests.conftest import data_root, rows_of_duckdb, rows_of_spark
+from tests.conftest import rows_of_duckdb, rows_of_spark, table_folder
 
 CASES = [
     (capture_jobs.classify_captures, capture_jobs.CLASSIFY_CAPTURES_SQL),
@@ -44,7 +43,7 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, job, sql, folder):
-    data_dir = os.path.join(data_root(), folder)
+    data_dir = table_folder(folder)
     got = rows_of_spark(job(spark, data_dir))
     want = rows_of_duckdb(sql, data_dir)
     assert len(got) == len(want)
