@@ -142,3 +142,7 @@ def test_clean_plan_has_no_exchange_or_python(spark, sf001):
 
     plan = clean.clean_listings(saved_raw(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_require_postcode_keeps_whitespace(spark):
+    assert one_col(spark, [None, "", " ", "ZZ1 2AB"], clean.has_postcode) == [False, False, True, True]

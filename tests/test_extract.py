@@ -174,3 +174,15 @@ def test_labelled_facts_last_label_wins(spark):
     parsed = extract.parse_pages(captures(spark, [html]))
     facts = parsed.select(extract.last_fact_per_label(extract.labelled_facts()).alias("f")).first().f
     assert [(f.label, f.value) for f in facts] == [("tenure", "Leasehold")]
+
+
+def python_nodes(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("ArrowEvalPython")
+
+
+def test_each_page_is_parsed_once(spark, sf001):
+    from abodeflow.plans import extraction_jobs, postcode_jobs
+
+    assert python_nodes(extraction_jobs.extract_raw_listings(spark, sf001)) == 1
+    assert python_nodes(postcode_jobs.fill_postcodes(spark, sf001)) == 1
