@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from abodeflow.sources.workspace import work_root
+
 _SLICE = "_slice"
 
 
@@ -35,7 +37,10 @@ def sequence_number(
     The order keys must be unique within a group."""
     sliced = _range_sliced(df, group, order)
     local = Window.partitionBy(_SLICE, *group).orderBy(*order)
-    numbered = sliced.withColumn("_local", F.row_number().over(local))
+    # Materialised once: slice ids come from sampled range bounds, and two evaluations
+    # could sample differently.  Sizes and the join back both read this one copy.
+    work_root(df.sparkSession)
+    numbered = sliced.withColumn("_local", F.row_number().over(local)).checkpoint(eager=True)
     sizes = numbered.groupBy(*group, _SLICE).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(
         Window.unboundedPreceding, -1
