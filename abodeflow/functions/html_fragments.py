@@ -200,10 +200,36 @@ def _first(elements, predicate):
     return None
 
 
+EMPTY_FRAGMENTS = {
+    "ld_scripts": [],
+    "h1_nodes": None,
+    "h1_address_nodes": None,
+    "address_nodes": None,
+    "desc_nodes": None,
+    "og_title": None,
+    "meta_description": None,
+    "facts": [],
+    "feature_items": [],
+    "gallery_slides": [],
+    "contact_title_nodes": None,
+    "contact_logo_alt": None,
+    "contact_nodes": None,
+}
+
+
 def page_fragments_of(html):
-    """Fragments of one page as a dict matching ``FRAGMENT_SCHEMA``; None for NULL html."""
+    """Fragments of one page as a dict matching ``FRAGMENT_SCHEMA``; None for NULL html.
+    A page the parser cannot read gives no fragments (so no listing), never a failed
+    task."""
     if html is None:
         return None
+    try:
+        return _fragments(html)
+    except Exception:
+        return dict(EMPTY_FRAGMENTS)
+
+
+def _fragments(html):
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()

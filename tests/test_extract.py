@@ -186,3 +186,13 @@ def test_each_page_is_parsed_once(spark, sf001):
 
     assert python_nodes(extraction_jobs.extract_raw_listings(spark, sf001)) == 1
     assert python_nodes(postcode_jobs.fill_postcodes(spark, sf001)) == 1
+
+
+def test_unreadable_page_gives_no_fragments(monkeypatch):
+    from abodeflow.functions import html_fragments
+
+    def broken(_html):
+        raise ValueError("made-up parser failure for the test")
+
+    monkeypatch.setattr(html_fragments, "_fragments", broken)
+    assert html_fragments.page_fragments_of("<html>") == html_fragments.EMPTY_FRAGMENTS
