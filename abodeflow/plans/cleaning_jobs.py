@@ -78,6 +78,7 @@ def raw_field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exclude_listing_types(spark: SparkSession, data_dir: str, settings: CleanSettings = CleanSettings()) -> DataFrame:
+    """Saved listings kept by the listing-type exclusion (land and plots dropped)."""
     raw = saved_raw(spark, data_dir)
     return raw.where(clean.keeps_listing_type(F.col("listing_name"), settings.excluded_listing_types)).select(
         "property_id", "listing_name"
@@ -85,6 +86,7 @@ def exclude_listing_types(spark: SparkSession, data_dir: str, settings: CleanSet
 
 
 def parse_prices(spark: SparkSession, data_dir: str, settings: CleanSettings = CleanSettings()) -> DataFrame:
+    """Saved listings with their parsed integer price, at or above the minimum price."""
     raw = saved_raw(spark, data_dir)
     return raw.select("property_id", "price", parse_price_int(F.col("price")).alias("price_int")).where(
         clean.keeps_price(F.col("price_int"), settings.min_price)
@@ -92,6 +94,7 @@ def parse_prices(spark: SparkSession, data_dir: str, settings: CleanSettings = C
 
 
 def require_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved listings that carry a postcode (whitespace-only values count as one)."""
     raw = read_table(spark, data_dir, "saved_raw_listings")
     return raw.where(clean.has_postcode(F.col("postal_code_raw"))).select(
         "property_id", F.col("postal_code_raw").alias("postal_code")
@@ -103,6 +106,7 @@ EXAMPLE_EXCLUDED_PREFIXES = ("E", "NQ1")
 
 
 def exclude_postcode_prefixes(spark: SparkSession, data_dir: str, prefixes: tuple[str, ...] = EXAMPLE_EXCLUDED_PREFIXES) -> DataFrame:
+    """Saved listings with a postcode, minus those starting with an excluded prefix."""
     raw = read_table(spark, data_dir, "saved_raw_listings")
     return raw.where(
         clean.has_postcode(F.col("postal_code_raw")) & clean.keeps_postcode_prefix(F.col("postal_code_raw"), prefixes)
@@ -110,6 +114,7 @@ def exclude_postcode_prefixes(spark: SparkSession, data_dir: str, prefixes: tupl
 
 
 def default_room_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bedroom and bathroom counts with missing or zero values defaulted to one."""
     raw = read_table(spark, data_dir, "saved_raw_listings")
     return raw.select(
         "property_id",
@@ -119,6 +124,7 @@ def default_room_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_square_footage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Floor area: the raw value, else the first square-feet figure in the description."""
     raw = saved_raw(spark, data_dir)
     return raw.select(
         "property_id", clean.square_footage(F.col("square_footage_raw"), F.col("property_description")).alias("square_footage")
@@ -126,6 +132,7 @@ def fill_square_footage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upgrade_image_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main image pointed at its 1600x1200 rendition; listings without one dropped."""
     raw = read_table(spark, data_dir, "saved_raw_listings")
     return raw.select("property_id", clean.upgrade_image_url(F.col("image_url_raw")).alias("image_url")).where(
         clean.has_image(F.col("image_url"))
@@ -133,6 +140,7 @@ def upgrade_image_url(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalise_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenure type and remaining lease years from the raw tenure text."""
     raw = read_table(spark, data_dir, "saved_raw_listings")
     return raw.select(
         "property_id",
@@ -142,11 +150,13 @@ def normalise_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalise_council_tax_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Council tax band as one letter A to H, else 'Ask agent'."""
     raw = read_table(spark, data_dir, "saved_raw_listings")
     return raw.select("property_id", clean.council_tax_band(F.col("council_tax_band")).alias("council_tax_band"))
 
 
 def truncate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free-text fields cut to their published lengths (in characters)."""
     raw = read_table(spark, data_dir, "saved_raw_listings")
     limits = dict(clean.FIELD_LIMITS)
     limits["square_footage_raw"] = limits.pop("square_footage")
@@ -154,17 +164,20 @@ def truncate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_date_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting date rendered as DD/MM/YYYY from the raw timestamp text."""
     raw = read_table(spark, data_dir, "saved_raw_listings")
     return raw.select("property_id", "date_posted", clean.date_added(F.col("date_posted")).alias("date_added"))
 
 
 def format_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw postcode in normalised form."""
     raw = read_table(spark, data_dir, "saved_raw_listings")
     codes = raw.where(F.col("postal_code_raw").isNotNull()).select("postal_code_raw").distinct()
     return codes.select("postal_code_raw", format_postcode(F.col("postal_code_raw")).alias("postcode"))
 
 
 def address_keys(spark: SparkSession, data_dir: str, site: SiteSettings = SiteSettings()) -> DataFrame:
+    """Each distinct address with the key used to look its postcode up."""
     raw = read_table(spark, data_dir, "saved_raw_listings")
     addrs = raw.where(F.col("property_address").isNotNull()).select("property_address").distinct()
     return addrs.select("property_address", address_key(F.col("property_address"), site.location_name).alias("address_key"))

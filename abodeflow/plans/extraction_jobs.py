@@ -70,6 +70,7 @@ def extract_offer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_jsonld_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting date, main image, name, description and URL of the listing block."""
     cols = extract.jsonld_field_columns()
     return _one_per_capture(
         _with_listing_block(spark, data_dir).select("capture_id", *[c.alias(n) for n, c in cols.items()])
@@ -77,6 +78,7 @@ def extract_jsonld_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_rooms_and_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bedrooms, bathrooms and floor area from the listing block, last truthy value winning."""
     cols = extract.room_and_area_columns()
     return _one_per_capture(
         _with_listing_block(spark, data_dir).select("capture_id", *[c.alias(n) for n, c in cols.items()])
@@ -84,6 +86,7 @@ def extract_rooms_and_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_additional_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing block's additional properties as compact JSON text."""
     return _one_per_capture(
         _with_listing_block(spark, data_dir).select(
             "capture_id", extract.additional_properties_json().alias("additional_properties_json")
@@ -92,22 +95,26 @@ def extract_additional_properties(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def extract_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing name from the page heading, its embedded address removed."""
     return _one_per_capture(_parsed(spark, data_dir).select("capture_id", extract.listing_name().alias("listing_name")))
 
 
 def extract_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The property address from the page's first address element."""
     return _one_per_capture(
         _parsed(spark, data_dir).select("capture_id", extract.property_address().alias("property_address"))
     )
 
 
 def extract_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full description with whitespace collapsed."""
     return _one_per_capture(
         _parsed(spark, data_dir).select("capture_id", extract.property_description().alias("property_description"))
     )
 
 
 def extract_meta_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Social title and meta description of each page."""
     cols = extract.meta_columns()
     return _one_per_capture(_parsed(spark, data_dir).select("capture_id", *[c.alias(n) for n, c in cols.items()]))
 
@@ -122,6 +129,7 @@ def extract_labelled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bullet-point feature list as JSON text, with its length."""
     texts = extract.feature_texts()
     return _one_per_capture(
         _parsed(spark, data_dir).select(
@@ -133,10 +141,12 @@ def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_gallery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered distinct gallery image URLs, preferring the 1024x768 rendition."""
     return _one_per_capture(_parsed(spark, data_dir).select("capture_id", extract.gallery_urls().alias("gallery_urls")))
 
 
 def extract_cdn_images(spark: SparkSession, data_dir: str, site: SiteSettings = SiteSettings()) -> DataFrame:
+    """Final image list: the gallery, else CDN image links found anywhere in the page."""
     images = extract.image_list(F.col("html"), site.image_cdn_domain)
     return _one_per_capture(
         _parsed(spark, data_dir).select(
@@ -148,14 +158,17 @@ def extract_cdn_images(spark: SparkSession, data_dir: str, site: SiteSettings =
 
 
 def extract_broker_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agent's name, falling back to the logo's alternative text."""
     return _one_per_capture(_parsed(spark, data_dir).select("capture_id", extract.broker_name().alias("broker_name")))
 
 
 def extract_broker_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agent's UK phone number from the contact block."""
     return _one_per_capture(_parsed(spark, data_dir).select("capture_id", extract.broker_phone().alias("broker_phone")))
 
 
 def extract_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postcode found in the address, social title or meta description, formatted."""
     return _one_per_capture(
         _parsed(spark, data_dir).select(
             "capture_id", extract.postal_code_raw(extract.property_address()).alias("postal_code_raw")
