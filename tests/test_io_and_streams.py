@@ -122,3 +122,15 @@ def test_listing_stream_matches_batch_after_restart(spark, sf001):
     for row in got:
         assert batch_rows.get((row.run_id, row.original_property_id)) in (row, None)
     assert {pid for _, pid in batch_rows} <= set(ids)
+
+
+def test_streaks_exact_when_rows_arrive_out_of_order(spark, sf001):
+    from abodeflow.plans.capture_jobs import failure_streaks as batch_streaks
+
+    folder, files = split_table(os.path.join(sf001, "run_outcomes.parquet"), 5)
+    live, out = os.path.join(folder, "live"), os.path.join(folder, "streaks")
+    backwards = list(reversed(files))
+    for upto in (2, 4, 5):
+        feed(backwards, live, upto)
+        streaks = run_stream_failure_streaks(spark, live, out, files_per_batch=1)
+    assert sorted(streaks.collect()) == sorted(batch_streaks(spark, sf001).collect())
