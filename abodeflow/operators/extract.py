@@ -250,20 +250,28 @@ def gallery_urls() -> Column:
     return F.coalesce(F.aggregate(F.col("frag.gallery_slides"), start, step), start)
 
 
-def cdn_image_urls(html: Column, cdn_domain: str) -> Column:
-    """Image links on the CDN anywhere in the stored page, keeping the first link of
-    each file name whatever its resolution."""
+def cdn_matches(html: Column, cdn_domain: str) -> Column:
+    """Every image link on the CDN in the stored page, in text order."""
     if not cdn_domain:
         return F.array().cast("array<string>")
     pattern = r"(?U)https://" + java_quote(cdn_domain) + r"/u/\d+/\d+/[a-f0-9]+\.jpg"
-    found = F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(pattern), F.lit(0))
-    names = F.transform(found, lambda u: F.element_at(F.split(u, "/"), -1))
+    return F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(pattern), F.lit(0))
+
+
+def first_per_file_name(urls: Column) -> Column:
+    """Keep the first URL of each file name (last path segment), whatever its resolution."""
+    names = F.transform(urls, lambda u: F.element_at(F.split(u, "/"), -1))
     return F.filter(
-        found,
+        urls,
         lambda u, i: F.array_position(names, F.element_at(F.split(u, "/"), -1)) == i + 1,
     )
 
 
+def cdn_image_urls(html: Column, cdn_domain: str) -> Column:
+    """CDN image links anywhere in the page, first per file name."""
+    return first_per_file_name(cdn_matches(html, cdn_domain))
+
+
 def image_list(html: Column, cdn_domain: str) -> Column:
     gallery = gallery_urls()
     return F.when(F.size(gallery) > 0, gallery).otherwise(cdn_image_urls(html, cdn_domain))
@@ -302,12 +310,31 @@ def scrape_timestamp(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
+def shared_columns(site: SiteSettings) -> list[dict[str, Column]]:
+    """Values several raw columns read, computed once per page in their own projections
+    (the gallery fold, the CDN scan of the whole page, the labelled facts, the address),
+    in dependency order."""
+    return [
+        {
+            "_address": property_address(),
+            "_facts": labelled_facts(),
+            "_gallery": gallery_urls(),
+            "_cdn": cdn_matches(F.col("html"), site.image_cdn_domain),
+        },
+        {
+            "_images": F.when(F.size("_gallery") > 0, F.col("_gallery")).otherwise(
+                first_per_file_name(F.col("_cdn"))
+            ),
+        },
+    ]
+
+
 def raw_listing_columns(site: SiteSettings) -> dict[str, Column]:
     """The 28 raw columns over a parsed page (``parse_pages`` output with property_id,
-    html and fetched_at)."""
-    address = property_address()
-    images = image_list(F.col("html"), site.image_cdn_domain)
-    facts = labelled_facts()
+    html and fetched_at, plus ``shared_columns``)."""
+    address = F.col("_address")
+    images = F.col("_images")
+    facts = F.col("_facts")
     cols: dict[str, Column] = {
         "property_id": F.col("property_id"),
         "source_url": F.concat(
@@ -340,5 +367,7 @@ def extract_pages(pages: DataFrame, site: SiteSettings, keep: tuple[str, ...] =
     """Parse pages and assemble the raw record with its ``reject_reason`` (NULL for a
     usable page).  ``keep`` columns are carried through; html is dropped."""
     parsed = parse_pages(pages)
+    for step in shared_columns(site):
+        parsed = parsed.withColumns(step)
     raw = raw_listing_columns(site)
     return parsed.select(*keep, reject_reason().alias("reject_reason"), *raw.values())
