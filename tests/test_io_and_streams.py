@@ -134,3 +134,24 @@ def test_streaks_exact_when_rows_arrive_out_of_order(spark, sf001):
         feed(backwards, live, upto)
         streaks = run_stream_failure_streaks(spark, live, out, files_per_batch=1)
     assert sorted(streaks.collect()) == sorted(batch_streaks(spark, sf001).collect())
+
+
+def test_loose_saved_pages_load_into_archive_shape(spark):
+    from abodeflow.sources.archive import ARCHIVE_COLUMNS, read_loose_pages
+
+    folder = scratch()
+    # Made-up pages for the test.
+    pages = {
+        "debug_search_2026-01-05_06-00-00.html": "<p>12 results</p>\n<a href='/details/1/'>x</a>",
+        "debug_detail_20000001_2026-01-05_06-00-00.html": "<h1>Flat £250,000</h1>\r\nline two",
+        "notes.txt": "not a page",
+    }
+    for name, text in pages.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    got = {r.kind: r for r in read_loose_pages(spark, folder).collect()}
+    assert set(got) == {"search", "detail"}
+    assert got["detail"].property_id == "20000001" and got["search"].property_id is None
+    assert got["detail"].run_id == "2026-01-05_06-00-00"
+    assert got["detail"].html == pages["debug_detail_20000001_2026-01-05_06-00-00.html"]
+    assert list(read_loose_pages(spark, folder).columns) == list(ARCHIVE_COLUMNS)
