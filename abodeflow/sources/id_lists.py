@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abodeflow.functions.text import strip_ws
@@ -30,3 +30,15 @@ def write_id_list(ids: DataFrame, path: str, group_col: str = "run_id") -> None:
         .partitionBy(group_col)
         .text(path)
     )
+
+
+def read_id_files(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
+    """Uploaded ID files on disk as ``(file_name, line_no, line)``.  Each file is read
+    whole and split into lines, so line numbers follow the file order (``\\n``, ``\\r\\n``
+    and ``\\r`` all end a line)."""
+    files = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
+    lines = files.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.posexplode(F.split(F.col("value"), r"\r\n|\r|\n")).alias("pos", "line"),
+    )
+    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")

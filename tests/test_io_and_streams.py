@@ -155,3 +155,13 @@ def test_loose_saved_pages_load_into_archive_shape(spark):
     assert got["detail"].run_id == "2026-01-05_06-00-00"
     assert got["detail"].html == pages["debug_detail_20000001_2026-01-05_06-00-00.html"]
     assert list(read_loose_pages(spark, folder).columns) == list(ARCHIVE_COLUMNS)
+
+
+def test_id_files_from_disk(spark):
+    from abodeflow.sources.id_lists import read_id_files, read_id_list
+
+    folder = scratch()
+    with open(os.path.join(folder, "ids.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write("20000001\r\n  20000002 \n\n\t20000001\r# a comment\n")
+    got = [(r.line_no, r.property_id) for r in read_id_list(read_id_files(spark, folder)).orderBy("line_no").collect()]
+    assert got == [(1, "20000001"), (2, "20000002"), (4, "20000001"), (5, "# a comment")]
