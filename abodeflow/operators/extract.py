@@ -7,6 +7,8 @@ values are '' (never NULL) in the raw listing, as in the saved raw table.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,8 +81,10 @@ def additional_property_kind() -> Column:
     return json_kind(F.col("jv"), "$.additionalProperty")
 
 
+@lru_cache(maxsize=1)
 def reject_reason() -> Column:
-    """Why a parsed page cannot give a listing, or NULL when it can."""
+    """Why a parsed page cannot give a listing, or NULL when it can.  (Built once:
+    expressions are unresolved and can be reused by any DataFrame.)"""
     offers = offers_kind()
     props = additional_property_kind()
     items = F.try_variant_get(F.col("jv"), "$.additionalProperty", "array<variant>")
@@ -310,6 +314,7 @@ def scrape_timestamp(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
+@lru_cache(maxsize=8)
 def shared_columns(site: SiteSettings) -> list[dict[str, Column]]:
     """Values several raw columns read, computed once per page in their own projections
     (the gallery fold, the CDN scan of the whole page, the labelled facts, the address),
@@ -329,6 +334,7 @@ def shared_columns(site: SiteSettings) -> list[dict[str, Column]]:
     ]
 
 
+@lru_cache(maxsize=8)
 def raw_listing_columns(site: SiteSettings) -> dict[str, Column]:
     """The 28 raw columns over a parsed page (``parse_pages`` output with property_id,
     html and fetched_at, plus ``shared_columns``)."""
