@@ -142,7 +142,7 @@ def discovery_completeness(pages: DataFrame) -> DataFrame:
     plain = ~F.col("url").contains("price_min=") & ~F.col("url").contains("pn=")
     page_stats = per_page.groupBy("run_id", "search_id").agg(
         F.count_distinct("page_id").alias("pages"),
-        F.count_if(F.size("ids") == 0).alias("empty_pages"),
+        F.count_distinct(F.when(F.size("ids") == 0, F.col("page_id"))).alias("empty_pages"),
         F.min(F.when(plain, F.struct("page_seq", "rc")))["rc"].alias("reported"),
     )
     found = (

@@ -18,14 +18,14 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """IDs linked from each search page, distinct per page, in first-seen order."""
-    return discovery.extract_listing_ids(_pages(spark, data_dir))
+    return discovery.extract_listing_ids(_pages(spark, data_dir)).distinct()
 
 
 def extract_result_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result count printed on each search page."""
     return _pages(spark, data_dir).select(
         "page_id", discovery.result_count(F.col("html")).alias("result_count")
-    )
+    ).distinct()
 
 
 def expand_pagination(spark: SparkSession, data_dir: str, settings: CrawlSettings = CrawlSettings()) -> DataFrame:
@@ -33,7 +33,7 @@ def expand_pagination(spark: SparkSession, data_dir: str, settings: CrawlSetting
     first = _pages(spark, data_dir).where(~F.col("url").contains("pn=")).select(
         "page_id", "url", discovery.result_count(F.col("html")).alias("result_count")
     )
-    return discovery.expand_pagination(first, settings.page_size)
+    return discovery.expand_pagination(first, settings.page_size).distinct()
 
 
 def validate_search_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def discovery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def debug_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnosis of every stored search result page."""
-    return reports.debug_search_pages(_pages(spark, data_dir))
+    return reports.debug_search_pages(_pages(spark, data_dir)).distinct()
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
