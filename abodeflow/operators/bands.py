@@ -9,7 +9,7 @@ band whose midpoint equals its lower end never split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abodeflow.functions.prices import band_number
@@ -17,6 +17,12 @@ from abodeflow.operators.discovery import bands_column
 from abodeflow.settings import CrawlSettings
 
 
+def price_bands(spark: SparkSession, settings: CrawlSettings = CrawlSettings()) -> DataFrame:
+    """The configured bands ``(band_no, price_min, price_max)``: adjacent breakpoints
+    paired, neighbours sharing an endpoint, the last band open (NULL price_max)."""
+    return spark.range(1).select(F.explode(bands_column(settings)).alias("b")).select("b.*")
+
+
 def priced_listings(asking_prices: DataFrame) -> DataFrame:
     """Distinct (search_id, property_id, price) with a price.  Exact repeats go here."""
     return (

@@ -37,7 +37,6 @@ REJECT_NO_JSONLD = "no_listing_jsonld"
 REJECT_BAD_OFFERS = "bad_offers"
 REJECT_BAD_ADDITIONAL_PROPERTY = "bad_additional_property"
 
-
 # Scans with at most this many partitions (a few GB of pages at most) may be spread
 # before parsing; larger scans are parsed where they are read.
 SPREAD_MAX_SCAN_PARTITIONS = 64

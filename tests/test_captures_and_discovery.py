@@ -185,3 +185,11 @@ def test_plan_frontier(spark):
     ]
     sample = discovery.plan_frontier(searches, leaves, CrawlSettings(), sample=True).collect()
     assert {r.kind for r in sample} == {"page"} and len(sample) == 2 + 99
+
+
+def test_price_bands_pair_breakpoints(spark):
+    rows = bands.price_bands(spark).orderBy("band_no").collect()
+    assert len(rows) == 24
+    assert (rows[0].band_no, rows[0].price_min, rows[0].price_max) == (1, 100000, 200000)
+    assert all(a.price_max == b.price_min for a, b in zip(rows, rows[1:]))
+    assert rows[-1].price_min == 15000000 and rows[-1].price_max is None
