@@ -11,6 +11,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Coalesce shuffle output toward a size, not toward the core count: with a high
+    # spark.sql.shuffle.partitions (set it to about input size / 128 MB or more), reducer
+    # partitions land near 128 MB and fit executor memory.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     # Pages are large: bound each Arrow batch sent to the HTML parser by bytes as well
     # as by rows, so a Python worker never holds more than about 64 MB of pages.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
