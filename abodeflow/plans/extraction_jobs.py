@@ -217,7 +217,7 @@ def write_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every captured page by kind and run, and return the archive as reloaded."""
-    detail = _captures(spark, data_dir).select(
+    detail = captures.drop_delivery_copies(_captures(spark, data_dir)).select(
         F.lit("detail").alias("kind"),
         F.col("capture_id").alias("page_id"),
         "run_id",
@@ -236,6 +236,5 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "fetched_at",
     )
     path = f"{new_run_dir(spark, 'archive_pages')}/pages"
-    # Delivery copies are identical rows, so a hash distinct drops them.
-    write_archive(detail.distinct().unionByName(search), path)
+    write_archive(detail.unionByName(search), path)
     return read_archive(spark, path)

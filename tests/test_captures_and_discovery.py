@@ -193,3 +193,10 @@ def test_price_bands_pair_breakpoints(spark):
     assert (rows[0].band_no, rows[0].price_min, rows[0].price_max) == (1, 100000, 200000)
     assert all(a.price_max == b.price_min for a, b in zip(rows, rows[1:]))
     assert rows[-1].price_min == 15000000 and rows[-1].price_max is None
+
+
+def test_drop_delivery_copies(spark, sf001):
+    caps = spark.read.parquet(f"{sf001}/listing_captures.parquet")
+    once = captures.drop_delivery_copies(caps)
+    assert once.count() == caps.select("capture_id").distinct().count()
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, caps.distinct().collect()))
