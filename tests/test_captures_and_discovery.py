@@ -1,4 +1,5 @@
-"""Capture quality, ordered computations and discovery, checked against brute force."""
+"""Capture quality, ordered computations and discovery, checked against brute force.
+Small pages and rows built here are made up for the tests."""
 
 from __future__ import annotations
 

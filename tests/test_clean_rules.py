@@ -1,4 +1,4 @@
-"""Cleaning rules, one edge case table per rule."""
+"""Cleaning rules, one edge case table per rule.  All values are made up for the tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,5 @@
-"""Extraction rules on pages built for the test."""
+"""Extraction rules on pages built for the test.  All pages, names, addresses and phone
+numbers here are made up for the tests."""
 
 from __future__ import annotations
 

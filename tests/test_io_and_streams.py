@@ -1,4 +1,5 @@
-"""Text round trips, page archive, and streams that stop and restart."""
+"""Text round trips, page archive, and streams that stop and restart.  Rows and files
+built here are made up for the tests."""
 
 from __future__ import annotations
 

@@ -1,5 +1,6 @@
 """Full runs checked against a composition of separately verified parts, and the
-current-listings merge checked for order independence and idempotency."""
+current-listings merge checked for order independence and idempotency (its rows are made
+up for the test)."""
 
 from __future__ import annotations
 
