@@ -18,7 +18,7 @@ from abodeflow.session import apply_recommended
 def main(argv: list[str] | None = None) -> int:
     catalog = jobs()
     parser = argparse.ArgumentParser(prog="abodeflow", description=__doc__)
-    parser.add_argument("job", choices=sorted(catalog))
+    parser.add_argument("job", choices=sorted(catalog), metavar="JOB", help="one of: " + ", ".join(sorted(catalog)))
     parser.add_argument("data_dir", help="folder holding the input tables")
     parser.add_argument("--out", help="write the result here")
     parser.add_argument("--format", default="parquet", help="output format (parquet, csv, json)")
