@@ -176,12 +176,25 @@ def extract_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extract_raw_listings(spark: SparkSession, data_dir: str, site: SiteSettings = SiteSettings()) -> DataFrame:
-    """The 28-column raw record of every usable ok page; rejects set aside."""
+def raw_listing_rows(spark: SparkSession, data_dir: str, site: SiteSettings = SiteSettings()) -> DataFrame:
+    """The 28-column raw record of every usable ok page (no files written)."""
     out = extracted_ok_pages(spark, data_dir, site)
     return out.where(F.col("reject_reason").isNull()).select("capture_id", *RAW_COLUMNS)
 
 
+def extract_raw_listings(spark: SparkSession, data_dir: str, site: SiteSettings = SiteSettings()) -> DataFrame:
+    """The 28-column raw record of every usable ok page.  Pages are parsed once and
+    written with their reject reason; rejected pages are set aside in a quarantine
+    folder (capture, listing, run and reason) and the usable rows are returned."""
+    out = new_run_dir(spark, "extract_raw_listings")
+    extracted_ok_pages(spark, data_dir, site).write.mode("errorifexists").parquet(f"{out}/extracted")
+    extracted = spark.read.parquet(f"{out}/extracted")
+    extracted.where(F.col("reject_reason").isNotNull()).select(
+        "capture_id", "property_id", "run_id", F.col("reject_reason").alias("reason")
+    ).write.mode("errorifexists").parquet(f"{out}/rejects")
+    return extracted.where(F.col("reject_reason").isNull()).select("capture_id", *RAW_COLUMNS)
+
+
 def extraction_rejects(spark: SparkSession, data_dir: str, site: SiteSettings = SiteSettings()) -> DataFrame:
     """Ok pages that cannot give a listing, with the reason."""
     pages = ok_pages(_captures(spark, data_dir))
@@ -204,12 +217,12 @@ def debug_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable preview: one row per extracted field."""
-    return reports.preview_fields(extract_raw_listings(spark, data_dir))
+    return reports.preview_fields(raw_listing_rows(spark, data_dir))
 
 
 def write_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write extracted raw listings as the 28-column text table and read it back."""
-    raw = extract_raw_listings(spark, data_dir)
+    raw = raw_listing_rows(spark, data_dir)
     path = f"{new_run_dir(spark, 'write_raw_listings')}/raw"
     write_raw_csv(raw, path)
     return read_raw_csv(spark, path)

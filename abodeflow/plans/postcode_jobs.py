@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abodeflow.operators import clean, postcodes
-from abodeflow.plans.extraction_jobs import extract_raw_listings
+from abodeflow.plans.extraction_jobs import raw_listing_rows
 from abodeflow.settings import SiteSettings
 from abodeflow.sources.tables import read_table
 from abodeflow.sources.workspace import new_run_dir
@@ -17,7 +17,7 @@ EXAMPLE_XOR_KEY = 7997
 
 def geocode_misses(spark: SparkSession, data_dir: str, site: SiteSettings = SiteSettings()) -> DataFrame:
     """Address keys of extracted listings that need a geocoder answer."""
-    raw = extract_raw_listings(spark, data_dir, site)
+    raw = raw_listing_rows(spark, data_dir, site)
     return postcodes.geocode_misses(raw, read_table(spark, data_dir, "geocode_cache"), site.location_name)
 
 
@@ -28,7 +28,7 @@ def load_geocode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_postcodes(spark: SparkSession, data_dir: str, site: SiteSettings = SiteSettings()) -> DataFrame:
     """Each extracted listing's postcode after the cache fill, with its source."""
-    raw = extract_raw_listings(spark, data_dir, site)
+    raw = raw_listing_rows(spark, data_dir, site)
     filled = postcodes.fill_postcodes(raw, read_table(spark, data_dir, "geocode_cache"), site.location_name)
     return filled.select("capture_id", "postal_code_raw", F.col("postcode_source").alias("source"))
 

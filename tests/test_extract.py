@@ -185,7 +185,7 @@ def python_nodes(df) -> int:
 def test_each_page_is_parsed_once(spark, sf001):
     from abodeflow.plans import extraction_jobs, postcode_jobs
 
-    assert python_nodes(extraction_jobs.extract_raw_listings(spark, sf001)) == 1
+    assert python_nodes(extraction_jobs.raw_listing_rows(spark, sf001)) == 1
     assert python_nodes(postcode_jobs.fill_postcodes(spark, sf001)) == 1
 
 

@@ -50,3 +50,13 @@ def test_full_run_outputs(spark, sf001):
     raw_ids = result.raw.select("run_id", "property_id")
     assert raw_ids.count() == raw_ids.distinct().count()
     assert result.raw.where(F.col("postal_code_raw").isNull()).count() == 0
+
+
+def test_extraction_sets_rejects_aside(spark, sf001):
+    from abodeflow.plans import extraction_jobs
+
+    usable = extraction_jobs.extract_raw_listings(spark, sf001).count()
+    run_dir = latest(f"{work_root(spark)}/extract_raw_listings/run-*")
+    rejects = spark.read.parquet(f"{run_dir}/rejects")
+    assert rejects.count() == extraction_jobs.extraction_rejects(spark, sf001).count()
+    assert usable + rejects.count() == extraction_jobs.extracted_ok_pages(spark, sf001).count()
