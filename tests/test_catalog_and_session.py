@@ -20,12 +20,19 @@ def test_catalog_lists_jobs_taking_spark_and_a_folder():
 
 def test_recommended_settings_yield_to_launch_settings(spark):
     launched = spark.sparkContext.getConf()
-    apply_recommended(spark)
-    for key, value in RECOMMENDED_CONF.items():
-        want = launched.get(key) if launched.contains(key) else value
-        assert spark.conf.get(key) == want
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    before = {key: spark.conf.get(key, None) for key in RECOMMENDED_CONF}
+    try:
+        apply_recommended(spark)
+        for key, value in RECOMMENDED_CONF.items():
+            want = launched.get(key) if launched.contains(key) else value
+            assert spark.conf.get(key) == want
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def test_default_bands():
