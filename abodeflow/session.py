@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     # as by rows, so a Python worker never holds more than about 64 MB of pages.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    # Compressed Parquet of html expands several times in memory and is parsed in
+    # Python: smaller input splits keep parse tasks short and evenly sized.
+    "spark.sql.files.maxPartitionBytes": str(64 * 1024 * 1024),
     # Time stamps are naive local times; keep rendering independent of the host zone.
     "spark.sql.session.timeZone": "UTC",
 }
