@@ -1,28 +1,36 @@
 """Where jobs write their outputs and checkpoints.
 
-Jobs write under the shared folder named by ``spark.checkpoint.dir``.  When a session
-has none (a local session, a notebook), the warehouse folder is used and registered as
-the checkpoint folder, so ``DataFrame.checkpoint()`` works.  Every job run takes a new
-sub-folder, so runs never overwrite each other.
+Jobs write under the shared folder named by ``spark.checkpoint.dir`` (or set with
+``SparkContext.setCheckpointDir``).  A local session that has none (a notebook, a test)
+gets a folder beside its warehouse; on a cluster, where executors do not share local
+folders, a missing setting is an error.  Every job run takes a new sub-folder, so runs
+never overwrite each other.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for outputs and checkpoints of this session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = _strip_file_scheme(warehouse).rstrip("/") + "/abodeflow-work"
-    spark.sparkContext.setCheckpointDir(root)
-    return _strip_file_scheme(root).rstrip("/")
+    """The shared folder for outputs and checkpoints of this session.
+
+    Repeated calls give the same folder, and a checkpoint folder that the session already
+    has is left alone.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not configured and not re.match(r"local(\[|$)", context.master):
+            raise ValueError(
+                "Set spark.checkpoint.dir to a folder that the driver and all executors share; "
+                "jobs write their outputs and checkpoints there."
+            )
+        context.setCheckpointDir(configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/abodeflow-work")
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -30,5 +38,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def _strip_file_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a Parquet table in the shared folder: computed once, read back by every
+    later step, and still there when executors are lost."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
