@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abodeflow.llm.byte_bpe import decode_bpe, encode_bpe, load_ranks
+from abodeflow.llm.contamination import find_contamination
 from abodeflow.llm.languages import identify_languages
 from abodeflow.llm.repetition import judge_repetition
 from abodeflow.llm.sharding import assign_shards
@@ -35,6 +36,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark text found in every document."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        digest(F.array_join("item_ids", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     tokens = load_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
