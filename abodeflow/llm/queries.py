@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from abodeflow.llm.byte_bpe import decode_bpe, encode_bpe, load_ranks
 from abodeflow.llm.contamination import find_contamination
 from abodeflow.llm.languages import identify_languages
+from abodeflow.llm.repeated_strings import remove_repeats
 from abodeflow.llm.repetition import judge_repetition
 from abodeflow.llm.sharding import assign_shards
 from abodeflow.llm.simhash import near_duplicates
@@ -30,6 +31,12 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_covered_words", "longest_repeat")
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without its strings of 200 bytes found elsewhere."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", digest(F.col("kept")).alias("kept_sha256"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))
