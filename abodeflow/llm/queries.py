@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from abodeflow.llm.byte_bpe import decode_bpe, encode_bpe, load_ranks
 from abodeflow.llm.contamination import find_contamination
+from abodeflow.llm.conversations import format_conversations
 from abodeflow.llm.languages import identify_languages
+from abodeflow.llm.pseudo_likelihood import score_documents
 from abodeflow.llm.repeated_strings import remove_repeats
 from abodeflow.llm.repetition import judge_repetition
 from abodeflow.llm.sharding import assign_shards
 from abodeflow.llm.simhash import near_duplicates
+from abodeflow.llm.token_counts import count_tokens
 from abodeflow.sources.tables import read_table
 
 SHARDS = 24
@@ -43,6 +46,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a model trained on all of them."""
+    return score_documents(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark text found in every document."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -65,6 +73,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(read_table(spark, data_dir, "documents"))
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of unigram tokens of every document."""
+    tokens = load_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    counted = read_table(spark, data_dir, "documents").select("doc_id", count_tokens(spark, F.col("text"), tokens).alias("n"))
+    return counted.select("doc_id", "n.*")
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every maximal conversation as one training text."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and place of every document; shards hold equal numbers of rows."""
     placed = assign_shards(read_table(spark, data_dir, "documents"), SHARDS)

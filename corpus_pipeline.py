@@ -6,10 +6,14 @@ run can be looked into, and taken up again, at any stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from abodeflow.llm.byte_bpe import decode_bpe, encode_bpe, load_ranks
+from abodeflow.llm.contamination import find_contamination
 from abodeflow.llm.languages import UNDETERMINED, held_out, learn_languages, predict_languages
+from abodeflow.llm.queries import tokenizer_file
+from abodeflow.llm.repeated_strings import remove_repeats
 from abodeflow.llm.simhash import near_duplicates
 from abodeflow.sources.tables import read_table
 from abodeflow.sources.workspace import written
@@ -23,14 +27,45 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    found = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_semi").select(*docs.columns)
+    """Keeps the document with the smallest id of each near-duplicate group, once if its row
+    is repeated.  Documents without an id stay, as no other can stand for them."""
+    others = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    same = Window.partitionBy("doc_id", "_text").orderBy("_text")
+    return (
+        docs.join(others, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text")).withColumn("_copy", F.row_number().over(same))
+        .where("_copy = 1").select(*docs.columns)
+    )
+
+
+def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Removes strings of 200 bytes found elsewhere, with characters that a cut splits.
+    Documents of which no word is left go; ``n_chars`` follows the text."""
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    cut = remove_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return cut.where("n_removed = 0 or text rlike '\\\\S'").select(*docs.columns)
+
+
+def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents that hold ten words in a row of a benchmark item."""
+    hit = find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id")
+    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Adds ``token_ids``, and ``decodes``: whether they decode to the text again."""
+    tokens = load_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    encoded = docs.withColumn("token_ids", encode_bpe(spark, F.col("text"), tokens))
+    return encoded.withColumn("decodes", decode_bpe(spark, F.col("token_ids"), tokens) == F.coalesce("text", F.lit("")).cast("binary"))
 
 
 STAGES = [
     ("language identification", keep_known_languages),
     ("near-duplicates", keep_one_of_each_group),
+    ("repeated strings", cut_repeated_strings),
+    ("benchmark text", drop_benchmark_text),
+    ("token ids", encode_documents),
 ]
 
 
