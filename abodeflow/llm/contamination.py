@@ -1,145 +1,154 @@
 """Benchmark text inside training documents, found with a positional inverted index.
 
-The index stores, for each document and each word that the benchmark uses, the word's
-positions.  A benchmark window is looked up from its rarest word: every posting of that
-word proposes a place, and the other words' lists, moved by their offsets, confirm it,
-the next rarest first.  With a slack of some words the same lookup finds windows whose
-words stand close to their places.
+The index is a table of segments, each over some whole documents.  For every word, a segment
+stores the places where it stands.  A benchmark window is looked up segment by segment: the
+places of its rarest word, moved by the word's offset, are the possible starts, and the
+other words' places confirm them, the next rarest first.  With a slack of some words the
+same lookup finds windows whose words stand close to their places.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from abodeflow.sources.workspace import written
 
 # ASCII letters in lower case, digits and all bytes of other characters; the rest is a space.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
-TERM_BITS, POSITION_BITS = 20, 29
-WORDS_AT_ONCE = 500_000
-DOCUMENTS_AT_ONCE = 1 << (63 - TERM_BITS - POSITION_BITS)
-TERMS_AT_ONCE = 1 << (TERM_BITS - 1)
-COUNT_ROW = -1
-KEY = ["doc_a", "doc_b"]
+SEGMENT_WORDS = 400_000
+WINDOWS_AT_ONCE = 200_000
 
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
 
 
-@F.arrow_udf(ArrayType(StringType()))
-def words_column(texts: pa.Array) -> pa.Array:
-    return pa.array([[w.decode("utf-8", "replace") for w in words_of(t.as_py())] for t in texts], type=pa.list_(pa.string()))
+def build_index(docs: DataFrame) -> DataFrame:
+    """Stored index segments over ``doc_id`` and ``text``.
+
+    ``rows`` (a hash of id and text), ``doc_ids`` and ``sizes`` (in words) describe a
+    segment's documents, laid end to end.  ``terms`` holds the sorted hashes of its words,
+    ``ends`` where each word's places end in ``places``.
+    """
+    numbers = ArrayType(LongType())
+    schema = StructType([
+        StructField("rows", numbers), StructField("doc_ids", ArrayType(docs.schema["doc_id"].dataType)), StructField("sizes", numbers),
+        StructField("terms", BinaryType()), StructField("ends", BinaryType()), StructField("places", BinaryType())])
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, words, sizes = 0, [], []
+            for k, text in enumerate(batch.column("text")):
+                own = words_of(text.as_py())
+                words += own
+                sizes.append(len(own))
+                if len(words) > SEGMENT_WORDS or k == batch.num_rows - 1:
+                    owners = batch.slice(first, len(sizes))
+                    columns = [owners.column("row"), owners.column("doc_id"), pa.array(sizes, type=pa.int64())]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.ListArray.from_arrays(pa.array([0, len(sizes)], type=pa.int32()), c) for c in columns]
+                        + [pa.array([part.tobytes()]) for part in _postings(words)], names=schema.names)
+                    first, words, sizes = k + 1, [], []
+
+    return written(docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text").mapInArrow(index, schema), "word_index")
+
+
+def _postings(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    known = {word: k for k, word in enumerate(dict.fromkeys(words))}
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), dtype=np.uint64, count=len(known))
+    order = np.argsort(hashes)
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    own = rank[np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))]
+    placed = (own << 32) | np.arange(len(own))
+    placed.sort()
+    return hashes[order], np.cumsum(np.bincount(own, minlength=len(known))).astype(np.int32), placed.astype(np.int32)
 
 
 def benchmark_windows(items: DataFrame, window_words: int) -> DataFrame:
-    """``item_id``, ``words`` and ``window`` (its hash) for each window of each item.
+    """``item_id``, ``terms`` (word hashes) and ``window`` (their hash) of each item's windows.
 
     An item shorter than a window, but not empty, is one window.
     """
+
+    @F.arrow_udf("array<long>")
+    def hashes(texts: pa.Array) -> pa.Array:
+        signed = [np.array([xxhash.xxh3_64_intdigest(w) for w in words_of(t.as_py())], dtype=np.uint64).view(np.int64) for t in texts]
+        return pa.array(signed, type=pa.list_(pa.int64()))
+
     last = F.greatest(F.lit(0), F.size("all") - window_words)
     return (
-        items.select("item_id", words_column("text").alias("all")).where(F.size("all") > 0)
+        items.select("item_id", hashes("text").alias("all")).where(F.size("all") > 0)
         .select("item_id", "all", F.explode(F.sequence(F.lit(0), last)).alias("at"))
-        .select("item_id", F.slice("all", F.col("at") + 1, F.lit(window_words)).alias("words"))
-        .withColumn("window", F.xxhash64("words"))
+        .select("item_id", F.slice("all", F.col("at") + 1, F.lit(window_words)).alias("terms"))
+        .withColumn("window", F.xxhash64("terms"))
     )
 
 
-def build_index(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
-    """Stored postings: ``term``, ``n`` and ``positions`` for each document that has the term.
+def find_starts(places: list[np.ndarray], slack: int) -> np.ndarray:
+    """Where a window may start, given the sorted places of each of its words."""
+    by_size = sorted(range(len(places)), key=lambda k: len(places[k]))
+    starts = places[by_size[0]] - by_size[0]
+    for k in by_size[1:]:
+        if not len(starts):
+            break
+        at = np.searchsorted(places[k], starts + (k - slack))
+        there = at < len(places[k])
+        starts, at = starts[there], at[there]
+        starts = starts[places[k][at] <= starts + (k + slack)]
+    return starts
 
-    Documents are known by two hashes over id and text.  One more row for each document,
-    with term ``COUNT_ROW``, has its id and its number of words.
-    """
-    spark = docs.sparkSession
-    known = spark.sparkContext.broadcast(terms)
-    source = docs.select(F.xxhash64("doc_id", "text").alias("doc_a"), F.xxhash64(F.lit(1), "text", "doc_id").alias("doc_b"), "doc_id", "text")
-    schema = StructType([
-        StructField("doc_a", LongType()), StructField("doc_b", LongType()), StructField("term", IntegerType()),
-        StructField("n", LongType()), StructField("positions", ArrayType(IntegerType())), docs.schema["doc_id"],
-    ])
 
-    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first, words, sizes = 0, [], []
-            for k, text in enumerate(batch.column("text")):
-                own = words_of(text.as_py())
-                words += own
-                sizes.append(len(own))
-                if len(words) > WORDS_AT_ONCE or len(sizes) == DOCUMENTS_AT_ONCE or k == batch.num_rows - 1:
-                    yield _posting_rows(batch.slice(first, len(sizes)), words, np.array(sizes), known.value)
-                    first, words, sizes = k + 1, [], []
+def search_index(index: DataFrame, windows: list[tuple[int, list[int]]], slack: int = 0) -> DataFrame:
+    """``row``, ``window``, ``start`` and ``end`` (in words) of all occurrences of windows.
 
-    return written(source.mapInArrow(postings, schema), "word_index")
-
-
-def _posting_rows(docs: pa.RecordBatch, words: list[bytes], sizes: np.ndarray, terms: dict[bytes, int]) -> pa.RecordBatch:
-    ids = np.fromiter(map(terms.get, words, repeat(-1)), dtype=np.int64, count=len(words))
-    doc = np.repeat(np.arange(len(sizes)), sizes)
-    at = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    packed = ((doc << (TERM_BITS + POSITION_BITS)) | (ids << POSITION_BITS) | at)[ids >= 0]
-    packed.sort()
-    pair = packed >> POSITION_BITS
-    starts = np.flatnonzero(np.diff(pair, prepend=-1))
-    lists = pa.ListArray.from_arrays(
-        pa.array(np.append(starts, len(packed)).astype(np.int32)), pa.array((packed & ((1 << POSITION_BITS) - 1)).astype(np.int32)))
-    owner = np.concatenate([pair[starts] >> TERM_BITS, np.arange(len(sizes))])
-    term = np.concatenate([pair[starts] & ((1 << TERM_BITS) - 1), np.full(len(sizes), COUNT_ROW)])
-    ids_column = pa.concat_arrays([pa.nulls(len(starts), docs.column("doc_id").type), docs.column("doc_id")])
-    return pa.RecordBatch.from_arrays(
-        [docs.column("doc_a").take(pa.array(owner)), docs.column("doc_b").take(pa.array(owner)), pa.array(term.astype(np.int32)),
-         pa.array(np.concatenate([np.diff(starts, append=len(packed)), sizes])),
-         pa.concat_arrays([lists, pa.nulls(len(sizes), lists.type)]), ids_column],
-        names=["doc_a", "doc_b", "term", "n", "positions", "doc_id"])
-
-
-def find_windows(index: DataFrame, windows: DataFrame, slack: int = 0) -> DataFrame:
-    """Places ``doc_a``, ``doc_b``, ``window``, ``start`` and ``end`` where windows occur.
-
-    ``windows``: distinct ``window`` with its ``terms`` in order.  With ``slack`` 0 the
-    match is exact; else each word may stand up to ``slack`` words off its place.
+    ``windows`` are pairs of a name and term hashes; they are sent to every task.
     """
-    lists = index.where(F.col("term") != COUNT_ROW).select(*KEY, "term", "positions")
-    frequency = index.where(F.col("term") != COUNT_ROW).groupBy("term").agg(F.sum("n").alias("n"))
-    # Words that no document has get no row, so windows with one are incomplete and go.
-    ranked = written(
-        windows.select("window", F.size("terms").alias("size"), F.posexplode("terms").alias("offset", "term"))
-        .join(frequency, "term").groupBy("window", "size").agg(F.sort_array(F.collect_list(F.struct("n", "offset", "term"))).alias("by"))
-        .where(F.size("by") == F.col("size")), "windows")
-    rarest = ranked.select("window", "size", "by", F.col("by")[0]["term"].alias("term"), F.col("by")[0]["offset"].alias("offset"))
-    places = (
-        lists.join(rarest, "term").select(*KEY, "window", "size", "by", F.explode("positions").alias("at"), "offset")
-        .select(*KEY, "window", "size", "by", (F.col("at") - F.col("offset")).alias("start")).where(F.col("start") >= -slack)
-    )
-    for first, count in ((2, 1), (3, None)):  # the next rarest word alone, then all others
-        places = _confirm(written(places, "places"), lists, first, count, slack)
-    return places.select(*KEY, "window", F.greatest("start", F.lit(0)).alias("start"), (F.col("start") + F.col("size")).alias("end")).distinct()
-
-
-def _confirm(places: DataFrame, lists: DataFrame, first: int, count: int | None, slack: int) -> DataFrame:
-    """Places at which the words of rank ``first`` on stand where they should."""
-    words = F.slice("by", first, F.lit(count) if count else F.greatest(F.size("by"), F.lit(1)))
-    asked = places.withColumn("words", words)
-    expected = F.col("start") + F.col("offset")
-    there = F.array_contains("positions", expected) if not slack else F.exists("positions", lambda p: F.abs(p - expected) <= slack)
-    place = [*KEY, "window", "start"]
-    confirmed = (
-        asked.select(*place, F.size("words").alias("wanted"), F.inline("words")).drop("n")
-        .join(lists, [*KEY, "term"]).where(there)
-        .groupBy(*place, "wanted").agg(F.count_distinct("offset").alias("found")).where("found = wanted").select(*place)
-    )
-    done = asked.where(F.size("words") == 0).drop("words")
-    return asked.where(F.size("words") > 0).drop("words").join(confirmed, place, "left_semi").unionByName(done)
+    spark = index.sparkSession
+    longest = max((len(terms) for _, terms in windows), default=0)
+    table = np.zeros((len(windows), longest), dtype=np.int64)
+    sizes = np.array([len(terms) for _, terms in windows], dtype=np.int64)
+    for k, (_, terms) in enumerate(windows):
+        table[k, : len(terms)] = terms
+        table[k, len(terms) :] = terms[0]
+    sent = spark.sparkContext.broadcast((np.array([name for name, _ in windows], dtype=np.int64), table.view(np.uint64), sizes))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, wanted, lengths = sent.value
+        for batch in batches:
+            for segment in batch.to_pylist():
+                terms = np.frombuffer(segment["terms"], dtype=np.uint64)
+                if not len(terms) or not len(wanted):
+                    continue
+                ends, places = np.frombuffer(segment["ends"], dtype=np.int32), np.frombuffer(segment["places"], dtype=np.int32)
+                found = np.minimum(np.searchsorted(terms, wanted), len(terms) - 1)
+                possible = np.flatnonzero((terms[found] == wanted).all(axis=1))
+                doc_ends = np.cumsum(segment["sizes"])
+                rows = np.array(segment["rows"], dtype=np.int64)
+                for k in possible:
+                    own = found[k, : lengths[k]]
+                    lists = [places[ends[t - 1] if t else 0 : ends[t]].astype(np.int64) for t in own]
+                    starts = find_starts(lists, slack)
+                    starts = starts[(starts >= 0) & (starts < doc_ends[-1])]
+                    doc = np.searchsorted(doc_ends, starts, side="right")
+                    inside = starts + lengths[k] <= doc_ends[doc]
+                    starts, doc = starts[inside], doc[inside]
+                    if len(starts):
+                        begin = starts - (doc_ends[doc] - np.array(segment["sizes"])[doc])
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(rows[doc]), pa.array(np.full(len(doc), names[k])), pa.array(begin), pa.array(begin + lengths[k])],
+                            names=["row", "window", "start", "end"])
+
+    return index.mapInArrow(search, "row long, window long, start long, end long")
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = 10, slack: int = 0) -> DataFrame:
@@ -147,48 +156,35 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = 10
 
     ``n_words``; ``n_hit``, the words inside any occurrence of a window of ``items``
     (``item_id``, ``text``); ``item_ids``, the ids, as sorted strings, of the items whose
-    windows occur; ``spans``, the joined ranges of hit words as ``start``, ``end``.  Null
-    and empty texts have no words and no hits, and empty items match nothing.  A repeated
-    row gets the same result as the first; items without an id hit words but are not
-    listed.  Other columns are left out.
+    windows occur.  Null and empty texts have no words and no hits, and empty items match
+    nothing.  A repeated row gets the same result as the first; items without an id hit
+    words but are not listed.  Other columns are left out.
 
-    The words of the items are sent to all tasks, so if they are more than
-    ``TERMS_AT_ONCE``, windows are taken in blocks, each with an index of its own.
+    Windows go to the tasks in blocks of ``WINDOWS_AT_ONCE``, so a benchmark of any size is
+    searched with bounded memory.
     """
-    spark = docs.sparkSession
     windows = written(benchmark_windows(items, window_words), "windows")
-    words = windows.select(F.explode("words").alias("word")).agg(F.count("*"), F.count_distinct("word")).first()
-    blocks = 1 if words[1] <= TERMS_AT_ONCE else math.ceil(words[0] / TERMS_AT_ONCE)
-    found, counts = None, None
+    once = windows.groupBy("window").agg(F.first("terms").alias("terms"))
+    index = build_index(docs)
+    blocks = max(1, math.ceil(windows.count() / WINDOWS_AT_ONCE))
+    found = None
     for block in range(blocks):
-        own = windows.where(F.pmod("window", F.lit(blocks)) == block)
-        vocabulary = [r[0] for r in own.select(F.explode("words")).distinct().collect()]
-        terms = {w.encode(): k for k, w in enumerate(vocabulary)}
-        numbers = spark.createDataFrame(list(zip(vocabulary, range(len(vocabulary)), strict=True)), "word string, term int")
-        in_order = (
-            own.dropDuplicates(["window"]).select("window", F.posexplode("words").alias("offset", "word")).join(numbers, "word")
-            .groupBy("window").agg(F.sort_array(F.collect_list(F.struct("offset", "term")))["term"].alias("terms"))
-        )
-        index = build_index(docs, terms)
-        places = find_windows(index, in_order, slack)
-        found = places if found is None else found.unionByName(places)
-        counts = counts or index.where(F.col("term") == COUNT_ROW).select(*KEY, "doc_id", F.col("n").alias("n_words"))
+        own = [(r["window"], r["terms"]) for r in once.where(F.pmod("window", F.lit(blocks)) == block).collect()]
+        part = search_index(index, own, slack)
+        found = part if found is None else found.unionByName(part)
     found = written(found, "places")
-    before = F.max("end").over(Window.partitionBy(*KEY).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1))
-    edges = found.select(*KEY, "start", "end").distinct().withColumn("reached", F.coalesce(before, F.lit(0)))
-    begins = F.sum((F.col("start") > F.col("reached")).cast("int")).over(Window.partitionBy(*KEY).orderBy("start", "end"))
-    spans = (
-        edges.withColumn("span", begins).groupBy(*KEY, "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+
+    # A document's hit words: each span counts from where the earlier ones have reached.
+    ranges = found.select("row", "start", "end").distinct()
+    before = F.max("end").over(Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1))
+    hits = (
+        ranges.withColumn("reached", F.coalesce(before, F.lit(0)))
+        .groupBy("row").agg(F.sum(F.greatest(F.lit(0), F.col("end") - F.greatest("start", "reached"))).alias("n_hit"))
     )
     listed = (
-        found.select(*KEY, "window").distinct().join(windows.select("window", "item_id").distinct(), "window")
-        .groupBy(*KEY).agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
-    )
-    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
-    return (
-        counts.join(spans.join(listed, KEY), KEY, "left")
-        .select("doc_id", "n_words", F.coalesce(hit, F.lit(0)).alias("n_hit"),
-                F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-                F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"))
+        found.select("row", "window").distinct().join(windows.select("window", "item_id").distinct(), "window")
+        .groupBy("row").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
     )
+    counts = index.select(F.inline(F.arrays_zip("rows", "doc_ids", "sizes"))).toDF("row", "doc_id", "n_words")
+    return counts.join(hits.join(listed, "row"), "row", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
