@@ -33,7 +33,6 @@ SHARD_BYTES = 600_000
 SHARD_SEGMENTS = 1000
 SENT_SEGMENTS = 200_000
 MULTIPLIER = 0x9E3779B97F4A7C15
-TEXT = ["text_a", "text_b"]
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -123,11 +122,11 @@ def anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
                 hashes, first, last = anchor_runs(data, left, min_bytes)
                 own = pa.array(number[first])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes), batch.column("text_a").take(own), batch.column("text_b").take(own), pa.array(start[first]),
+                    [pa.array(hashes), batch.column("text_id").take(own), pa.array(start[first]),
                      pa.array((last - first + min_bytes).astype(np.int32))],
-                    names=["anchor", *TEXT, "start", "size"])
+                    names=["anchor", "text_id", "start", "size"])
 
-    return written(texts.select(*TEXT, "data").mapInArrow(find, "anchor long, text_a long, text_b long, start long, size int"), "anchors")
+    return written(texts.select("text_id", "data").mapInArrow(find, "anchor long, text_id long, start long, size int"), "anchors")
 
 
 def segments(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -140,25 +139,25 @@ def segments(texts: DataFrame, places: DataFrame) -> DataFrame:
         sent: set[bytes] = set()
         for batch in batches:
             rows = []
-            for a, b, data, found in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for text_id, data, found in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 for place in found:
                     start = place["start"]
                     piece = data[start : start + place["size"]]
                     name = xxhash.xxh3_128_digest(piece, place["anchor"] & 0xFFFFFFFFFFFFFFFF)
-                    rows.append((place["anchor"], name, a, b, start, len(piece), None if name in sent else piece))
+                    rows.append((place["anchor"], name, text_id, start, len(piece), None if name in sent else piece))
                     sent.add(name)
                 if len(sent) > SENT_SEGMENTS:
                     sent.clear()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, type=kind) for column, kind in zip(zip(*rows, strict=True), SEGMENT_TYPES, strict=True)] if rows
-                else [pa.array([], type=kind) for kind in SEGMENT_TYPES], names=["anchor", "segment", *TEXT, "start", "size", "data"])
+                else [pa.array([], type=kind) for kind in SEGMENT_TYPES], names=["anchor", "segment", "text_id", "start", "size", "data"])
 
     return written(
-        texts.join(places, [*TEXT, "row"]).select(*TEXT, "data", "places")
-        .mapInArrow(cut, "anchor long, segment binary, text_a long, text_b long, start long, size long, data binary"), "segments")
+        texts.join(places, ["text_id", "row"]).select("text_id", "data", "places")
+        .mapInArrow(cut, "anchor long, segment binary, text_id long, start long, size long, data binary"), "segments")
 
 
-SEGMENT_TYPES = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+SEGMENT_TYPES = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
 
 def shard_repeats(shards: DataFrame, min_bytes: int) -> DataFrame:
@@ -253,29 +252,33 @@ def _found_elsewhere(rows: pa.Table) -> pa.Table:
 
 
 def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """``text_a``, ``text_b`` and ``spans`` (``start``, ``end``, not joined) of every text with
-    a string of ``min_bytes`` that also starts elsewhere in the collection.
+    """``text_id`` and ``spans`` (``start``, ``end``, not joined) of every text with a string
+    of ``min_bytes`` that also starts elsewhere in the collection.
 
-    ``texts``: ``text_a`` and ``text_b`` identify a text, ``row`` one of its rows; ``data``
-    is its bytes and ``size`` their number.
+    ``texts``: ``text_id`` is a hash of the text and ``row`` one of id and text; ``data`` is
+    its bytes and ``size`` their number.
     """
     # Equal texts are searched once; each repeats as a whole.
     once = written(
-        texts.groupBy(*TEXT).agg(F.min("row").alias("row"), F.count("*").alias("copies"), F.min("size").alias("size"))
+        texts.groupBy("text_id").agg(F.min("row").alias("row"), F.count("*").alias("copies"), F.min("size").alias("size"))
         .where(F.col("size") >= min_bytes), "texts")
     found = anchors(texts, min_bytes)
-    place = F.xxhash64(*TEXT, "start")
-    repeated = found.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
+    repeated = found.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
     places = (
-        found.join(repeated, "anchor", "left_semi").groupBy(*TEXT).agg(F.collect_set(F.struct("start", "size", "anchor")).alias("places"))
-        .join(once.select(*TEXT, "row"), TEXT)
+        found.join(repeated, "anchor", "left_semi").groupBy("text_id").agg(F.collect_set(F.struct("start", "size", "anchor")).alias("places"))
+        .join(once.select("text_id", "row"), "text_id")
     )
     cut = segments(texts, places)
 
+    # An anchor whose segments are all equal leaves nothing to compare: no string stands
+    # twice in one segment.
     different = cut.where("data is not null")
-    kinds = different.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    kinds = (
+        different.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("segment").alias("low"), F.max("segment").alias("high"))
+        .where("low <> high").select("anchor", F.ceil(F.col("kinds") / SHARD_SEGMENTS).alias("parts"))
+    )
     shards = (
-        different.join(kinds, "anchor").withColumn("parts", F.ceil(F.col("kinds") / SHARD_SEGMENTS))
+        different.join(kinds, "anchor")
         .select("anchor", F.pmod(F.xxhash64("segment"), "parts").alias("part"), "parts", "segment", "data")
         .repartition("anchor", "part").sortWithinPartitions("anchor", "part")
     )
@@ -284,15 +287,16 @@ def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
     ranges = inside.where("key is null").unionByName(between).select("segment", "first", F.col("last") + min_bytes)
 
     # A segment found in two places repeats as a whole.
+    place = F.xxhash64("text_id", "start")
     twice = (
         cut.groupBy("segment", "size").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
         .select("segment", F.lit(0), "size")
     )
-    spans = cut.select("segment", *TEXT, F.col("start").alias("at")).join(ranges.union(twice).toDF("segment", "first", "last"), "segment")
-    copies = once.where("copies > 1").select(*TEXT, F.lit(0).cast("long"), "size")
+    spans = cut.select("segment", "text_id", F.col("start").alias("at")).join(ranges.union(twice).toDF("segment", "first", "last"), "segment")
+    copies = once.where("copies > 1").select("text_id", F.lit(0).cast("long"), "size")
     return (
-        spans.select(*TEXT, F.col("at") + F.col("first"), F.col("at") + F.col("last")).union(copies).toDF(*TEXT, "start", "end")
-        .groupBy(*TEXT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        spans.select("text_id", F.col("at") + F.col("first"), F.col("at") + F.col("last")).union(copies).toDF("text_id", "start", "end")
+        .groupBy("text_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
 
 
@@ -331,12 +335,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     stay as they are; those named like the new ones are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    text_id = {"text_a": F.xxhash64(text), "text_b": F.xxhash64(F.lit(1), text)}
-    data = text.cast("binary")
-    texts = docs.select(*[c.alias(n) for n, c in text_id.items()], F.xxhash64("doc_id", text).alias("row"), data.alias("data"), F.octet_length(text).cast("long").alias("size"))
+    text_id = F.xxhash64(text).alias("text_id")
+    texts = docs.select(
+        text_id, F.xxhash64("doc_id", text).alias("row"), text.cast("binary").alias("data"), F.octet_length(text).cast("long").alias("size"))
     spans = repeated_spans(texts, min_bytes)
     own = F.struct(*docs.columns).alias("_row")
-    joined = docs.select(own, *[c.alias(n) for n, c in text_id.items()]).join(spans, TEXT, "left")
+    joined = docs.select(own, text_id).join(spans, "text_id", "left")
     cut = joined.select("_row", without_spans(F.coalesce("_row.text", F.lit("")).cast("binary"), F.col("spans")).alias("_cut"))
     new = ["kept", "n_bytes", "n_removed", "n_spans"]
     return cut.select(
