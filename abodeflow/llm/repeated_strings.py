@@ -33,6 +33,9 @@ SHARD_BYTES = 600_000
 SHARD_SEGMENTS = 1000
 SENT_SEGMENTS = 200_000
 MULTIPLIER = 0x9E3779B97F4A7C15
+# A string that shards compare: its hash, its segment and start in it, and whether its shard has it once.
+STRING = np.dtype([("key", "<u8"), ("segment", "V16"), ("at", "<i4"), ("single", "?")])
+REPEATS = "segment binary, first long, last long, anchor long, range long, strings binary"
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -165,13 +168,13 @@ def shard_repeats(shards: DataFrame, min_bytes: int) -> DataFrame:
     and ``data``.
 
     Rows ``segment``, ``first``, ``last``: every string of ``min_bytes`` that starts from
-    ``first`` to ``last`` in the segment repeats, and ``key`` is null.  For anchors of
-    several parts, a row with the ``key`` of each different string follows; ``single`` says
-    that its part has it once.
+    ``first`` to ``last`` in the segment repeats.  Further rows are for anchors of several
+    parts: the different ``strings`` of the shard, cut into as many ranges of their hashes
+    as there are parts.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for several, names, texts in _shards(batches):
+        for places, names, texts in _shards(batches):
             sizes = np.array([len(t) for t in texts])
             ends = np.cumsum(sizes)
             data = np.frombuffer(b"".join(texts), dtype=np.uint8)
@@ -183,72 +186,89 @@ def shard_repeats(shards: DataFrame, min_bytes: int) -> DataFrame:
             own = np.repeat(np.arange(len(sizes)), sizes)
             begins = np.flatnonzero(repeated & ~(np.roll(repeated, 1) & (np.roll(own, 1) == own)))
             stops = np.flatnonzero(repeated & ~(np.roll(repeated, -1) & (np.roll(own, -1) == own)))
-            yield _repeat_rows(names, own[begins], begins - (ends - sizes)[own[begins]], stops - (ends - sizes)[own[begins]])
-            if any(several):
+            starts = ends - sizes
+            segment = pa.array(names, type=pa.binary()).take(pa.array(own[begins]))
+            yield _rows(segment=segment, first=begins - starts[own[begins]], last=stops - starts[own[begins]])
+
+            anchor, parts = np.array(places, dtype=np.int64).T
+            if (parts > 1).any():
                 # The first of each run of equal strings stands for all of them.
                 heads = order[(shared[order] < min_bytes) & (left[order] >= min_bytes)]
-                heads = heads[np.array(several)[own[heads]]]
-                at = heads - (ends - sizes)[own[heads]]
-                yield _repeat_rows(names, own[heads], at, at, string_hashes(data, min_bytes)[heads].view(np.int64), ~repeated[heads])
-
-    return shards.mapInArrow(search, "segment binary, first long, last long, key long, single boolean")
-
-
-def _repeat_rows(names: list[bytes], own: np.ndarray, first: np.ndarray, last: np.ndarray,
-                 key: np.ndarray | None = None, single: np.ndarray | None = None) -> pa.RecordBatch:
-    none = len(own)
+                heads = heads[parts[own[heads]] > 1]
+                strings = np.empty(len(heads), dtype=STRING)
+                strings["key"] = string_hashes(data, min_bytes)[heads]
+                strings["segment"] = np.frombuffer(b"".join(names), dtype="V16")[own[heads]]
+                strings["at"] = heads - starts[own[heads]]
+                strings["single"] = ~repeated[heads]
+                range_ = (strings["key"] % parts[own[heads]].astype(np.uint64)).astype(np.int64)
+                by = np.lexsort((range_, anchor[own[heads]]))
+                strings, range_, anchors_ = strings[by], range_[by], anchor[own[heads]][by]
+                cuts = np.flatnonzero((np.diff(range_, prepend=-1) != 0) | (np.diff(anchors_, prepend=anchors_[:1]) != 0))
+                yield _rows(anchor=anchors_[cuts], range=range_[cuts], strings=[part.tobytes() for part in np.split(strings, cuts[1:])])
+
+    return shards.mapInArrow(search, REPEATS)
+
+
+def _rows(**columns: object) -> pa.RecordBatch:
+    """Rows of ``REPEATS`` with the given columns; the others are null."""
+    size = len(next(iter(columns.values())))
+    kinds = {"segment": pa.binary(), "first": pa.int64(), "last": pa.int64(), "anchor": pa.int64(), "range": pa.int64(), "strings": pa.binary()}
     return pa.RecordBatch.from_arrays(
-        [pa.array(names, type=pa.binary()).take(pa.array(own)), pa.array(first), pa.array(last),
-         pa.nulls(none, pa.int64()) if key is None else pa.array(key), pa.nulls(none, pa.bool_()) if single is None else pa.array(single)],
-        names=["segment", "first", "last", "key", "single"])
+        [pa.array(columns[name], type=kind) if name in columns else pa.nulls(size, kind) for name, kind in kinds.items()], names=list(kinds))
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bool], list[bytes], list[bytes]]]:
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple[int, int]], list[bytes], list[bytes]]]:
     """Different segments of sorted rows in shards of about ``SHARD_BYTES``, never ending
-    between segments of the same anchor and part."""
-    several: list[bool] = []
+    between segments of the same anchor and part: anchors with their number of parts, names
+    and texts."""
+    places: list[tuple[int, int]] = []
     known: dict[bytes, bytes] = {}
     size, place = 0, None
     for batch in batches:
         for anchor, part, parts, name, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if (anchor, part) != place and size > SHARD_BYTES:
-                yield several, [*known], [*known.values()]
-                several, known, size = [], {}, 0
+                yield places, [*known], [*known.values()]
+                places, known, size = [], {}, 0
             place = anchor, part
             if name not in known:
                 known[name] = data
-                several.append(parts > 1)
+                places.append((anchor, parts))
                 size += len(data)
     if known:
-        yield several, [*known], [*known.values()]
+        yield places, [*known], [*known.values()]
 
 
 def merge_shards(strings: DataFrame) -> DataFrame:
     """Of the strings that are single in their shard, those that another shard has.
 
-    Rows are dealt out by key and sorted; a binary search for each key then gives the number
-    of shards that have it.
+    Each range of hashes brings together the sorted strings of all shards of an anchor; a
+    binary search for each hash then gives the number of shards that have it.
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
+        place, held = None, []
         for batch in batches:
-            rows = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
-            keys = rows["key"].to_numpy()
-            whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            yield from _found_elsewhere(rows.slice(0, whole)).to_batches()
-            rest = rows.slice(whole)
-        if rest is not None:
-            yield from _found_elsewhere(rest).to_batches()
+            for anchor, range_, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (anchor, range_) != place and held:
+                    yield _found_elsewhere(held)
+                    held = []
+                place = anchor, range_
+                held.append(np.frombuffer(part, dtype=STRING))
+        if held:
+            yield _found_elsewhere(held)
 
-    schema = "segment binary, first long, last long, key long, single boolean"
-    return strings.repartition("key").sortWithinPartitions("key").mapInArrow(merge, schema)
+    return (
+        strings.select("anchor", "range", "strings").repartition("anchor", "range").sortWithinPartitions("anchor", "range")
+        .mapInArrow(merge, REPEATS)
+    )
 
 
-def _found_elsewhere(rows: pa.Table) -> pa.Table:
-    keys = rows["key"].to_numpy()
-    shards = np.searchsorted(keys, keys, side="right") - np.searchsorted(keys, keys, side="left")
-    return rows.filter(pa.array((shards > 1) & rows["single"].to_numpy(zero_copy_only=False).astype(bool)))
+def _found_elsewhere(parts: list[np.ndarray]) -> pa.RecordBatch:
+    strings = np.concatenate(parts)
+    keys = np.sort(strings["key"])
+    shards = np.searchsorted(keys, strings["key"], side="right") - np.searchsorted(keys, strings["key"], side="left")
+    found = strings[(shards > 1) & strings["single"]]
+    return _rows(segment=[name.tobytes() for name in found["segment"]], first=found["at"].astype(np.int64), last=found["at"].astype(np.int64))
 
 
 def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
@@ -283,8 +303,8 @@ def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
         .repartition("anchor", "part").sortWithinPartitions("anchor", "part")
     )
     inside = written(shard_repeats(shards, min_bytes), "repeats")
-    between = merge_shards(inside.where("key is not null"))
-    ranges = inside.where("key is null").unionByName(between).select("segment", "first", F.col("last") + min_bytes)
+    between = merge_shards(inside.where("strings is not null"))
+    ranges = inside.where("segment is not null").unionByName(between).select("segment", "first", F.col("last") + min_bytes)
 
     # A segment found in two places repeats as a whole.
     place = F.xxhash64("text_id", "start")
