@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import struct
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A byte's stand-in character: U+0100 to U+01FF, none of which sentencepiece treats apart.
 BYTE_CHARACTERS = [chr(256 + b) for b in range(256)]
-KNOWN_PRE_TOKENS = 250_000
+KNOWN_PRE_TOKENS = 500_000
+KNOWN_IDS = 1 << 22
 
 
 def load_ranks(path: str) -> list[bytes]:
@@ -73,27 +75,34 @@ class Encoder:
     def __init__(self, model: bytes, pattern: str):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(pattern).findall
+        self.ids = np.empty(KNOWN_IDS, dtype=np.int32)
+        self.starts = np.zeros(2 * KNOWN_PRE_TOKENS, dtype=np.int64)
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids = np.empty(0, dtype=np.int32)
-        self.starts = np.zeros(1, dtype=np.int64)
+        self.used = 0
 
     def _learn(self, new: list[str]) -> None:
         mapped = ["".join(map(BYTE_CHARACTERS.__getitem__, t.encode("utf-8", "surrogatepass"))) for t in new]
         encoded = self.pieces.encode(mapped, num_threads=1)
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-        ends = np.cumsum(np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), dtype=np.int32, count=int(ends[-1]))])
+        first, last = len(self.known), len(self.known) + len(new)
+        self.known.update(zip(new, range(first, last), strict=True))
+        ends = self.used + np.cumsum(np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)))
+        if last >= len(self.starts):
+            self.starts = np.concatenate([self.starts, np.zeros(last, dtype=np.int64)])
+        if ends[-1] > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.empty(ends[-1], dtype=np.int32)])
+        self.starts[first + 1 : last + 1] = ends
+        self.ids[self.used : ends[-1]] = np.fromiter(chain.from_iterable(encoded), dtype=np.int32, count=int(ends[-1]) - self.used)
+        self.used = int(ends[-1])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` end to end, and how many each text has."""
         if len(self.known) > KNOWN_PRE_TOKENS:
             self._forget()
         split = [self.split(t) for t in texts]
-        tokens = [t for own in split for t in own]
+        tokens = list(chain.from_iterable(split))
         if new := [t for t in dict.fromkeys(tokens) if t not in self.known]:
             self._learn(new)
         which = np.fromiter(map(self.known.__getitem__, tokens), dtype=np.int64, count=len(tokens))

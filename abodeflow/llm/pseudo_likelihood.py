@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-COMMON_WORDS = 448
-ENDINGS = 64
+COMMON_WORDS = 224
+ENDINGS = 32
 CLASSES = COMMON_WORDS + ENDINGS
 OUTSIDE = CLASSES  # stands for places before the first and after the last word
-OFFSETS = (-3, -2, -1, 1, 2, 3)
-WIDTH = 24
+OFFSETS = (-2, -1, 1, 2)
+WIDTH = 16
 BATCH = 512
 BLOCK = 4096
 KNOWN_WORDS = 300_000
@@ -98,8 +98,8 @@ class Network:
             total += slope**2
             value -= rate * slope / np.sqrt(total + 1e-8)
         for k in range(len(OFFSETS)):
-            slope = np.zeros_like(self.inputs[k])
-            np.add.at(slope, around[k], back)
+            cells = (around[k][:, None] * WIDTH + np.arange(WIDTH)).ravel()
+            slope = np.bincount(cells, back.ravel(), minlength=self.inputs[k].size).astype(np.float32).reshape(self.inputs[k].shape)
             squares.inputs[k] += slope**2
             self.inputs[k] -= rate * slope / np.sqrt(squares.inputs[k] + 1e-8)
 
@@ -133,7 +133,7 @@ def _counted(seen: Counter[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(seen), type=pa.binary()), pa.array(list(seen.values()), type=pa.int64())], names=["word", "n"])
 
 
-def train(docs: DataFrame, common: list[bytes], rounds: int = 2, every: int = 8, rate: float = 0.1) -> Network:
+def train(docs: DataFrame, common: list[bytes], rounds: int = 2, every: int = 16, rate: float = 0.1) -> Network:
     """A network trained on every ``every``-th place of every document.
 
     In each round all tasks start from the same parameters.  Their results are weighted by
@@ -199,7 +199,7 @@ def pseudo_likelihood(text: Column, network: Network, common: list[bytes]) -> Co
             own = classes.of(text.as_py())
             around, words = windows([own])
             sizes.append(len(own))
-            sums.append(sum(float(network.log_probabilities(around[:, k : k + BLOCK], words[k : k + BLOCK]).sum(dtype=np.float64)) for k in range(0, len(own), BLOCK)))
+            sums.append(sum(float(network.log_probabilities(around[:, k : k + BATCH], words[k : k + BATCH]).sum(dtype=np.float64)) for k in range(0, len(own), BATCH)))
         means = [total / size if size else None for total, size in zip(sums, sizes, strict=True)]
         return pa.StructArray.from_arrays(
             [pa.array(sizes, type=pa.int64()), pa.array(sums, type=pa.float64()), pa.array(means, type=pa.float64())],
