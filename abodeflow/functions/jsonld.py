@@ -15,13 +15,24 @@ from pyspark.sql import functions as F
 LISTING_TYPE = "RealEstateListing"
 
 
+def parse_whole_json(text: Column) -> Column:
+    """``text`` as VARIANT if all of it is one JSON value, else NULL.
+
+    The parser stops after the first value, so text after it is found by parsing ``text``
+    inside a list and inside an object as well; what follows can't complete both.
+    """
+    inside_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    inside_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(inside_list.isNotNull() & inside_object.isNotNull(), F.try_parse_json(text))
+
+
 def listing_jsonld(scripts: Column) -> Column:
     """First script body that parses as an object whose top-level ``@type`` is the string
     ``RealEstateListing``; NULL when none qualifies."""
     return F.get(
         F.filter(
             scripts,
-            lambda s: F.try_variant_get(F.try_parse_json(s), '$["@type"]', "string")
+            lambda s: F.try_variant_get(parse_whole_json(s), '$["@type"]', "string")
             == F.lit(LISTING_TYPE),
         ),
         0,

@@ -8,14 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with optional fraction, optional exponent.
-PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def parse_price_int(col: Column) -> Column:
     """Remove commas, read as a decimal number and truncate toward zero; anything that is
     not a plain number (currency signs, words, padding, NULL) gives 0."""
     s = F.replace(col, F.lit(","), F.lit(""))
-    value = F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double").try_cast("bigint"))
+    whole = F.regexp_extract(s, r"^[+-]?\d*", 0)  # digits before the point: exact, where a double rounds
+    exact = F.when(~F.lower(s).contains("e"), whole.try_cast("bigint"))
+    value = F.when(s.rlike(PLAIN_NUMBER), F.coalesce(exact, s.try_cast("double").try_cast("bigint")))
     return F.coalesce(value, F.lit(0).cast("bigint"))
 
 

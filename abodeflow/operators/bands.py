@@ -88,23 +88,18 @@ def split_bands(asking_prices: DataFrame, settings: CrawlSettings) -> DataFrame:
     )
 
 
-# Above this many bands in one bisection level, the band lookup is a shuffle join
-# instead of a broadcast (a level can hold at most listings / cap splitting bands).
-BROADCAST_BANDS_LIMIT = 2_000_000
-
-
 def adaptive_price_bands(asking_prices: DataFrame, settings: CrawlSettings) -> DataFrame:
     """Bisect bands over the cap until no band splits; returns the leaves with
     ``(search_id, price_min, price_max, n, depth, over_cap)``.
 
     Each level carries only the listings of bands that split.  A listing's child band
     follows from its price and the parent's midpoint, so the only join per level is an
-    equi-join of listings with the (small, counted) set of splitting bands.  Every level
+    equi-join of listings with the set of splitting bands.  Every level
     is checkpointed to the shared checkpoint folder, which keeps plans short and lets a
     lost executor recompute one level, not the whole loop."""
     cap = settings.result_cap
     listed = priced_listings(asking_prices)
-    level = splits(count_default_bands(asking_prices, settings), cap)
+    level = splits(count_default_bands(asking_prices, settings), cap).checkpoint()
     leaves = [
         level.where(~F.col("splits")).select(
             "search_id", "price_min", "price_max", "n", F.lit(0).alias("depth")
@@ -121,15 +116,10 @@ def adaptive_price_bands(asking_prices: DataFrame, settings: CrawlSettings) -> D
     )
     depth = 0
     while True:
-        frontier = frontier.checkpoint(eager=True)
-        # A bounded count: enough to stop the loop and to decide the join strategy.
-        k = frontier.limit(BROADCAST_BANDS_LIMIT + 1).count()
-        if k == 0:
+        if frontier.isEmpty():
             break
         depth += 1
-        small = k <= BROADCAST_BANDS_LIMIT
-        keyed = F.broadcast(frontier) if small else frontier
-        moved = work.join(keyed, ["search_id", "price_min"]).select(
+        moved = work.join(frontier, ["search_id", "price_min"]).select(
             "search_id",
             "property_id",
             "price",
@@ -154,11 +144,11 @@ def adaptive_price_bands(asking_prices: DataFrame, settings: CrawlSettings) -> D
             ).alias("c"),
         ).select("search_id", F.col("c.lo").alias("price_min"), F.col("c.hi").alias("price_max"))
         level = splits(
-            children.join(F.broadcast(counts) if small else counts, ["search_id", "price_min"], "left").withColumn(
+            children.join(counts, ["search_id", "price_min"], "left").withColumn(
                 "n", F.coalesce(F.col("n"), F.lit(0)).cast("long")
             ),
             cap,
-        )
+        ).checkpoint()
         leaves.append(
             level.where(~F.col("splits")).select(
                 "search_id", "price_min", "price_max", "n", F.lit(depth).alias("depth")

@@ -24,7 +24,7 @@ INTERSTITIAL_MARKERS = ("just a moment", "cf-challenge", "checking your browser"
 def capture_outcome(status: Column, html: Column) -> Column:
     """ok, blocked, http_error or transport_error of one fetch attempt."""
     body = F.lower(F.coalesce(html, F.lit("")))
-    short = F.char_length(body) < SHORT_PAGE_CHARS
+    short = F.char_length(F.coalesce(html, F.lit(""))) < SHORT_PAGE_CHARS
     blocked = status == 403
     for marker in BLOCK_MARKERS_ANY_LENGTH:
         blocked = blocked | body.contains(marker)
@@ -127,23 +127,8 @@ def failure_streaks(outcomes: DataFrame, dead_after: int = 3) -> DataFrame:
     )
 
 
-# Above this many repeated capture ids, copies are dropped with one plain distinct.
-BROADCAST_REPEATED_IDS_LIMIT = 5_000_000
-
-
 def drop_delivery_copies(captures: DataFrame) -> DataFrame:
-    """One row per capture_id without shuffling every page: the ids that repeat are
-    found from the id column alone; rows with a unique id pass straight through and
-    only the repeated ones (a small share) are deduplicated.  The repeated-id set is
-    broadcast only when its counted size is under ``BROADCAST_REPEATED_IDS_LIMIT``;
-    otherwise a plain hash ``distinct`` is used."""
-    repeated = (
-        captures.groupBy("capture_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("capture_id")
-    )
-    bounded = repeated.limit(BROADCAST_REPEATED_IDS_LIMIT + 1).count()
-    if bounded > BROADCAST_REPEATED_IDS_LIMIT:
-        return captures.distinct()
-    ids = F.broadcast(repeated)
-    singles = captures.join(ids, "capture_id", "left_anti")
-    copies = captures.join(ids, "capture_id", "left_semi").distinct()
-    return singles.unionByName(copies)
+    """One row per capture_id, with each run's pages together.  Copies of a capture are
+    equal, so one exchange over ranges of run and capture brings them to the same task."""
+    keys = ["run_id", "capture_id"]
+    return captures.repartitionByRange(*keys).dropDuplicates(keys)

@@ -1,4 +1,4 @@
-"""Current-listings table: one row per listing across runs, merged run by run.
+"""Current-listings table: one row per listing across runs, kept up to date by merging runs into it.
 
 Each row keeps the clean columns of the listing's latest run, its first and last run
 and the sorted set of runs it appeared in.  A merge is a grouped union of the table and
@@ -8,6 +8,9 @@ Parquet has no in-place MERGE, so every merge writes a new version folder.
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,27 +58,24 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def merge_runs(spark: SparkSession, clean_rows: DataFrame, table_path: str) -> str:
-    """Merge every run of ``clean_rows`` (run_id + clean columns) into the table at
-    ``table_path``, one run at a time, oldest first; return the final version folder,
-    whose current view is also written to ``table_path``."""
-    runs = [r.run_id for r in clean_rows.select("run_id").distinct().orderBy("run_id").collect()]
-    empty = _as_state(clean_rows).limit(0)
-    version = None
-    for i, run in enumerate(runs):
-        table = spark.read.parquet(version) if version else empty
-        version = f"{table_path}_versions/v{i:05d}"
-        merge(table, clean_rows.where(F.col("run_id") == run)).write.mode("errorifexists").parquet(version)
-    final = read_current(spark, version) if version else read_current_empty(spark, empty)
-    final.write.mode("errorifexists").parquet(table_path)
-    return version or table_path
+def latest_version(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """State rows of the table's newest version; None for a table without rows."""
+    try:
+        versions = spark.read.parquet(table_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    newest = versions.agg(F.max("version")).first()[0]
+    return None if newest is None else versions.where(F.col("version") == newest).drop("version")
 
 
-def read_current_empty(spark: SparkSession, empty: DataFrame) -> DataFrame:
-    return empty.select(
-        "original_property_id",
-        F.lit(None).cast("string").alias("first_run"),
-        F.lit(None).cast("string").alias("last_run"),
-        F.lit(0).cast("long").alias("runs_seen"),
-        *[F.col(f"latest.{c}").alias(c) for c in VALUE_COLUMNS],
-    )
+def merge_runs(spark: SparkSession, clean_rows: DataFrame, table_path: str) -> DataFrame:
+    """Merge all runs of ``clean_rows`` (run_id + clean columns) into the table at
+    ``table_path`` in one pass and return its current view.  The table is made if it is
+    not there; merging a run again changes nothing."""
+    before = latest_version(spark, table_path)
+    after = merge(_as_state(clean_rows).limit(0) if before is None else before, clean_rows)
+    version = f"{table_path}/version=v{time.time_ns():020d}"
+    after.write.mode("errorifexists").parquet(version)
+    return read_current(spark, version)

@@ -30,6 +30,13 @@ def result_count(html: Column) -> Column:
     return F.coalesce(F.nullif(digits, F.lit("")).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
+def printed_count(html: Column) -> Column:
+    """The count printed as ``>N results</p>`` or ``>1 result</p>``, with or without
+    thousands commas; 0 when absent."""
+    digits = F.replace(F.regexp_extract(F.coalesce(html, F.lit("")), ">([0-9][0-9,]*) results?</p>", 1), F.lit(","), F.lit(""))
+    return F.coalesce(F.nullif(digits, F.lit("")).try_cast("bigint"), F.lit(0).cast("bigint"))
+
+
 def extract_listing_ids(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
     """One row per (page, ID) with ``pos`` numbering the kept IDs from 1."""
     return pages.select(*keep, F.posexplode(listing_ids(F.col("html"))).alias("pos0", "property_id")).select(

@@ -37,33 +37,11 @@ REJECT_NO_JSONLD = "no_listing_jsonld"
 REJECT_BAD_OFFERS = "bad_offers"
 REJECT_BAD_ADDITIONAL_PROPERTY = "bad_additional_property"
 
-# Scans with at most this many partitions (a few GB of pages at most) may be spread
-# before parsing; larger scans are parsed where they are read.
-SPREAD_MAX_SCAN_PARTITIONS = 64
-
-
-def spread_for_parsing(df: DataFrame, html_col: str = "html") -> DataFrame:
-    """Spread pages over the task slots before the parser when a small scan gives fewer
-    partitions than slots (a small table stored as one row group is read by one task).
-    Larger scans are left alone, so pages are never shuffled at scale.  Rows are hashed
-    on their small columns: deterministic on retry without sorting the pages first, as
-    a round-robin repartition would."""
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    parts = df.rdd.getNumPartitions()
-    if parts < slots and parts <= SPREAD_MAX_SCAN_PARTITIONS:
-        keys = [c for c in df.columns if c != html_col] or [html_col]
-        return df.repartition(min(slots, parts * 64), *keys)
-    return df
-
-
 def parse_pages(df: DataFrame, html_col: str = "html") -> DataFrame:
     """Add ``frag`` (page fragments), ``jsonld`` (the listing block text) and ``jv``
     (that block as VARIANT).  Rows with NULL html get NULL fragments."""
     return (
-        spread_for_parsing(df, html_col)
-        .withColumn("frag", page_fragments(F.col(html_col)))
+        df.withColumn("frag", page_fragments(F.col(html_col)))
         .withColumn("jsonld", listing_jsonld(F.col("frag.ld_scripts")))
         .withColumn("jv", F.try_parse_json(F.col("jsonld")))
     )
@@ -310,7 +288,8 @@ def postal_code_raw(address: Column) -> Column:
 
 
 def scrape_timestamp(ts: Column) -> Column:
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    text = ts.cast("string")  # as written, whatever the session's time zone
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
 
 
 @lru_cache(maxsize=8)

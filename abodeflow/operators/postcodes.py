@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abodeflow.functions.jsonld import json_kind
+from abodeflow.functions.jsonld import json_kind, parse_whole_json
 from abodeflow.functions.postcodes import address_key, format_postcode
 
 SOURCE_PAGE = "page"
@@ -39,7 +39,7 @@ def geocode_misses(raw: DataFrame, cache: DataFrame, location_name: str = "") ->
 
 def response_postcode(body):
     """Postcode of the first place in a stored answer, formatted; '' otherwise."""
-    v = F.try_parse_json(body)
+    v = parse_whole_json(body)
     path = "$[0].address.postcode"
     value = F.try_variant_get(v, path, "string")
     return F.when(json_kind(v, path) == "STRING", format_postcode(value)).otherwise(F.lit(""))

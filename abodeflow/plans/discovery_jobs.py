@@ -89,7 +89,7 @@ def detail_urls(spark: SparkSession, data_dir: str, settings: CrawlSettings = Cr
 
 def collect_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the ordered distinct ID list; also written as one ID file per run."""
-    ids = discovery.collect_listing_ids(listing_ids_with_order(spark, data_dir)).cache()
+    ids = discovery.collect_listing_ids(listing_ids_with_order(spark, data_dir))
     out = new_run_dir(spark, "collect_listing_ids")
     write_id_list(ids, f"{out}/id_lists")
     result = ids.select("run_id", "property_id", "page_seq", "pos", "seq")
@@ -226,7 +226,7 @@ def plan_frontier(spark: SparkSession, data_dir: str, settings: CrawlSettings =
     pages = _pages(spark, data_dir)
     plain = ~F.col("url").contains("price_min=") & ~F.col("url").contains("pn=")
     first = pages.where(plain).groupBy("run_id", "search_id").agg(
-        F.min(F.struct("page_seq", discovery.result_count(F.col("html")).alias("n")))["n"].alias("result_count")
+        F.min(F.struct("page_seq", discovery.printed_count(F.col("html")).alias("n")))["n"].alias("result_count")
     )
     searches = read_table(spark, data_dir, "searches")
     valid = searches.where(discovery.url_check(F.col("url")) == "ok").select("search_id", "url")

@@ -7,6 +7,8 @@ rows, keyed by capture_id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,10 +178,12 @@ def extract_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def raw_listing_rows(spark: SparkSession, data_dir: str, site: SiteSettings = SiteSettings()) -> DataFrame:
-    """The 28-column raw record of every usable ok page (no files written)."""
-    out = extracted_ok_pages(spark, data_dir, site)
-    return out.where(F.col("reject_reason").isNull()).select("capture_id", *RAW_COLUMNS)
+def raw_listing_rows(spark: SparkSession, data_dir: str, site: SiteSettings = SiteSettings(),
+                     columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """The raw record of every usable ok page, or some columns of it (no files written).
+    Only those columns are shuffled to drop delivery copies."""
+    out = extract.extract_pages(ok_pages(_captures(spark, data_dir)), site, keep=("capture_id",))
+    return _one_per_capture(out.where(F.col("reject_reason").isNull()).select("capture_id", *columns))
 
 
 def extract_raw_listings(spark: SparkSession, data_dir: str, site: SiteSettings = SiteSettings()) -> DataFrame:

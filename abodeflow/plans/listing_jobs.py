@@ -172,16 +172,14 @@ def listings_from_id_file(spark: SparkSession, data_dir: str, file_name: str | N
     return out
 
 
-def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_current_listings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """One current row per listing: the latest run's clean row with first and last run
-    and the number of runs; merged run by run into a current-listings table."""
+    and the number of runs; merged into the lasting table at ``table``, by default a new one."""
     result = listings_from_captures(
         spark, read_table(spark, data_dir, "listing_captures"), read_table(spark, data_dir, "geocode_cache"),
         job="upsert_current_listings",
     )
-    table = f"{result.folder}/current"
-    merge_runs(spark, result.clean, table)
-    return spark.read.parquet(table).select(*CURRENT_COLUMNS)
+    return merge_runs(spark, result.clean, table or f"{result.folder}/current").select(*CURRENT_COLUMNS)
 
 
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +220,7 @@ def postcode_source_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return result.raw.groupBy("run_id", F.col("postcode_source").alias("source")).agg(
         F.count(F.lit(1)).alias("listings"),
-        F.count_if(F.col("postal_code_raw") == "").alias("empty_postcodes"),
+        F.count_if((F.col("postal_code_raw") == "") & (F.col("postcode_source") == "cache")).alias("empty_postcodes"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,13 @@ from abodeflow.sources.workspace import new_run_dir
 # Example key of the obfuscation job.
 EXAMPLE_XOR_KEY = 7997
 
+# What a postcode lookup needs of a listing.
+LOOKUP_COLUMNS = ("property_address", "postal_code_raw")
+
 
 def geocode_misses(spark: SparkSession, data_dir: str, site: SiteSettings = SiteSettings()) -> DataFrame:
     """Address keys of extracted listings that need a geocoder answer."""
-    raw = raw_listing_rows(spark, data_dir, site)
+    raw = raw_listing_rows(spark, data_dir, site, LOOKUP_COLUMNS)
     return postcodes.geocode_misses(raw, read_table(spark, data_dir, "geocode_cache"), site.location_name)
 
 
@@ -28,7 +33,7 @@ def load_geocode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_postcodes(spark: SparkSession, data_dir: str, site: SiteSettings = SiteSettings()) -> DataFrame:
     """Each extracted listing's postcode after the cache fill, with its source."""
-    raw = raw_listing_rows(spark, data_dir, site)
+    raw = raw_listing_rows(spark, data_dir, site, LOOKUP_COLUMNS)
     filled = postcodes.fill_postcodes(raw, read_table(spark, data_dir, "geocode_cache"), site.location_name)
     return filled.select("capture_id", "postal_code_raw", F.col("postcode_source").alias("source"))
 
@@ -49,7 +54,7 @@ def merge_into_cache(spark: SparkSession, table: str, responses: DataFrame) -> i
     number of keys added."""
     current = spark.read.parquet(table)
     new = postcodes.new_cache_entries(current, responses)
-    staged = f"{table}_incoming"
+    staged = f"{table}_incoming/{uuid.uuid4().hex}"
     new.write.mode("errorifexists").parquet(staged)
     added = spark.read.parquet(staged)
     added.write.mode("append").parquet(table)
