@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import struct
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A byte's stand-in character: U+0100 to U+01FF, none of which sentencepiece treats apart.
 BYTE_CHARACTERS = [chr(256 + b) for b in range(256)]
 KNOWN_PRE_TOKENS = 500_000
-KNOWN_IDS = 1 << 22
+IDS_AT_ONCE = 1 << 18
 
 
 def load_ranks(path: str) -> list[bytes]:
@@ -68,54 +67,44 @@ def _field(field: int, value: bytes) -> bytes:
     return _varint(field << 3 | 2) + _varint(len(value)) + value
 
 
-class Encoder:
-    """Encodes texts in one process.  The ids of pre-tokens seen before are kept, up to
-    ``KNOWN_PRE_TOKENS`` of them; then the store starts anew."""
-
-    def __init__(self, model: bytes, pattern: str):
-        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.split = regex.compile(pattern).findall
-        self.ids = np.empty(KNOWN_IDS, dtype=np.int32)
-        self.starts = np.zeros(2 * KNOWN_PRE_TOKENS, dtype=np.int64)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.used = 0
-
-    def _learn(self, new: list[str]) -> None:
-        mapped = ["".join(map(BYTE_CHARACTERS.__getitem__, t.encode("utf-8", "surrogatepass"))) for t in new]
-        encoded = self.pieces.encode(mapped, num_threads=1)
-        first, last = len(self.known), len(self.known) + len(new)
-        self.known.update(zip(new, range(first, last), strict=True))
-        ends = self.used + np.cumsum(np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)))
-        if last >= len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros(last, dtype=np.int64)])
-        if ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.empty(ends[-1], dtype=np.int32)])
-        self.starts[first + 1 : last + 1] = ends
-        self.ids[self.used : ends[-1]] = np.fromiter(chain.from_iterable(encoded), dtype=np.int32, count=int(ends[-1]) - self.used)
-        self.used = int(ends[-1])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts`` end to end, and how many each text has."""
-        if len(self.known) > KNOWN_PRE_TOKENS:
-            self._forget()
-        split = [self.split(t) for t in texts]
-        tokens = list(chain.from_iterable(split))
-        if new := [t for t in dict.fromkeys(tokens) if t not in self.known]:
-            self._learn(new)
-        which = np.fromiter(map(self.known.__getitem__, tokens), dtype=np.int64, count=len(tokens))
-        sizes = self.starts[which + 1] - self.starts[which]
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.repeat(self.starts[which] - before[:-1], sizes) + np.arange(before[-1])
-        ends = np.cumsum([len(own) for own in split], dtype=np.int64)
-        return self.ids[at], np.diff(before[ends], prepend=0)
+class PreTokenIds(dict):
+    """The ids of each pre-token as little-endian 32-bit numbers.  New ones are encoded when
+    they are first asked for; past ``KNOWN_PRE_TOKENS`` the store starts anew."""
+
+    def __init__(self, model: bytes):
+        super().__init__()
+        self.encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
+
+    def __missing__(self, pre_token: str) -> bytes:
+        if len(self) >= KNOWN_PRE_TOKENS:
+            self.clear()
+        mapped = "".join(map(BYTE_CHARACTERS.__getitem__, pre_token.encode("utf-8", "surrogatepass")))
+        self[pre_token] = ids = np.array(self.encode(mapped), dtype="<i4").tobytes()
+        return ids
 
 
 @cache
-def _encoder(model: bytes, pattern: str) -> Encoder:
-    return Encoder(model, pattern)
+def _pre_token_ids(model: bytes) -> PreTokenIds:
+    return PreTokenIds(model)
+
+
+class Decoder:
+    """Turns ids back into bytes by looking all of them up at once."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.data = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+        self.sizes = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        if len(ids) and not 0 <= ids.min() <= ids.max() < len(self.sizes):
+            raise ValueError("An id is outside the vocabulary")
+        return b"".join(self._bytes_of(ids[k : k + IDS_AT_ONCE]) for k in range(0, len(ids), IDS_AT_ONCE))
+
+    def _bytes_of(self, ids: np.ndarray) -> bytes:
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        return self.data[np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(ends[-1])].tobytes()
 
 
 def encode_bpe(spark: SparkSession, text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
@@ -126,19 +115,14 @@ def encode_bpe(spark: SparkSession, text: Column, tokens: list[bytes], pattern:
     """
     model = spark.sparkContext.broadcast(sentencepiece_model(tokens))
 
+    split = regex.compile(pattern).findall
+
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model.value, pattern)
-        ids, sizes, group, size = [np.empty(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)], [], 0
-        for k, text in enumerate(texts):
-            group.append(text.as_py() or "")
-            size += len(group[-1])
-            if size > 500_000 or k == len(texts) - 1:
-                for kept, new in zip((ids, sizes), encoder.encode(group), strict=True):
-                    kept.append(new)
-                group, size = [], 0
-        offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+        ids = _pre_token_ids(model.value)
+        rows = [b"".join(map(ids.__getitem__, split(text.as_py() or ""))) for text in texts]
+        offsets = np.cumsum([0, *map(len, rows)]) // 4
+        return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(np.frombuffer(b"".join(rows), dtype="<i4")))
 
     return encode.asNondeterministic()(text)
 
@@ -146,11 +130,11 @@ def encode_bpe(spark: SparkSession, text: Column, tokens: list[bytes], pattern:
 def decode_bpe(spark: SparkSession, ids: Column, tokens: list[bytes]) -> Column:
     """The bytes that token ids stand for.  Null gives null; an id outside the vocabulary
     is an error."""
-    vocabulary = spark.sparkContext.broadcast(tokens)
+    decoder = spark.sparkContext.broadcast(Decoder(tokens))
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        token = vocabulary.value.__getitem__
-        return pa.array([None if (own := row.values) is None else b"".join(map(token, own.to_pylist())) for row in rows], type=pa.binary())
+        texts = decoder.value
+        return pa.array([None if row.values is None else texts.decode(row.values.to_numpy()) for row in rows], type=pa.binary())
 
     return decode.asNondeterministic()(ids)
