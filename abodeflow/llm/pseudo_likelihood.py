@@ -3,7 +3,9 @@
 The network sees the words on both sides of a place, never the word itself, and gives every
 word class a probability there.  The sum of the log-probabilities of a document's own words
 is its pseudo-likelihood.  Training is data-parallel: each task improves the current
-parameters on its own documents, and the results are averaged.
+parameters on its own documents, and the results are averaged.  Texts are read twice: to
+count words, and to write down the class of every word, a byte each.  Training and scoring
+read the classes.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from abodeflow.sources.workspace import written
+
 COMMON_WORDS = 224
 ENDINGS = 32
 CLASSES = COMMON_WORDS + ENDINGS
@@ -43,9 +47,9 @@ class WordClasses(dict):
         self[word] = number = COMMON_WORDS + zlib.crc32(word[-3:]) % ENDINGS
         return number
 
-    def of(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-        return np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+    def of(self, text: str | None) -> bytes:
+        """The classes of a text's words, a byte each."""
+        return bytes(map(self.__getitem__, (text or "").encode("utf-8", "surrogatepass").lower().split()))
 
 
 @dataclass
@@ -104,12 +108,11 @@ class Network:
             self.inputs[k] -= rate * slope / np.sqrt(squares.inputs[k] + 1e-8)
 
 
-def windows(classes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Words around each place (one row an offset) and the words themselves."""
-    edge = np.full(max(OFFSETS), OUTSIDE)
-    padded = np.concatenate([edge, *(part for own in classes for part in (own, edge))])
-    at = np.flatnonzero(padded != OUTSIDE)
-    return np.stack([padded[at + k] for k in OFFSETS]), padded[at]
+def windows(classes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Words around each place of a text (one row an offset) and the words themselves."""
+    words, reach = np.frombuffer(classes, dtype=np.uint8).astype(np.int64), max(OFFSETS)
+    padded = np.pad(words, reach, constant_values=OUTSIDE)
+    return np.stack([padded[reach + k : reach + k + len(words)] for k in OFFSETS]), words
 
 
 def common_words(docs: DataFrame, number: int = COMMON_WORDS) -> list[bytes]:
@@ -133,23 +136,35 @@ def _counted(seen: Counter[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(seen), type=pa.binary()), pa.array(list(seen.values()), type=pa.int64())], names=["word", "n"])
 
 
-def train(docs: DataFrame, common: list[bytes], rounds: int = 2, every: int = 16, rate: float = 0.1) -> Network:
-    """A network trained on every ``every``-th place of every document.
+def word_classes(text: Column, common: list[bytes]) -> Column:
+    """The class of every word of a text column, as binary; null and empty texts have none."""
+
+    @F.arrow_udf("binary")
+    def classes(texts: pa.Array) -> pa.Array:
+        known = WordClasses(common)
+        return pa.array([known.of(text.as_py()) for text in texts], type=pa.binary())
+
+    return classes.asNondeterministic()(text)
+
+
+def train(docs: DataFrame, rounds: int = 2, every: int = 16, rate: float = 0.1) -> Network:
+    """A network trained on every ``every``-th place of every document; ``docs`` has their
+    ``classes``.
 
     In each round all tasks start from the same parameters.  Their results are weighted by
     the number of places and summed on the executors, a block of parameters at a time.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.select("classes")
     flat = Network.start().flat()
     for turn in range(rounds):
         current = spark.sparkContext.broadcast(flat)
 
         def improve(batches: Iterator[pa.RecordBatch], turn: int = turn, current=current) -> Iterator[pa.RecordBatch]:
-            network, squares, classes, places = Network.of(current.value), Network.of(np.zeros_like(current.value)), WordClasses(common), 0
+            network, squares, places = Network.of(current.value), Network.of(np.zeros_like(current.value)), 0
             rest = np.empty((len(OFFSETS) + 1, 0), dtype=np.int64)
             for batch in batches:
-                for text in batch.column(0):
-                    around, words = windows([classes.of(text.as_py())])
+                for classes in batch.column(0):
+                    around, words = windows(classes.as_py())
                     rest = np.hstack([rest, np.vstack([around, words])[:, turn::every]])
                     while rest.shape[1] >= BATCH:
                         network.learn(rest[:-1, :BATCH], rest[-1, :BATCH], squares, rate)
@@ -172,7 +187,7 @@ def train(docs: DataFrame, common: list[bytes], rounds: int = 2, every: int = 16
                     [pa.array([block]), pa.array([weights[block]]), pa.array([total.tobytes()], type=pa.binary())], names=["block", "places", "values"])
 
         schema = "block long, places long, values binary"
-        summed = docs.select("text").mapInArrow(improve, schema).repartition("block").mapInArrow(add, schema).collect()
+        summed = docs.mapInArrow(improve, schema).repartition("block").mapInArrow(add, schema).collect()
         if summed:
             flat = np.concatenate([np.frombuffer(r["values"]) / r["places"] for r in sorted(summed)]).astype(np.float32)
     return Network.of(flat)
@@ -185,27 +200,25 @@ def _blocks(flat: np.ndarray, places: int) -> pa.RecordBatch:
         names=["block", "places", "values"])
 
 
-def pseudo_likelihood(text: Column, network: Network, common: list[bytes]) -> Column:
-    """Struct ``n_words``, ``log_likelihood`` and ``per_word`` for a text column.
+def pseudo_likelihood(classes: Column, network: Network) -> Column:
+    """Struct ``n_words``, ``log_likelihood`` and ``per_word`` for the classes of texts.
 
-    Null and empty texts have no words, a sum of 0 and a null mean.
+    Texts without words have a sum of 0 and a null mean.
     """
 
     @F.arrow_udf("n_words long, log_likelihood double, per_word double")
     def score(texts: pa.Array) -> pa.Array:
-        classes = WordClasses(common)
         sums, sizes = [], []
         for text in texts:
-            own = classes.of(text.as_py())
-            around, words = windows([own])
-            sizes.append(len(own))
-            sums.append(sum(float(network.log_probabilities(around[:, k : k + BATCH], words[k : k + BATCH]).sum(dtype=np.float64)) for k in range(0, len(own), BATCH)))
+            around, words = windows(text.as_py())
+            sizes.append(len(words))
+            sums.append(sum(float(network.log_probabilities(around[:, k : k + BATCH], words[k : k + BATCH]).sum(dtype=np.float64)) for k in range(0, len(words), BATCH)))
         means = [total / size if size else None for total, size in zip(sums, sizes, strict=True)]
         return pa.StructArray.from_arrays(
             [pa.array(sizes, type=pa.int64()), pa.array(sums, type=pa.float64()), pa.array(means, type=pa.float64())],
             names=["n_words", "log_likelihood", "per_word"])
 
-    return score.asNondeterministic()(text)
+    return score.asNondeterministic()(classes)
 
 
 def score_documents(docs: DataFrame, rounds: int = 2) -> DataFrame:
@@ -214,6 +227,6 @@ def score_documents(docs: DataFrame, rounds: int = 2) -> DataFrame:
     Words are split at ASCII white space and compared without the case of A-Z.  The model
     is trained on ``docs`` itself.  Repeated rows score alike; other columns are left out.
     """
-    common = common_words(docs)
-    network = train(docs, common, rounds)
-    return docs.select("doc_id", pseudo_likelihood(F.col("text"), network, common).alias("s")).select("doc_id", "s.*")
+    classes = word_classes(F.col("text"), common_words(docs)).alias("classes")
+    coded = written(docs.select("doc_id", classes), "word_classes")
+    return coded.select("doc_id", pseudo_likelihood(F.col("classes"), train(coded, rounds)).alias("s")).select("doc_id", "s.*")

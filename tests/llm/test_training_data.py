@@ -17,7 +17,7 @@ from abodeflow.llm.components import connected_components
 from abodeflow.llm.contamination import find_contamination, words_of
 from abodeflow.llm.conversations import format_conversations
 from abodeflow.llm.languages import identify_languages
-from abodeflow.llm.pseudo_likelihood import WordClasses, common_words, score_documents, train, windows
+from abodeflow.llm.pseudo_likelihood import WordClasses, common_words, score_documents, train, windows, word_classes
 from abodeflow.llm.repetition import judge_repetition
 from abodeflow.llm.sharding import assign_shards
 from abodeflow.llm.token_counts import UnigramCounter, count_tokens, rank_scores
@@ -154,12 +154,12 @@ def test_languages_of_unseen_documents(spark, sf001):
 def test_model_prefers_real_word_order(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("length(text) > 500")
     common = common_words(docs)
-    network, classes, draw = train(docs, common), WordClasses(common), random.Random(1)
+    network, classes, draw = train(docs.select(word_classes(F.col("text"), common).alias("classes"))), WordClasses(common), random.Random(1)
     better = []
     for (text,) in docs.select("text").orderBy("doc_id").limit(200).collect():
         words = text.split()
         mixed = " ".join(draw.sample(words, len(words)))
-        scores = [network.log_probabilities(*windows([classes.of(t)])).mean() for t in (text, mixed)]
+        scores = [network.log_probabilities(*windows(classes.of(t))).mean() for t in (text, mixed)]
         better.append(scores[0] > scores[1])
     assert np.mean(better) > 0.6
 
