@@ -98,6 +98,14 @@ class _TreeBuilder(HTMLParser):
         self.hidden_depth = 0
         self.in_text = False
 
+    def parse_marked_section(self, i, report=1):
+        """Skips a marked section of an unknown kind (``<![foo[...``) as a comment, so the
+        rest of the page is still read."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag, attrs):
         self.in_text = False
         self._open(tag, attrs, closes_itself=tag in VOID_ELEMENTS)

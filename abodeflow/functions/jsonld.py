@@ -1,8 +1,8 @@
 """JSON-LD expressions.
 
-Values are read with ``get_json_object`` (strings unquoted, numbers as parsed text,
-lists and objects as compact JSON with key order kept); types are told apart with the
-VARIANT type (``schema_of_variant``), which keeps number ``0`` apart from string ``"0"``.
+Values are read with ``get_json_object`` (strings unquoted, numbers as written, lists and
+objects as compact JSON with key order kept); types are told apart with the VARIANT type
+(``schema_of_variant``), which keeps number ``0`` apart from string ``"0"``.
 ``try_parse_json`` also rejects malformed text and repeated keys, so a block that fails
 it is skipped.
 """
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 LISTING_TYPE = "RealEstateListing"
 
+# A number outside strings, after anything else that follows the number before it.
+NUMBER_IN_JSON = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def parse_whole_json(text: Column) -> Column:
     """``text`` as VARIANT if all of it is one JSON value, else NULL.
@@ -46,9 +49,15 @@ def json_kind(variant: Column, path: str) -> Column:
 
 
 def json_text(json: Column, path: str) -> Column:
-    """Value at ``path`` as text: strings unquoted, numbers as written by the parser,
-    lists and objects as compact JSON; NULL for JSON null or a missing key."""
-    return F.get_json_object(json, path)
+    """Value at ``path`` as text: strings unquoted, numbers as written in ``json``, lists
+    and objects as compact JSON; NULL for JSON null or a missing key."""
+    value = F.get_json_object(json, path)
+    return F.when(value.rlike("^-?[0-9]"), F.get_json_object(quote_numbers(json), path)).otherwise(value)
+
+
+def quote_numbers(json: Column) -> Column:
+    """``json`` with every number as a string, which keeps its digits as they are written."""
+    return F.regexp_replace(json, NUMBER_IN_JSON, '$1"$2"')
 
 
 def is_object_kind(kind: Column) -> Column:

@@ -19,6 +19,7 @@ from abodeflow.functions.jsonld import (
     json_kind,
     json_text,
     listing_jsonld,
+    quote_numbers,
     truthy_text,
 )
 from abodeflow.functions.postcodes import find_postcode, format_postcode
@@ -100,19 +101,21 @@ def jsonld_field_columns() -> dict[str, Column]:
 def room_and_area_columns() -> dict[str, Column]:
     """Bedrooms, bathrooms and floor area from ``additionalProperty``: the last entry of
     each name with a truthy value wins."""
-    items = F.from_json(
-        json_text(F.col("jsonld"), "$.additionalProperty"), "array<string>"
-    )
-    entries = F.transform(
-        items,
-        lambda e: F.struct(
-            F.get_json_object(e, "$.name").alias("name"),
-            truthy_text(
-                json_kind(F.try_parse_json(e), "$.value"), F.get_json_object(e, "$.value")
-            ).alias("value"),
-        ),
+    items, written = (
+        F.from_json(F.get_json_object(json, "$.additionalProperty"), "array<string>")
+        for json in (F.col("jsonld"), quote_numbers(F.col("jsonld")))
     )
 
+    def entry(item: Column, as_written: Column) -> Column:
+        kind = json_kind(F.try_parse_json(item), "$.value")
+        source = F.when(is_array_kind(kind) | is_object_kind(kind), item).otherwise(as_written)
+        return F.struct(
+            F.get_json_object(item, "$.name").alias("name"),
+            truthy_text(kind, F.get_json_object(source, "$.value")).alias("value"),
+        )
+
+    entries = F.zip_with(items, written, entry)
+
     def last_value(names: tuple[str, ...]) -> Column:
         hits = F.filter(entries, lambda x: x["name"].isin(*names) & x["value"].isNotNull())
         return F.coalesce(F.try_element_at(hits, F.lit(-1))["value"], F.lit(""))

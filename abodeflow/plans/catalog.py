@@ -19,7 +19,7 @@ from abodeflow.plans import (
 
 _MODULES = (capture_jobs, cleaning_jobs, discovery_jobs, extraction_jobs, listing_jobs, postcode_jobs, stream_jobs)
 _HELPERS = {"saved_raw", "run_clean", "listing_ids_with_order", "ok_pages", "extracted_ok_pages",
-            "latest_run", "raw_listing_rows", "stage_candidate_pages", "choose_pages", "listings_from_captures", "merge_into_cache"}
+            "last_value", "raw_listing_rows", "stage_candidate_pages", "choose_pages", "listings_from_captures", "merge_into_cache"}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

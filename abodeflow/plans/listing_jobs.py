@@ -78,14 +78,13 @@ def listings_from_captures(
 
     picked.where(F.col("reject_reason").isNotNull()).select(
         "capture_id", "property_id", "run_id", F.col("reject_reason").alias("reason")
-    ).write.mode("errorifexists").partitionBy("run_id").parquet(f"{out}/rejects")
+    ).hint("rebalance", F.col("run_id")).write.mode("errorifexists").partitionBy("run_id").parquet(f"{out}/rejects")
 
     usable = picked.where(F.col("reject_reason").isNull())
     filled = postcodes.fill_postcodes(usable, cache, crawl.site.location_name)
-    filled.select("run_id", "capture_id", "postcode_source", *RAW_COLUMNS).write.mode(
-        "errorifexists"
-    ).partitionBy("run_id").parquet(f"{out}/raw")
-    raw = spark.read.parquet(f"{out}/raw")
+    filled = filled.select("run_id", "capture_id", "postcode_source", *RAW_COLUMNS)
+    filled.hint("rebalance", F.col("run_id")).write.mode("errorifexists").partitionBy("run_id").parquet(f"{out}/raw")
+    raw = spark.read.schema(filled.schema).parquet(f"{out}/raw")  # a run without listings leaves no file to infer it from
 
     cleaned = clean.clean_listings(clean.blank_raw_to_null(raw), cleaning, keep=("run_id",))
     write_run_output(cleaned, f"{out}/clean", mode, F.col("run_id"), CLEAN_COLUMNS)
@@ -136,22 +135,19 @@ def sample_listings(spark: SparkSession, data_dir: str, run_id: str | None = Non
     return result.clean
 
 
-def latest_run(captures_df: DataFrame) -> DataFrame:
-    """One-row frame holding the latest run stamp (stamps sort by time as text)."""
-    return captures_df.agg(F.max("run_id").alias("run_id"))
+def last_value(df: DataFrame, column: str) -> str | None:
+    """The last value of a column in text order, which is time order for run stamps."""
+    return df.agg(F.max(column)).first()[0]
 
 
 def listings_from_id_file(spark: SparkSession, data_dir: str, file_name: str | None = None,
                           run_id: str | None = None, crawl: CrawlSettings = CrawlSettings()) -> DataFrame:
-    """Clean listings for the IDs of an uploaded ID file, from one run's captures (the
-    latest run unless ``run_id`` is given).  An ID listed k times gives k rows."""
+    """Clean listings for the IDs of one uploaded ID file, from one run's captures: the last
+    file by name and the latest run unless given.  An ID listed k times gives k rows."""
     lines = read_table(spark, data_dir, "id_file_lines")
-    if file_name is not None:
-        lines = lines.where(F.col("file_name") == file_name)
-    listed = id_list_from_lines(lines)
+    listed = id_list_from_lines(lines.where(F.col("file_name") == (file_name or last_value(lines, "file_name"))))
     caps = read_table(spark, data_dir, "listing_captures")
-    run = F.broadcast(latest_run(caps)) if run_id is None else spark.createDataFrame([(run_id,)], "run_id string")
-    caps = caps.join(run, "run_id", "left_semi").join(
+    caps = caps.where(F.col("run_id") == (run_id or last_value(caps, "run_id"))).join(
         listed.select("property_id").distinct(), "property_id", "left_semi"
     )
     result = listings_from_captures(

@@ -21,9 +21,10 @@ TEXT_OPTIONS = {
 
 def write_run_output(df: DataFrame, path: str, mode: str, run_ts: Column, columns: Sequence[str],
                      fmt: str = "csv") -> None:
-    """Write ``columns`` under ``path/mode=<mode>/run_ts=<stamp>/``."""
+    """Write ``columns`` under ``path/mode=<mode>/run_ts=<stamp>/``, a run's rows in as
+    few files as their size asks for."""
     out = df.select(F.lit(mode).alias("mode"), run_ts.alias("run_ts"), *columns)
-    writer = out.write.mode("errorifexists").partitionBy("mode", "run_ts")
+    writer = out.hint("rebalance", F.col("run_ts")).write.mode("errorifexists").partitionBy("mode", "run_ts")
     if fmt == "csv":
         writer.options(**TEXT_OPTIONS).csv(path)
     else:

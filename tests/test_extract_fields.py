@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from abodeflow.plans import extraction_jobs
-from tests.pages import LISTING_PAGE, captures
+from tests.pages import LISTING_PAGE, captures, page
 
 IMAGES = "https://img.propcdn.test/u/"
 
@@ -60,3 +60,18 @@ def test_field(spark, pages_dir, job):
 def test_block_followed_by_other_text_is_skipped(spark, pages_dir):
     blocks = {r.capture_id: r.jsonld for r in extraction_jobs.select_jsonld(spark, pages_dir).collect()}
     assert blocks[7001].startswith('{"@type":"RealEstateListing","name":"House"')
+
+
+def test_numbers_stay_as_written_and_odd_sections_are_skipped(spark, tmp_path):
+    # Made up: a quoted price in a name, numbers in several forms, and an unknown marked section.
+    ld = ('{"@type":"RealEstateListing","name":"say \\"1.50\\": 2.50","offers":{"price":%s},'
+          '"additionalProperty":[{"name":"Floor area","value":%s},{"name":"Bedrooms","value":0.0}]}')
+    numbers = [("250000.50", "1e3"), ("12500000.00", "70.10"), ("1e6", "-5"), ("7", '"8.0"')]
+    pages = [page("<![foo[ bar ]><h1>Barn</h1>", ld=ld % pair) for pair in numbers]
+    captures(spark, pages).write.parquet(f"{tmp_path}/listing_captures.parquet")
+    offers = extraction_jobs.extract_offer(spark, str(tmp_path)).orderBy("capture_id").collect()
+    rooms = extraction_jobs.extract_rooms_and_area(spark, str(tmp_path)).orderBy("capture_id").collect()
+    assert [r[1] for r in offers] == ["250000.50", "12500000.00", "1e6", "7"]
+    assert [tuple(r)[1:] for r in rooms] == [("", "", area) for area in ("1e3", "70.10", "-5", "8.0")]
+    assert [r[1] for r in extraction_jobs.extract_title(spark, str(tmp_path)).collect()] == ["Barn"] * 4
+    assert {r.jsonld_name for r in extraction_jobs.extract_jsonld_fields(spark, str(tmp_path)).collect()} == {'say "1.50": 2.50'}

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from abodeflow.plans import discovery_jobs, listing_jobs
 from abodeflow.schemas import CLEAN_COLUMNS
 from abodeflow.sources.delimited import read_delimited
+from abodeflow.sources.run_output import write_run_output
 from abodeflow.sources.tables import read_table
 from abodeflow.sources.workspace import work_root
+from tests.pages import LISTING_PAGE, captures
 
 
 def latest(folder_glob: str) -> str:
@@ -60,3 +62,21 @@ def test_extraction_sets_rejects_aside(spark, sf001):
     rejects = spark.read.parquet(f"{run_dir}/rejects")
     assert rejects.count() == extraction_jobs.extraction_rejects(spark, sf001).count()
     assert usable + rejects.count() == extraction_jobs.extracted_ok_pages(spark, sf001).count()
+
+
+def test_files_per_run_do_not_grow_with_tasks(spark, tmp_path):
+    rows = spark.range(400).select(F.concat(F.lit("run"), F.col("id") % 5).alias("run_id"), F.col("id").cast("string").alias("title"))
+    write_run_output(rows.repartition(16), f"{tmp_path}/out", "full", F.col("run_id"), ["title"])
+    folders = [folder for folder in (tmp_path / "out" / "mode=full").iterdir() if folder.is_dir()]
+    assert len(folders) == 5 and all(len(list(folder.glob("part-*"))) == 1 for folder in folders)
+    assert spark.read.csv(f"{tmp_path}/out", header=True).count() == 400
+
+
+def test_id_file_run_takes_one_file(spark, tmp_path):
+    # Made up: two uploaded files that list the same ID.
+    captures(spark, [LISTING_PAGE]).write.parquet(f"{tmp_path}/listing_captures.parquet")
+    spark.createDataFrame([("a.txt", 1, "12345678"), ("b.txt", 1, "12345678"), ("b.txt", 2, "x")],
+                          "file_name string, line_no long, line string").write.parquet(f"{tmp_path}/id_file_lines.parquet")
+    spark.createDataFrame([], "address_key string, postcode string").write.parquet(f"{tmp_path}/geocode_cache.parquet")
+    assert [r.line_no for r in listing_jobs.listings_from_id_file(spark, str(tmp_path)).collect()] == [1]
+    assert listing_jobs.listings_from_id_file(spark, str(tmp_path), file_name="c.txt").count() == 0
