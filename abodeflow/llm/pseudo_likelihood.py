@@ -1,15 +1,16 @@
 """Document scores from a small masked language model trained on the same collection.
 
 The network sees the words on both sides of a place, never the word itself, and gives every
-word class a probability there.  The sum of the log-probabilities of a document's own words
-is its pseudo-likelihood.  Training is data-parallel: each task improves the current
-parameters on its own documents, and the results are averaged.  Texts are read twice: to
-count words, and to write down the class of every word, a byte each.  Training and scoring
-read the classes.
+word class a probability there; a word's count gives its probability within its class.  The
+sum of the log-probabilities of a document's own words is its pseudo-likelihood.  Training is
+data-parallel: each task improves the current parameters on its own documents, and the
+results are averaged.  Texts are read twice: to count words, and to write down the class of
+every word, two bytes each.  Training and scoring read the classes.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -19,37 +20,56 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, StructType
 
 from abodeflow.sources.workspace import written
 
-COMMON_WORDS = 224
-ENDINGS = 32
+COMMON_WORDS = 448
+ENDINGS = 64
 CLASSES = COMMON_WORDS + ENDINGS
 OUTSIDE = CLASSES  # stands for places before the first and after the last word
-OFFSETS = (-2, -1, 1, 2)
-WIDTH = 16
+OFFSETS = (-3, -2, -1, 1, 2, 3)
+WIDTH = 24
 BATCH = 512
 BLOCK = 4096
 KNOWN_WORDS = 300_000
 
 
-class WordClasses(dict):
-    """Class of a word: its own if it is common, else one that words with its ending share."""
+class Vocabulary(dict):
+    """Numbers of words.  ``classes`` has each number's class, ``shares`` its log-probability there.
 
-    def __init__(self, common: list[bytes]):
-        super().__init__(zip(common, range(len(common)), strict=True))
-        self.common = common
+    A common word is alone in its class.  The others share a class with the words of their
+    ending, in proportion to their counts.  Only ``frequent`` ones are listed here; the rest
+    are numbered by their ending, from ``listed`` on, and count as seen once until the
+    logarithm of their count is added.  So does a word never seen, for which every ending
+    keeps one count free.
+    """
+
+    def __init__(self, common: list[bytes], frequent: dict[bytes, int], totals: np.ndarray):
+        """``totals``: all words of each ending."""
+        super().__init__(zip([*common, *frequent], range(len(common) + len(frequent)), strict=True))
+        self.listed = len(self)
+        endings = np.array([*map(ending, frequent), *range(ENDINGS)], dtype=np.int64)
+        counts = np.array([*frequent.values(), *[1] * ENDINGS], dtype=np.float64)
+        self.classes = np.concatenate([np.arange(len(common)), COMMON_WORDS + endings]).astype(np.uint16)
+        self.shares = np.concatenate([np.zeros(len(common)), np.log(counts / (totals[endings] + 1))])
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-            self.update(zip(self.common, range(len(self.common)), strict=True))
-        self[word] = number = COMMON_WORDS + zlib.crc32(word[-3:]) % ENDINGS
-        return number
+        return self.listed + ending(word)
+
+    def read(self, text: str | None) -> tuple[bytes, float, list[bytes]]:
+        """The classes of a text's words, the sum of their shares, and the words not listed."""
+        words = split_words(text)
+        numbers = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+        return self.classes[numbers].tobytes(), float(self.shares[numbers].sum()), [words[k] for k in np.flatnonzero(numbers >= self.listed)]
+
 
-    def of(self, text: str | None) -> bytes:
-        """The classes of a text's words, a byte each."""
-        return bytes(map(self.__getitem__, (text or "").encode("utf-8", "surrogatepass").lower().split()))
+def split_words(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+
+
+def ending(word: bytes) -> int:
+    return zlib.crc32(word[-3:]) % ENDINGS
 
 
 @dataclass
@@ -108,48 +128,89 @@ class Network:
             self.inputs[k] -= rate * slope / np.sqrt(squares.inputs[k] + 1e-8)
 
 
-def windows(classes: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Words around each place of a text (one row an offset) and the words themselves."""
-    words, reach = np.frombuffer(classes, dtype=np.uint8).astype(np.int64), max(OFFSETS)
-    padded = np.pad(words, reach, constant_values=OUTSIDE)
-    return np.stack([padded[reach + k : reach + k + len(words)] for k in OFFSETS]), words
+def lay_out(texts: list[bytes]) -> np.ndarray:
+    """The classes of texts end to end, with places outside before, between and after them."""
+    gap = np.full(max(OFFSETS), OUTSIDE, dtype=np.uint16).tobytes()
+    return np.frombuffer(gap + gap.join(texts) + gap, dtype=np.uint16)
+
 
+def windows(laid: np.ndarray, places: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Words around each word of ``laid`` (one row an offset) and the words themselves, at
+    ``places`` or everywhere."""
+    places = np.arange(len(laid)) if places is None else places
+    places = places[laid[places] != OUTSIDE]
+    return np.stack([laid[places + k] for k in OFFSETS]).astype(np.int64), laid[places].astype(np.int64)
 
-def common_words(docs: DataFrame, number: int = COMMON_WORDS) -> list[bytes]:
-    """The most frequent words of all documents, ties in byte order."""
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word`` and ``n``, how often it stands in all documents, as a stored table."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
         for batch in batches:
             for text in batch.column(0):
-                seen.update((text.as_py() or "").encode("utf-8", "surrogatepass").lower().split())
+                seen.update(split_words(text.as_py()))
                 if len(seen) > KNOWN_WORDS:
                     yield _counted(seen)
                     seen.clear()
         yield _counted(seen)
 
     counts = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(number).collect()]
+    return written(counts, "word_counts")
+
+
+def list_words(words: DataFrame) -> Vocabulary:
+    """The most frequent words of ``words``, ties in byte order, have classes of their own.  Of
+    the others, as many as fit into ``KNOWN_WORDS`` are listed, words of one count together."""
+    common = [bytes(r["word"]) for r in words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()]
+    listed, least = 0, None
+    for n, size in sorted(((r["n"], r["size"]) for r in words.groupBy("n").agg(F.count("*").alias("size")).collect()), reverse=True):
+        listed += size
+        if listed > KNOWN_WORDS:
+            break
+        least = n
+    known = {bytes(r["word"]): r["n"] for r in words.where(F.col("n") >= least).collect()} if least else {}
+    totals = np.zeros(ENDINGS)
+    last = F.crc32(F.substring("word", -3, 3)) % ENDINGS
+    for r in words.where(~F.col("word").isin(common)).groupBy(last.alias("ending")).agg(F.sum("n").alias("n")).collect():
+        totals[r["ending"]] = r["n"]
+    own = set(common)
+    return Vocabulary(common, {word: n for word, n in known.items() if word not in own}, totals)
 
 
 def _counted(seen: Counter[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(seen), type=pa.binary()), pa.array(list(seen.values()), type=pa.int64())], names=["word", "n"])
 
 
-def word_classes(text: Column, common: list[bytes]) -> Column:
-    """The class of every word of a text column, as binary; null and empty texts have none."""
+def read_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A stored table of ``doc_id`` with what ``Vocabulary.read`` finds in each text: ``classes``,
+    ``share`` and ``others``.  ``row`` tells repeated rows apart."""
+    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    kind = docs.select("doc_id").schema
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes, shares, others = zip(*(sent.value.read(text.as_py()) for text in batch.column(1)), strict=True) if batch.num_rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(classes, type=pa.binary()), pa.array(shares, type=pa.float64()), pa.array(others, type=pa.list_(pa.binary()))],
+                names=["doc_id", "classes", "share", "others"])
+
+    schema = StructType([*kind, StructField("classes", BinaryType()), StructField("share", DoubleType()), StructField("others", ArrayType(BinaryType()))])
+    return written(docs.select("doc_id", "text").mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()), "word_classes")
 
-    @F.arrow_udf("binary")
-    def classes(texts: pa.Array) -> pa.Array:
-        known = WordClasses(common)
-        return pa.array([known.of(text.as_py()) for text in texts], type=pa.binary())
 
-    return classes.asNondeterministic()(text)
+def class_shares(read: DataFrame, words: DataFrame) -> DataFrame:
+    """``row`` and ``share``: the log-probability of each text's words within their classes."""
+    counted = (
+        read.select("row", F.explode("others").alias("word")).join(words.where("n > 1"), "word")
+        .groupBy("row").agg(F.sum(F.log("n")).alias("counted"))
+    )
+    return read.select("row", "share").join(counted, "row", "left").select("row", (F.col("share") + F.coalesce("counted", F.lit(0.0))).alias("share"))
 
 
-def train(docs: DataFrame, rounds: int = 2, every: int = 16, rate: float = 0.1) -> Network:
-    """A network trained on every ``every``-th place of every document; ``docs`` has their
-    ``classes``.
+def train(docs: DataFrame, rounds: int = 2, every: int = 8, rate: float = 0.1) -> Network:
+    """A network trained on one in ``every`` places of the documents in each round; ``docs`` has
+    their ``classes``.
 
     In each round all tasks start from the same parameters.  Their results are weighted by
     the number of places and summed on the executors, a block of parameters at a time.
@@ -161,17 +222,14 @@ def train(docs: DataFrame, rounds: int = 2, every: int = 16, rate: float = 0.1)
 
         def improve(batches: Iterator[pa.RecordBatch], turn: int = turn, current=current) -> Iterator[pa.RecordBatch]:
             network, squares, places = Network.of(current.value), Network.of(np.zeros_like(current.value)), 0
-            rest = np.empty((len(OFFSETS) + 1, 0), dtype=np.int64)
             for batch in batches:
-                for classes in batch.column(0):
-                    around, words = windows(classes.as_py())
-                    rest = np.hstack([rest, np.vstack([around, words])[:, turn::every]])
-                    while rest.shape[1] >= BATCH:
-                        network.learn(rest[:-1, :BATCH], rest[-1, :BATCH], squares, rate)
-                        places, rest = places + BATCH, rest[:, BATCH:]
-            if rest.shape[1]:
-                network.learn(rest[:-1], rest[-1], squares, rate)
-                places += rest.shape[1]
+                laid = lay_out(batch.column(0).to_pylist())
+                steps = math.ceil(len(laid) / BATCH)
+                for step in range(turn, steps, every):
+                    around, words = windows(laid, np.arange(step, len(laid), steps))
+                    if len(words):
+                        network.learn(around, words, squares, rate)
+                        places += len(words)
             if places:
                 yield _blocks(network.flat().astype(np.float64) * places, places)
 
@@ -201,22 +259,17 @@ def _blocks(flat: np.ndarray, places: int) -> pa.RecordBatch:
 
 
 def pseudo_likelihood(classes: Column, network: Network) -> Column:
-    """Struct ``n_words``, ``log_likelihood`` and ``per_word`` for the classes of texts.
-
-    Texts without words have a sum of 0 and a null mean.
-    """
+    """Struct ``n_words`` and ``log_likelihood`` for the classes of texts."""
 
-    @F.arrow_udf("n_words long, log_likelihood double, per_word double")
+    @F.arrow_udf("n_words long, log_likelihood double")
     def score(texts: pa.Array) -> pa.Array:
-        sums, sizes = [], []
-        for text in texts:
-            around, words = windows(text.as_py())
-            sizes.append(len(words))
-            sums.append(sum(float(network.log_probabilities(around[:, k : k + BATCH], words[k : k + BATCH]).sum(dtype=np.float64)) for k in range(0, len(words), BATCH)))
-        means = [total / size if size else None for total, size in zip(sums, sizes, strict=True)]
-        return pa.StructArray.from_arrays(
-            [pa.array(sizes, type=pa.int64()), pa.array(sums, type=pa.float64()), pa.array(means, type=pa.float64())],
-            names=["n_words", "log_likelihood", "per_word"])
+        texts = texts.to_pylist()
+        laid, sizes = lay_out(texts), np.array([len(text) // 2 for text in texts], dtype=np.int64)
+        found = [network.log_probabilities(*windows(laid, np.arange(k, min(k + BATCH, len(laid))))) for k in range(0, len(laid), BATCH)]
+        ends = np.cumsum(sizes)
+        values = np.concatenate(found)
+        sums = [float(values[end - size : end].sum(dtype=np.float64)) for end, size in zip(ends, sizes, strict=True)]
+        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(sums, type=pa.float64())], names=["n_words", "log_likelihood"])
 
     return score.asNondeterministic()(classes)
 
@@ -225,8 +278,11 @@ def score_documents(docs: DataFrame, rounds: int = 2) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` and ``per_word`` for every row of ``docs``.
 
     Words are split at ASCII white space and compared without the case of A-Z.  The model
-    is trained on ``docs`` itself.  Repeated rows score alike; other columns are left out.
+    is trained on ``docs`` itself.  Texts without words have a sum of 0 and a null mean.
+    Repeated rows score alike; other columns are left out.
     """
-    classes = word_classes(F.col("text"), common_words(docs)).alias("classes")
-    coded = written(docs.select("doc_id", classes), "word_classes")
-    return coded.select("doc_id", pseudo_likelihood(F.col("classes"), train(coded, rounds)).alias("s")).select("doc_id", "s.*")
+    words = count_words(docs)
+    read = read_words(docs, list_words(words))
+    scored = read.select("row", "doc_id", pseudo_likelihood(F.col("classes"), train(read, rounds)).alias("s")).join(class_shares(read, words), "row")
+    total = F.col("s.log_likelihood") + F.col("share")
+    return scored.select("doc_id", "s.n_words", total.alias("log_likelihood"), F.when(F.col("s.n_words") > 0, total / F.col("s.n_words")).alias("per_word"))

@@ -12,12 +12,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from abodeflow.llm import byte_bpe, repeated_strings, simhash
+from abodeflow.llm import byte_bpe, pseudo_likelihood, repeated_strings, simhash
 from abodeflow.llm.components import connected_components
 from abodeflow.llm.contamination import find_contamination, words_of
 from abodeflow.llm.conversations import format_conversations
 from abodeflow.llm.languages import identify_languages
-from abodeflow.llm.pseudo_likelihood import WordClasses, common_words, score_documents, train, windows, word_classes
+from abodeflow.llm.pseudo_likelihood import class_shares, count_words, lay_out, list_words, read_words, score_documents, train, windows
 from abodeflow.llm.repetition import judge_repetition
 from abodeflow.llm.sharding import assign_shards
 from abodeflow.llm.token_counts import UnigramCounter, count_tokens, rank_scores
@@ -153,17 +153,39 @@ def test_languages_of_unseen_documents(spark, sf001):
 
 def test_model_prefers_real_word_order(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("length(text) > 500")
-    common = common_words(docs)
-    network, classes, draw = train(docs.select(word_classes(F.col("text"), common).alias("classes"))), WordClasses(common), random.Random(1)
+    vocabulary = list_words(count_words(docs))
+    network, draw = train(read_words(docs, vocabulary)), random.Random(1)
     better = []
     for (text,) in docs.select("text").orderBy("doc_id").limit(200).collect():
         words = text.split()
         mixed = " ".join(draw.sample(words, len(words)))
-        scores = [network.log_probabilities(*windows(classes.of(t))).mean() for t in (text, mixed)]
+        scores = [network.log_probabilities(*windows(lay_out([vocabulary.read(t)[0]]))).mean() for t in (text, mixed)]
         better.append(scores[0] > scores[1])
     assert np.mean(better) > 0.6
 
 
+def test_random_letters_score_below_real_text(spark, sf001):
+    """The noise is made up for the test: every word of a document replaced by random letters."""
+    docs, draw = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("length(text) > 500").select("doc_id", "text"), random.Random(1)
+    noise = [(-1 - r.doc_id, " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=len(w))) for w in r.text.split()))
+             for r in docs.orderBy("doc_id").limit(100).collect()]
+    scores = {r.doc_id: r.per_word for r in score_documents(docs.unionByName(spark.createDataFrame(noise, docs.schema))).collect()}
+    assert np.mean([scores[-1 - k] > scores[k] for k in scores if -1 - k in scores and k >= 0]) < 0.05
+
+
+@pytest.mark.parametrize("known", [300_000, 460, 0])
+def test_shares_within_classes_follow_word_counts(spark, monkeypatch, known):
+    monkeypatch.setattr(pseudo_likelihood, "KNOWN_WORDS", known)
+    rare = {f"{k}ing".encode(): 1 + k % 5 for k in range(40)}
+    texts = [" ".join(f"w{k}" for k in range(448))] * 9 + [" ".join(w.decode() for w, n in rare.items() if n > k) for k in range(5)]
+    docs = spark.createDataFrame([(1, t) for t in texts], "doc_id long, text string")
+    words = count_words(docs)
+    got = sorted(r.share for r in class_shares(read_words(docs, list_words(words)), words).collect())
+    total = sum(rare.values()) + 1
+    want = sorted([0.0] * 9 + [sum(np.log(n / total) for n in rare.values() if n > k) for k in range(5)])
+    assert got == pytest.approx(want)
+
+
 def test_snapshots_fold_into_the_longest_conversation(spark):
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (2, 0, "user", "hi"), (3, 0, "user", "hi"), (3, 1, "assistant", "yes"),
              (3, 2, "user", "more"), (3, 2, "user", "more"), (4, 0, "user", "yes"), (5, 0, "user", "yes"), (None, 0, None, None)]
