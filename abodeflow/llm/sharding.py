@@ -1,72 +1,88 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents with equal texts are linked.  They start spread over the shards; in each round a
-group moves towards the shard that holds most of it, as far as that shard's quota allows.
-Documents of a group are interchangeable, so a round works on the number of documents per
-group and shard, which stays small however large a group is.  Documents without links then
-fill every shard up to its exact size.
+Documents with equal texts are linked.  They start spread over the shards, and each group
+takes the label of the shard that holds most of it.  How many groups of each size may do so
+is settled for all shards at once, so that full shards trade groups and none exceeds its
+quota.  As all documents of a group are linked to each other, nothing moves after that.
+Documents without links then fill every shard up to its exact size.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import groupby
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from abodeflow.llm.numbering import number_rows
-from abodeflow.sources.workspace import work_root, written
+from abodeflow.sources.workspace import written
 
 
-def propagate_labels(held: DataFrame, quotas: DataFrame, rounds: int) -> DataFrame:
-    """Move linked documents together.
+def balance_labels(wishes: list[tuple[int, int, int]], room: dict[int, int]) -> list[tuple[int, int, int, list[tuple[int, int]]]]:
+    """Shards for groups, larger ones first, given how many of a size wish for each shard.
 
-    ``held``: documents ``n`` of each ``group`` in each ``shard``.  ``quotas``: the most
-    documents, ``quota``, that a shard may hold.  Each round, a group picks the shard that
-    holds most of it among those with room, and its documents elsewhere move there until
-    the quota is reached.  Stops when nothing moves.
+    ``wishes``: ``size``, ``wish`` and the number of groups.  ``room``: how many documents
+    each shard can take; it is lowered by those placed.  Returns ``size``, ``wish``, ``last``
+    and ``parts``: the groups of that size and wish numbered below ``last``, and not below
+    that of an earlier entry, put so many documents into each shard.  A group that fits into
+    no shard fills the roomiest ones.
     """
-    work_root(held.sparkSession)
-    held = held.checkpoint()
-    for _ in range(rounds):
-        used = held.groupBy("shard").agg(F.sum("n").alias("used"))
-        room = quotas.join(used, "shard", "left").select("shard", (F.col("quota") - F.coalesce("used", F.lit(0))).alias("room"))
-        by_size = Window.partitionBy("group").orderBy(F.desc("n"), "shard")
-        goals = (
-            held.join(F.broadcast(room.where("room > 0")), "shard")
-            .withColumn("place", F.row_number().over(by_size)).where("place = 1")
-            .select("group", F.col("shard").alias("goal"), F.col("n").alias("there"), "room")
-        )
-        # Only from shards that hold no more of the group than its goal does.
-        wishes = held.join(goals, "group").where("shard <> goal and (n < there or (n = there and shard > goal))")
-        # Wishes are let in slice by slice: a slice's total is known before its rows are ranked.
-        slice_ = F.pmod(F.xxhash64("group"), F.lit(1024))
-        wishes = wishes.withColumn("slice", slice_)
-        before = Window.partitionBy("goal").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-        slices = wishes.groupBy("goal", "slice").agg(F.sum("n").alias("asked")).select(
-            "goal", "slice", F.coalesce(F.sum("asked").over(before), F.lit(0)).alias("earlier"))
-        inside = Window.partitionBy("goal", "slice").orderBy("group", "shard").rowsBetween(Window.unboundedPreceding, -1)
-        let_in = F.greatest(F.lit(0), F.least("n", F.col("room") - F.col("earlier") - F.coalesce(F.sum("n").over(inside), F.lit(0))))
-        moves = (
-            wishes.join(F.broadcast(slices), ["goal", "slice"]).withColumn("moved", let_in).where("moved > 0")
-            .select("group", "shard", "goal", "moved").checkpoint()
-        )
-        if moves.isEmpty():
-            break
-        changes = moves.select("group", "shard", (-F.col("moved")).alias("n")).unionByName(
-            moves.select("group", F.col("goal").alias("shard"), F.col("moved").alias("n")))
-        held = held.unionByName(changes).groupBy("group", "shard").agg(F.sum("n").alias("n")).where("n > 0").checkpoint()
-    return held
-
-
-def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = 12) -> DataFrame:
+    plan, placed = [], Counter()
+
+    def place(size: int, wish: int, groups: int, parts: list[tuple[int, int]]) -> None:
+        placed[size, wish] += groups
+        for n, shard in parts:
+            room[shard] -= n * groups
+        plan.append((size, wish, placed[size, wish], parts))
+
+    for size, same in groupby(sorted(wishes, reverse=True), key=lambda w: w[0]):
+        others = []
+        for _, wish, groups in same:
+            if stay := min(groups, room[wish] // size):
+                place(size, wish, stay, [(size, wish)])
+            others.append((wish, groups - stay))
+        for wish, groups in others:
+            while groups:
+                shard = max(room, key=room.get)
+                if fit := min(groups, room[shard] // size):
+                    place(size, wish, fit, [(size, shard)])
+                    groups -= fit
+                    continue
+                parts, rest = [], size
+                for shard in sorted(room, key=room.get, reverse=True):
+                    if n := min(rest, room[shard]):
+                        parts.append((n, shard))
+                        rest -= n
+                place(size, wish, 1, parts)
+                groups -= 1
+    return plan
+
+
+def propagate_labels(held: DataFrame, room: dict[int, int]) -> DataFrame:
+    """``held``, documents ``n`` of each ``group`` in each ``shard``, with groups moved together.
+
+    ``room``: the most documents that each shard may hold; lowered to what stays free.
+    """
+    most = F.max_by("shard", F.struct("n", -F.col("shard")))
+    groups = written(held.groupBy("group").agg(F.sum("n").alias("size"), most.alias("wish")), "shards")
+    wishes = [tuple(r) for r in groups.groupBy("size", "wish").agg(F.count("*")).collect()]
+    plan = held.sparkSession.createDataFrame(balance_labels(wishes, room), "size long, wish int, last long, parts array<struct<n: long, shard: int>>")
+    plan = plan.groupBy("size", "wish").agg(F.sort_array(F.collect_list(F.struct("last", "parts"))).alias("plan"))
+    numbered = number_rows(groups, "number", ["size", "wish"], ["group"]).join(F.broadcast(plan), ["size", "wish"])
+    own = F.filter("plan", lambda p: p["last"] > F.col("number"))[0]["parts"]
+    return written(numbered.select("group", F.inline(own)).select("group", "shard", "n"), "shards")
+
+
+def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` for every row of ``docs``.
 
     The numbers of rows in any two shards differ by at most one.  ``size`` is the text's
     UTF-8 bytes plus eight, ``text_crc32`` its unsigned CRC-32; a null text counts as empty.
     ``slot`` numbers a shard's rows from 0 without gaps.  Equal texts share a shard unless
-    they are more than one can hold.  Repeated rows and ids are placed one by one; other
+    none has room for all of them once larger groups are placed.  Repeated rows and ids are placed one by one; other
     columns are left out.
     """
-    spark = docs.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = written(docs.select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
@@ -74,16 +90,13 @@ def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = 12) -> DataFr
     key = ["group", "size", "text_crc32"]
     copies = rows.groupBy(*key).agg(F.count("*").alias("copies")).where("copies > 1").select(*key, F.xxhash64(*key).alias("link"))
     total = rows.count()
-    quotas = spark.range(shards).select(
-        F.col("id").cast("int").alias("shard"),
-        (F.lit(total // shards) + (F.col("id") < total % shards).cast("long")).alias("quota"))
+    room = {shard: total // shards + (shard < total % shards) for shard in range(shards)}
 
     linked = written(rows.join(copies, key).select("doc_id", "size", "text_crc32", "link", "spread"), "shards")
-    # Dealt out in turn, no shard starts above its quota.
     dealt = number_rows(linked, "turn", [], ["spread", "doc_id"])
     start = (F.col("turn") % shards).cast("int")
     held = dealt.groupBy(F.col("link").alias("group"), start.alias("shard")).agg(F.count("*").alias("n"))
-    held = propagate_labels(held, quotas, rounds)
+    held = propagate_labels(held, room)
 
     # Documents of a group take its places in order.
     upto = Window.partitionBy("group").orderBy("shard")
@@ -97,11 +110,9 @@ def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = 12) -> DataFr
         F.filter("places", lambda p: p["upto"] > F.col("number"))[0]["shard"].alias("shard"))
 
     # The others fill the shards to their quotas.
-    used = held.groupBy("shard").agg(F.sum("n").alias("used"))
-    free = quotas.join(used, "shard", "left").select("shard", (F.col("quota") - F.coalesce("used", F.lit(0))).alias("free"))
     ends, end = [], 0
-    for shard, room in sorted((r["shard"], r["free"]) for r in free.collect()):
-        end += room
+    for shard, free in room.items():
+        end += free
         ends.append(F.struct(F.lit(end).cast("long").alias("upto"), F.lit(shard).alias("shard")))
     alone = written(rows.join(copies, key, "left_anti").select("doc_id", "size", "text_crc32", "spread"), "shards")
     filling = number_rows(alone, "number", [], ["spread", "doc_id"]).select(

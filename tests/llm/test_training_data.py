@@ -204,3 +204,19 @@ def test_equal_texts_share_a_shard(spark):
         if r.doc_id < 280:
             groups.setdefault(r.doc_id % 70, set()).add(r.shard)
     assert sum(len(s) for s in groups.values()) == 70
+
+
+def split_groups(spark, sizes, shards):
+    """How many groups of equal texts, of the given sizes, stand in several shards."""
+    docs = spark.createDataFrame([(k, f"text {k}") for k, size in enumerate(sizes) for _ in range(size)], "doc_id long, text string")
+    placed = assign_shards(docs.withColumn("doc_id", F.col("doc_id") * 100_000 + F.monotonically_increasing_id() % 100_000), shards).collect()
+    full = [sum(r.shard == shard for r in placed) for shard in range(shards)]
+    assert sum(full) == sum(sizes) and max(full) - min(full) <= 1
+    groups = {}
+    for r in placed:
+        groups.setdefault(r.doc_id // 100_000, set()).add(r.shard)
+    return sum(len(s) > 1 for s in groups.values())
+
+
+def test_pairs_share_a_shard_when_all_rows_are_linked(spark):
+    assert split_groups(spark, [2] * 1200, 24) == 0
