@@ -220,3 +220,9 @@ def split_groups(spark, sizes, shards):
 
 def test_pairs_share_a_shard_when_all_rows_are_linked(spark):
     assert split_groups(spark, [2] * 1200, 24) == 0
+
+
+def test_larger_groups_share_a_shard(spark):
+    assert split_groups(spark, [20] * 108 + [1] * 240, 24) == 0
+    # Only the group that is more than a shard can hold is split.
+    assert split_groups(spark, [800] + [20] * 60 + [2] * 200, 24) == 1
