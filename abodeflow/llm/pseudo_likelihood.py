@@ -208,9 +208,16 @@ def class_shares(read: DataFrame, words: DataFrame) -> DataFrame:
     return read.select("row", "share").join(counted, "row", "left").select("row", (F.col("share") + F.coalesce("counted", F.lit(0.0))).alias("share"))
 
 
-def train(docs: DataFrame, rounds: int = 2, every: int = 8, rate: float = 0.1) -> Network:
-    """A network trained on one in ``every`` places of the documents in each round; ``docs`` has
-    their ``classes``.
+def step_places(places: int, turn: int, rounds: int) -> Iterator[np.ndarray]:
+    """The places of each training step of round ``turn``, spread over all texts.  Every place
+    is in one step of one round."""
+    steps = math.ceil(places / BATCH)
+    for step in range(turn, steps, rounds):
+        yield np.arange(step, places, steps)
+
+
+def train(docs: DataFrame, rounds: int = 2, rate: float = 0.1) -> Network:
+    """A network trained once on every place of the documents; ``docs`` has their ``classes``.
 
     In each round all tasks start from the same parameters.  Their results are weighted by
     the number of places and summed on the executors, a block of parameters at a time.
@@ -224,9 +231,8 @@ def train(docs: DataFrame, rounds: int = 2, every: int = 8, rate: float = 0.1) -
             network, squares, places = Network.of(current.value), Network.of(np.zeros_like(current.value)), 0
             for batch in batches:
                 laid = lay_out(batch.column(0).to_pylist())
-                steps = math.ceil(len(laid) / BATCH)
-                for step in range(turn, steps, every):
-                    around, words = windows(laid, np.arange(step, len(laid), steps))
+                for step in step_places(len(laid), turn, rounds):
+                    around, words = windows(laid, step)
                     if len(words):
                         network.learn(around, words, squares, rate)
                         places += len(words)

@@ -17,7 +17,7 @@ from abodeflow.llm.components import connected_components
 from abodeflow.llm.contamination import find_contamination, words_of
 from abodeflow.llm.conversations import format_conversations
 from abodeflow.llm.languages import identify_languages
-from abodeflow.llm.pseudo_likelihood import class_shares, count_words, lay_out, list_words, read_words, score_documents, train, windows
+from abodeflow.llm.pseudo_likelihood import class_shares, count_words, lay_out, list_words, read_words, score_documents, step_places, train, windows
 from abodeflow.llm.repetition import judge_repetition
 from abodeflow.llm.sharding import assign_shards
 from abodeflow.llm.token_counts import UnigramCounter, count_tokens, rank_scores
@@ -164,6 +164,12 @@ def test_model_prefers_real_word_order(spark, sf001):
     assert np.mean(better) > 0.6
 
 
+@pytest.mark.parametrize("places", [0, 5, 513, 20_000])
+def test_every_place_is_trained_on_once(places):
+    steps = [step for turn in range(2) for step in step_places(places, turn, 2)]
+    assert sorted(k for step in steps for k in step) == list(range(places))
+
+
 def test_random_letters_score_below_real_text(spark, sf001):
     """The noise is made up for the test: every word of a document replaced by random letters."""
     docs, draw = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("length(text) > 500").select("doc_id", "text"), random.Random(1)
