@@ -6,7 +6,7 @@ run can be looked into, and taken up again, at any stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from abodeflow.llm.byte_bpe import decode_bpe, encode_bpe, load_ranks
@@ -19,6 +19,11 @@ from abodeflow.sources.tables import read_table
 from abodeflow.sources.workspace import written
 
 
+def row_key() -> Column:
+    """Tells documents apart that share an id or have none."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no recognisable language: null texts and texts without letters."""
     model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
@@ -29,12 +34,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group, once if its row
     is repeated.  Documents without an id stay, as no other can stand for them."""
-    others = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    same = Window.partitionBy("doc_id", "_text").orderBy("_text")
-    return (
-        docs.join(others, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text")).withColumn("_copy", F.row_number().over(same))
-        .where("_copy = 1").select(*docs.columns)
-    )
+    keyed = docs.withColumn("_row", row_key())
+    named = keyed.where("doc_id is not null").select("_row", "doc_id", "text")
+    groups = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    members = named.select("_row", "doc_id").distinct().join(groups, "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_first"))
+    others = members.join(first, "component_id").where("_row <> _first").select("_row")
+    same = Window.partitionBy("_row").orderBy("_row")
+    return keyed.join(others, "_row", "left_anti").withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +56,9 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold ten words in a row of a benchmark item."""
-    hit = find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_row", row_key())
+    found = find_contamination(keyed.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return keyed.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
