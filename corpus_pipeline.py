@@ -6,12 +6,13 @@ run can be looked into, and taken up again, at any stage.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from abodeflow.llm.byte_bpe import decode_bpe, encode_bpe, load_ranks
 from abodeflow.llm.contamination import find_contamination
-from abodeflow.llm.languages import UNDETERMINED, held_out, learn_languages, predict_languages
+from abodeflow.llm.languages import UNDETERMINED, held_out, learn_languages, letters_of, predict_languages
 from abodeflow.llm.queries import tokenizer_file
 from abodeflow.llm.repeated_strings import remove_repeats
 from abodeflow.llm.simhash import near_duplicates
@@ -24,9 +25,20 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
 
 
+def has_letters(text: Column) -> Column:
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(letters_of(t.as_py())) for t in texts], type=pa.bool_())
+
+    return found(text)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no recognisable language: null texts and texts without letters."""
+    """Drops documents in no recognisable language: null texts and texts without letters.
+    Without labelled documents to learn from, every text with letters stays."""
     model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
+    if not model.languages:
+        return docs.where(has_letters(F.col("text")))
     found = docs.withColumn("_language", predict_languages(F.col("text"), model))
     return found.where(F.col("_language.lang_pred") != UNDETERMINED).select(*docs.columns)
 
