@@ -7,16 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from abodeflow.llm.alignment import TokenizerPair, align_tokenizers, byte_level_tokens
 from abodeflow.llm.byte_bpe import decode_bpe, encode_bpe, load_ranks
 from abodeflow.llm.contamination import find_contamination
 from abodeflow.llm.conversations import format_conversations
 from abodeflow.llm.languages import identify_languages
+from abodeflow.llm.mixing import mix_sources
 from abodeflow.llm.pseudo_likelihood import score_documents
 from abodeflow.llm.repeated_strings import remove_repeats
 from abodeflow.llm.repetition import judge_repetition
 from abodeflow.llm.sharding import assign_shards
 from abodeflow.llm.simhash import near_duplicates
 from abodeflow.llm.token_counts import count_tokens
+from abodeflow.llm.whitening import whiten_embeddings
 from abodeflow.sources.tables import read_table
 
 SHARDS = 24
@@ -92,5 +95,22 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest directions of all of them, at variance one."""
+    return whiten_embeddings(read_table(spark, data_dir, "embeddings"), components=8)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes from every document, repeats counted."""
+    return mix_sources(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), most_copies=3)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary meet in every document."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        pair = TokenizerPair(byte_level_tokens(tokenizer_file("byte_bpe_50k.json")), file.read())
+    return align_tokenizers(read_table(spark, data_dir, "documents"), pair)
+
+
 def digest(value: Column) -> Column:
     return F.sha2(value, 256)
