@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
@@ -35,6 +36,9 @@ from abodeflow.sources.workspace import written
 # A space that starts a new token in both tokenizers, whatever surrounds it.
 CUT = re.compile(r"(?<=[!-~\w]) (?=[\s\S])")
 CLOSED = re.compile(r"[!-~\w]\Z")
+# Text aligned at once in a task, and pieces encoded at once.
+TEXT_BYTES = 8 << 20
+PIECES = 1 << 15
 # Pairs hashed in one task, and pairs whose counts a task holds at once.
 SECTION_PAIRS = 1 << 19
 PAIRS_AT_ONCE = 1 << 22
@@ -134,14 +138,18 @@ class TokenizerPair:
                 codes = np.fromiter(map(known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
             documents.append(codes >> 1)
         pieces = list(known)
+        blocks = [self._aligned_pieces(pieces[k : k + PIECES]) for k in range(0, max(1, len(pieces)), PIECES)]
+        exact, *numbers, groups = zip(*blocks)
+        exact = np.concatenate(exact)
+        return Aligned([d if exact[d].all() else None for d in documents], *map(np.concatenate, numbers), list(chain.from_iterable(groups)))
+
+    def _aligned_pieces(self, pieces: list[str]) -> tuple:
+        """Whether B's tokens give back each piece, then what ``Aligned`` holds of it."""
         a, b = [self.encode_a(" " + piece) for piece in pieces], self.b.encode(pieces, num_threads=1)
-        joined = self.b_tokens.__getitem__
-        exact = np.array([b"".join(map(joined, ids)) == b" " + piece.encode() for ids, piece in zip(b, pieces)], dtype=bool)
+        token = self.b_tokens.__getitem__
+        exact = np.array([b"".join(map(token, ids)) == b" " + piece.encode() for ids, piece in zip(b, pieces)], dtype=bool)
         for k in np.flatnonzero(~exact):
             a[k], b[k] = [], []
-        return Aligned([d if exact[d].all() else None for d in documents], *self._aligned_pieces(a, b))
-
-    def _aligned_pieces(self, a: list[list[int]], b: list[list[int]]) -> tuple:
         n_a, n_b = (np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) for ids in (a, b))
         a, b = (np.fromiter(chain.from_iterable(ids), dtype=np.int64) for ids in (a, b))
         # All pieces in a row: the bytes at which tokens of A, of B, of either and of both end.
@@ -154,7 +162,7 @@ class TokenizerPair:
         at_a, at_b = np.cumsum(is_a[ends]) - is_a[ends], np.cumsum(is_b[ends]) - is_b[ends]
         links = a[at_a] << 32 | b[at_b]
         n_links, n_groups = (np.diff(np.searchsorted(e, np.concatenate([[0], piece_ends]), "right")) for e in (ends, both))
-        return n_a, n_b, n_groups, n_links, links, self._group_texts(a, b, a_ends, b_ends, both, n_a + n_b)
+        return exact, n_a, n_b, n_groups, n_links, links, self._group_texts(a, b, a_ends, b_ends, both, n_a + n_b)
 
     def _group_texts(self, a, b, a_ends, b_ends, both, n_tokens) -> list[bytes]:
         group_a, group_b = np.searchsorted(both, a_ends), np.searchsorted(both, b_ends)
@@ -174,6 +182,13 @@ class TokenizerPair:
         return [text[k:m] for k, m in zip(cuts, cuts[1:])]
 
 
+def text_parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive parts of about ``TEXT_BYTES``; a longer text is a part by itself."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // TEXT_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return (texts[k:m] for k, m in zip(cuts, cuts[1:]))
+
+
 @dataclass
 class PairCounts:
     """Counts of the pairs in some sections, and each B id's highest count of all sections."""
@@ -201,12 +216,12 @@ def section_of(a, b, sections: int):
 
 
 def linked_pairs(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
-    """Linked pairs of ids with how often they are linked, added up within each batch."""
+    """Linked pairs of ids with how often they are linked, added up within parts of texts."""
     shared = documents.sparkSession.sparkContext.broadcast(tokenizers)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = shared.value.align(batch.column(0))
+        for texts in chain.from_iterable(text_parts(batch.column(0)) for batch in batches):
+            found = shared.value.align(texts)
             whole = [d for d in found.documents if d is not None]
             times = np.bincount(np.concatenate([np.zeros(0, np.int64), *whole]), minlength=len(found.n_links))
             pairs, at = np.unique(found.links, return_inverse=True)
@@ -267,8 +282,7 @@ def look_up(documents: DataFrame, tokenizers: TokenizerPair, counts: PairCounts)
     shared, known = context.broadcast(tokenizers), context.broadcast(counts)
     measures = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
-    @F.arrow_udf(", ".join(f"{m} long" for m in measures) + ", groups_sha256 string")
-    def measure(texts: pa.Array) -> pa.Array:
+    def measured(texts: pa.Array) -> pa.Array:
         found, table = shared.value.align(texts), known.value
         places = table.places(found.links)
         count = np.where(places < 0, 0, np.append(table.counts, 0)[places])
@@ -284,6 +298,10 @@ def look_up(documents: DataFrame, tokenizers: TokenizerPair, counts: PairCounts)
             digests.append(hashlib.sha256(b"".join(map(found.groups.__getitem__, document.tolist()))[:-1]).hexdigest())
         return pa.StructArray.from_arrays([*map(pa.array, sums.T), pa.array(digests, pa.string())], [*measures, "groups_sha256"])
 
+    @F.arrow_udf(", ".join(f"{m} long" for m in measures) + ", groups_sha256 string")
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(map(measured, text_parts(texts)))
+
     earlier = {m: F.col(m) for m in ("n_best", "count_sum")}
     aligned = documents.withColumn("_aligned", measure("text"))
     return aligned.select("doc_id", "text", *[(F.col(f"_aligned.{m}") + earlier.get(m, F.lit(0))).alias(m) for m in measures], "_aligned.groups_sha256")
