@@ -23,7 +23,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A byte's stand-in character: U+0100 to U+01FF, none of which sentencepiece treats apart.
 BYTE_CHARACTERS = [chr(256 + b) for b in range(256)]
-KNOWN_PRE_TOKENS = 500_000
+# What the store of encoded pre-tokens may take, and what an entry takes besides its content.
+KNOWN_BYTES = 48 << 20
+ENTRY_BYTES = 200
 IDS_AT_ONCE = 1 << 18
 
 
@@ -69,17 +71,22 @@ def _field(field: int, value: bytes) -> bytes:
 
 class PreTokenIds(dict):
     """The ids of each pre-token as little-endian 32-bit numbers.  New ones are encoded when
-    they are first asked for; past ``KNOWN_PRE_TOKENS`` the store starts anew."""
+    they are first asked for; past ``KNOWN_BYTES`` the store starts anew."""
 
     def __init__(self, model: bytes):
         super().__init__()
+        self.size = 0
         self.encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
 
     def __missing__(self, pre_token: str) -> bytes:
-        if len(self) >= KNOWN_PRE_TOKENS:
-            self.clear()
         mapped = "".join(map(BYTE_CHARACTERS.__getitem__, pre_token.encode("utf-8", "surrogatepass")))
-        self[pre_token] = ids = np.array(self.encode(mapped), dtype="<i4").tobytes()
+        ids = np.array(self.encode(mapped), dtype="<i4").tobytes()
+        self.size += ENTRY_BYTES + 4 * len(pre_token) + len(ids)
+        if self.size > KNOWN_BYTES:
+            self.clear()
+            self.size = 0
+        else:
+            self[pre_token] = ids
         return ids
 
 
@@ -107,6 +114,11 @@ class Decoder:
         return self.data[np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(ends[-1])].tobytes()
 
 
+def _list_array(rows: list[bytes]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, rows)]) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(np.frombuffer(b"".join(rows), dtype="<i4")))
+
+
 def encode_bpe(spark: SparkSession, text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of a text column as ``array<int>``.
 
@@ -114,19 +126,32 @@ def encode_bpe(spark: SparkSession, text: Column, tokens: list[bytes], pattern:
     empty texts have no ids.
     """
     model = spark.sparkContext.broadcast(sentencepiece_model(tokens))
-
     split = regex.compile(pattern).findall
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         ids = _pre_token_ids(model.value)
-        rows = [b"".join(map(ids.__getitem__, split(text.as_py() or ""))) for text in texts]
-        offsets = np.cumsum([0, *map(len, rows)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(np.frombuffer(b"".join(rows), dtype="<i4")))
+        return _list_array([b"".join(map(ids.__getitem__, split(text.as_py() or ""))) for text in texts])
 
     return encode.asNondeterministic()(text)
 
 
+def round_trip_bpe(spark: SparkSession, text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
+    """``ids`` of a text column, as by ``encode_bpe``, and the bytes they decode to, as by
+    ``decode_bpe``, in one struct and one Python stage.  Null has no ids and no bytes."""
+    model, decoder = spark.sparkContext.broadcast(sentencepiece_model(tokens)), spark.sparkContext.broadcast(Decoder(tokens))
+    split = regex.compile(pattern).findall
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        ids, decode = _pre_token_ids(model.value), decoder.value.decode
+        rows = [b"".join(map(ids.__getitem__, split(text.as_py() or ""))) for text in texts]
+        decoded = pa.array((decode(np.frombuffer(row, dtype="<i4")) for row in rows), type=pa.binary())
+        return pa.StructArray.from_arrays([_list_array(rows), decoded], ["ids", "decoded"])
+
+    return both.asNondeterministic()(text)
+
+
 def decode_bpe(spark: SparkSession, ids: Column, tokens: list[bytes]) -> Column:
     """The bytes that token ids stand for.  Null gives null; an id outside the vocabulary
     is an error."""

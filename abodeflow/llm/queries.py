@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abodeflow.llm.alignment import TokenizerPair, align_tokenizers, byte_level_tokens
-from abodeflow.llm.byte_bpe import decode_bpe, encode_bpe, load_ranks
+from abodeflow.llm.byte_bpe import load_ranks, round_trip_bpe
 from abodeflow.llm.contamination import find_contamination
 from abodeflow.llm.conversations import format_conversations
 from abodeflow.llm.languages import identify_languages
@@ -65,10 +65,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     tokens = load_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", encode_bpe(spark, F.col("text"), tokens).alias("ids"))
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", round_trip_bpe(spark, F.col("text"), tokens).alias("t"))
+    ids = F.col("t.ids")
     return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        digest(decode_bpe(spark, F.col("ids"), tokens)).alias("decoded_sha256"))
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"), digest(F.array_join(ids.cast("array<string>"), ",")).alias("ids_sha256"),
+        digest(F.col("t.decoded")).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
