@@ -1,7 +1,7 @@
 """From raw documents to token ids: the stages of a training corpus, in order.
 
 Each stage takes the documents that the one before it kept and is written as Parquet, so a
-run can be looked into, and taken up again, at any stage.
+run can be looked into at any stage.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from abodeflow.llm.byte_bpe import decode_bpe, encode_bpe, load_ranks
+from abodeflow.llm.byte_bpe import load_ranks, round_trip_bpe
 from abodeflow.llm.contamination import find_contamination
 from abodeflow.llm.languages import UNDETERMINED, held_out, learn_languages, letters_of, predict_languages
 from abodeflow.llm.queries import tokenizer_file
@@ -76,8 +76,10 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds ``token_ids``, and ``decodes``: whether they decode to the text again."""
     tokens = load_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = docs.withColumn("token_ids", encode_bpe(spark, F.col("text"), tokens))
-    return encoded.withColumn("decodes", decode_bpe(spark, F.col("token_ids"), tokens) == F.coalesce("text", F.lit("")).cast("binary"))
+    encoded = docs.withColumn("_tokens", round_trip_bpe(spark, F.col("text"), tokens))
+    return encoded.select(
+        *docs.columns, F.col("_tokens.ids").alias("token_ids"),
+        (F.col("_tokens.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"))
 
 
 STAGES = [
