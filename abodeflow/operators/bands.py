@@ -40,6 +40,13 @@ def default_bands(asking_prices: DataFrame, settings: CrawlSettings) -> DataFram
     )
 
 
+def with_default_bands(leaves: DataFrame, searches: DataFrame, settings: CrawlSettings) -> DataFrame:
+    """``leaves`` (search_id, price_min, price_max, n), with every configured band, counted as
+    empty, for those ``searches`` that the inventory doesn't hold."""
+    unknown = default_bands(searches.join(leaves.select("search_id").distinct(), "search_id", "left_anti"), settings)
+    return leaves.unionByName(unknown.select("search_id", "price_min", "price_max", F.lit(0).cast("bigint").alias("n")))
+
+
 def count_default_bands(asking_prices: DataFrame, settings: CrawlSettings) -> DataFrame:
     """(search_id, band_no, price_min, price_max, n) with zero counts included.
 

@@ -49,6 +49,14 @@ def is_interstitial(html: Column) -> Column:
     return (F.char_length(html) < SHORT_PAGE_CHARS) & hit
 
 
+def ok_pages(captures: DataFrame) -> DataFrame:
+    """Captures classified ok.  ``status = 200`` is stated on its own so the Parquet
+    scan can skip other rows before the body checks run."""
+    return captures.where(F.col("status") == 200).where(
+        capture_outcome(F.col("status"), F.col("html")) == OK
+    )
+
+
 def classify_captures(captures: DataFrame) -> DataFrame:
     """One row per capture_id with its outcome.  The outcome is computed where the page
     is read; only ``(capture_id, outcome)`` is shuffled to drop delivery copies."""

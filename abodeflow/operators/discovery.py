@@ -30,11 +30,16 @@ def result_count(html: Column) -> Column:
     return F.coalesce(F.nullif(digits, F.lit("")).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
-def printed_count(html: Column) -> Column:
+def printed_count_or_null(html: Column) -> Column:
     """The count printed as ``>N results</p>`` or ``>1 result</p>``, with or without
-    thousands commas; 0 when absent."""
+    thousands commas; NULL when absent."""
     digits = F.replace(F.regexp_extract(F.coalesce(html, F.lit("")), ">([0-9][0-9,]*) results?</p>", 1), F.lit(","), F.lit(""))
-    return F.coalesce(F.nullif(digits, F.lit("")).try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
+
+
+def printed_count(html: Column) -> Column:
+    """``printed_count_or_null`` with 0 when absent."""
+    return F.coalesce(printed_count_or_null(html), F.lit(0).cast("bigint"))
 
 
 def extract_listing_ids(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:

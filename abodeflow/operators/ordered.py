@@ -53,6 +53,39 @@ def sequence_number(
     )
 
 
+def previous_value(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the row before within its group by ``order``; NULL for the
+    first.  The order keys must be unique within a group, and values not NULL."""
+    work_root(df.sparkSession)
+    # Materialised once, as in ``sequence_number``.
+    sliced = _range_sliced(df, group, order).checkpoint(eager=True)
+    local = Window.partitionBy(_SLICE, *group).orderBy(*order)
+    last = sliced.groupBy(*group, _SLICE).agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    carried = last.withColumn("_carried", F.lag("_last").over(Window.partitionBy(*group).orderBy(_SLICE)))
+    return (
+        sliced.withColumn("_before", F.lag(value).over(local))
+        .join(carried.select(*group, _SLICE, "_carried"), [*group, _SLICE])
+        .withColumn(out, F.coalesce("_before", "_carried"))
+        .select(*df.columns, out)
+    )
+
+
+def group_medians(df: DataFrame, group: str, value: str, tie: str, out: str) -> DataFrame:
+    """(``group``, ``out``): the exact median of the values that are not NULL, the mean of the
+    middle two of an even number.  ``tie`` tells equal values of a group apart.
+
+    Values are ranked over range slices, so no task holds all values of a group."""
+    known = df.where(F.col(value).isNotNull()).select(group, value, tie)
+    ranked = sequence_number(known, [group], [value, tie], out="_rank")
+    middle = ranked.groupBy(group).agg(((F.max("_rank") + 1) / 2).alias("_middle"))
+    return (
+        ranked.join(middle, group)
+        .where(F.col("_rank").between(F.floor("_middle"), F.ceil("_middle")))
+        .groupBy(group)
+        .agg(F.avg(value).alias(out))
+    )
+
+
 _SEGMENT_SCHEMA = T.StructType(
     [
         T.StructField("g0", T.StringType()),
@@ -77,16 +110,19 @@ def _segment_summaries(limit: int):
     ``limit``.  Each Arrow batch is summarised on its own, so a task holds one batch at
     a time however large its slice is; summaries are combined in order afterwards."""
 
+    def moments(times) -> list:
+        return [None if pd.isna(x) else pd.Timestamp(x).to_pydatetime() for x in times]
+
     def summarise(batches):
         for batch_no, pdf in enumerate(batches):
             out = []
             for (g0, g1, sl), part in pdf.groupby(["g0", "g1", _SLICE], sort=False, dropna=False):
                 fail = ~part["ok"].fillna(False).to_numpy(dtype=bool)
-                times = [None if pd.isna(x) else pd.Timestamp(x).to_pydatetime() for x in part["t"]]
+                times = part["t"].array
                 n = len(fail)
                 succ = np.flatnonzero(~fail)
                 if len(succ) == 0:
-                    out.append((g0, g1, sl, batch_no, n, n, True, n, 0, times[:limit], None))
+                    out.append((g0, g1, sl, batch_no, n, n, True, n, 0, moments(times[:limit]), None))
                     continue
                 lead = int(succ[0])
                 trail = int(n - 1 - succ[-1])
@@ -95,8 +131,8 @@ def _segment_summaries(limit: int):
                 inner_max = int(gaps.max()) if len(gaps) else 0
                 dead_rows = succ + limit
                 ok = dead_rows < nxt
-                inner_dead = times[int(dead_rows[ok][0])] if ok.any() else None
-                out.append((g0, g1, sl, batch_no, n, lead, False, trail, inner_max, times[:min(lead, limit)], inner_dead))
+                inner_dead = moments(times[dead_rows[ok][:1]])[0] if ok.any() else None
+                out.append((g0, g1, sl, batch_no, n, lead, False, trail, inner_max, moments(times[:min(lead, limit)]), inner_dead))
             yield pd.DataFrame(out, columns=[f.name for f in _SEGMENT_SCHEMA.fields])
 
     return summarise

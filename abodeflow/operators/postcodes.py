@@ -1,8 +1,7 @@
 """Postcode enrichment: lookup keys, cache misses, stored geocoder answers, fill.
 
 Geocoder answers arrive as a table; the cache is a dimension table keyed by address
-key, where '' is a cached negative answer.  Only rows that lack a postcode take part in
-a join, so rows that already have one never move.
+key, where '' is a cached negative answer.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abodeflow.functions.jsonld import json_kind, parse_whole_json
 from abodeflow.functions.postcodes import address_key, format_postcode
 
 SOURCE_PAGE = "page"
@@ -38,11 +36,17 @@ def geocode_misses(raw: DataFrame, cache: DataFrame, location_name: str = "") ->
 
 
 def response_postcode(body):
-    """Postcode of the first place in a stored answer, formatted; '' otherwise."""
-    v = parse_whole_json(body)
-    path = "$[0].address.postcode"
-    value = F.try_variant_get(v, path, "string")
-    return F.when(json_kind(v, path) == "STRING", format_postcode(value)).otherwise(F.lit(""))
+    """Postcode of the first place in a stored answer, formatted; '' otherwise.
+
+    The answer must be one whole JSON array.  Keys may repeat; the last one counts.  Text after
+    the array is found by counting it inside another array and inside an object."""
+    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+    options = {"allowSingleQuotes": "false"}
+    first = F.get(F.from_json(body, "array<string>", options), 0)
+    value = F.from_json(first, "struct<address:struct<postcode:variant>>", options)["address"]["postcode"]
+    is_text = alone & body.rlike(r"^\s*\[\s*\{") & (F.schema_of_variant(value) == "STRING")
+    return F.when(is_text, format_postcode(F.try_variant_get(value, "$", "string"))).otherwise(F.lit(""))
 
 
 def load_geocode_responses(responses: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ def fill_postcodes(raw: DataFrame, cache: DataFrame, location_name: str = "") ->
     keyed = with_address_key(raw, location_name).withColumn(
         "_lookup", F.col("address_key").isNotNull()
     )
-    placeholder = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in raw.columns]).cast("string"))
+    placeholder = F.concat(F.lit("\u0000"), F.rand(1).cast("string"))
     keyed = keyed.withColumn("_key", F.coalesce(F.col("address_key"), placeholder))
     cached = cache.select(F.col("address_key").alias("_ckey"), F.col("postcode").alias("_cached"))
     joined = keyed.join(cached, (F.col("_key") == F.col("_ckey")) & F.col("_lookup"), "left")

@@ -12,24 +12,25 @@ from abodeflow.plans import (
     cleaning_jobs,
     discovery_jobs,
     extraction_jobs,
+    history_jobs,
     listing_jobs,
     postcode_jobs,
     stream_jobs,
 )
 
-_MODULES = (capture_jobs, cleaning_jobs, discovery_jobs, extraction_jobs, listing_jobs, postcode_jobs, stream_jobs)
-_HELPERS = {"saved_raw", "run_clean", "listing_ids_with_order", "ok_pages", "extracted_ok_pages",
-            "last_value", "raw_listing_rows", "stage_candidate_pages", "choose_pages", "listings_from_captures", "merge_into_cache"}
+_MODULES = (capture_jobs, cleaning_jobs, discovery_jobs, extraction_jobs, history_jobs, listing_jobs, postcode_jobs, stream_jobs)
+_HELPERS = {"saved_raw", "run_clean", "listing_ids_with_order", "extracted_ok_pages",
+            "last_value", "published_listings", "latest_listings", "store_pages", "raw_listing_rows", "listings_from_captures"}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Public jobs of the plan modules that take ``(spark, data_dir)``."""
+    """Public jobs of the plan modules that take ``(spark, data_dir)`` or ``(spark, path)``."""
     found = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or name in _HELPERS:
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            if params[:2] in (["spark", "data_dir"], ["spark", "path"]):
                 found[name] = fn
     return dict(sorted(found.items()))

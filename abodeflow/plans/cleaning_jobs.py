@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from abodeflow.functions.prices import parse_price_int
 from abodeflow.operators import clean, reports
 from abodeflow.schemas import RAW_COLUMNS
 from abodeflow.settings import CleanSettings, SiteSettings
-from abodeflow.sources.delimited import write_clean_csv
+from abodeflow.sources.delimited import read_raw_csv, write_clean_csv
 from abodeflow.sources.tables import read_table
 from abodeflow.sources.workspace import new_run_dir
 
@@ -58,6 +59,21 @@ def clean_saved_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned
 
 
+def clean_raw_file(spark: SparkSession, path: str, settings: CleanSettings = CleanSettings()) -> DataFrame:
+    """Clean a raw listing text file, or a folder of them, and write the clean table.
+
+    The file is UTF-8 with a header, commas and doubled quotes.  Columns are found by name, in
+    any order; others than the raw ones are ignored."""
+    try:
+        raw = read_raw_csv(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"There is no raw listing file at {path}") from None
+    cleaned, _, _ = run_clean(spark, raw, settings, "clean_raw_file")
+    return cleaned
+
+
 def reclean_with_settings(spark: SparkSession, data_dir: str, settings: CleanSettings = RECLEAN_SETTINGS) -> DataFrame:
     """Re-run cleaning on saved raw listings with other settings, in its own folder."""
     cleaned, _, _ = run_clean(spark, saved_raw(spark, data_dir), settings, "reclean_with_settings")

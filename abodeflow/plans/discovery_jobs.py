@@ -232,4 +232,5 @@ def plan_frontier(spark: SparkSession, data_dir: str, settings: CrawlSettings =
     valid = searches.where(discovery.url_check(F.col("url")) == "ok").select("search_id", "url")
     counted = first.join(valid, "search_id")
     leaves = bands.adaptive_price_bands(read_table(spark, data_dir, "asking_prices"), settings)
-    return discovery.plan_frontier(counted, leaves.select("search_id", "price_min", "price_max", "n"), settings, sample)
+    known = bands.with_default_bands(leaves.select("search_id", "price_min", "price_max", "n"), valid, settings)
+    return discovery.plan_frontier(counted, known, settings, sample)

@@ -38,17 +38,9 @@ def _one_per_capture(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def ok_pages(captures_df: DataFrame) -> DataFrame:
-    """Captures classified ok.  ``status = 200`` is stated on its own so the Parquet
-    scan can skip other rows before the body checks run."""
-    return captures_df.where(F.col("status") == 200).where(
-        captures.capture_outcome(F.col("status"), F.col("html")) == captures.OK
-    )
-
-
 def extracted_ok_pages(spark: SparkSession, data_dir: str, site: SiteSettings = SiteSettings()) -> DataFrame:
     """Every ok capture extracted, with its reject reason; one row per capture_id."""
-    pages = ok_pages(_captures(spark, data_dir))
+    pages = captures.ok_pages(_captures(spark, data_dir))
     out = extract.extract_pages(pages, site, keep=("capture_id", "run_id", "attempt", "fetched_at"))
     return _one_per_capture(out)
 
@@ -182,7 +174,7 @@ def raw_listing_rows(spark: SparkSession, data_dir: str, site: SiteSettings = Si
                      columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """The raw record of every usable ok page, or some columns of it (no files written).
     Only those columns are shuffled to drop delivery copies."""
-    out = extract.extract_pages(ok_pages(_captures(spark, data_dir)), site, keep=("capture_id",))
+    out = extract.extract_pages(captures.ok_pages(_captures(spark, data_dir)), site, keep=("capture_id",))
     return _one_per_capture(out.where(F.col("reject_reason").isNull()).select("capture_id", *columns))
 
 
@@ -201,7 +193,7 @@ def extract_raw_listings(spark: SparkSession, data_dir: str, site: SiteSettings
 
 def extraction_rejects(spark: SparkSession, data_dir: str, site: SiteSettings = SiteSettings()) -> DataFrame:
     """Ok pages that cannot give a listing, with the reason."""
-    pages = ok_pages(_captures(spark, data_dir))
+    pages = captures.ok_pages(_captures(spark, data_dir))
     parsed = extract.parse_pages(pages).select(
         "capture_id", "property_id", "run_id", extract.reject_reason().alias("reason")
     )
@@ -210,7 +202,7 @@ def extraction_rejects(spark: SparkSession, data_dir: str, site: SiteSettings =
 
 def debug_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each rejected page: which structures exist."""
-    pages = ok_pages(_captures(spark, data_dir)).where(F.col("html").isNotNull())
+    pages = captures.ok_pages(_captures(spark, data_dir)).where(F.col("html").isNotNull())
     parsed = extract.parse_pages(pages)
     cols = reports.debug_detail_columns()
     out = parsed.select(
@@ -232,8 +224,8 @@ def write_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_csv(spark, path)
 
 
-def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every captured page by kind and run, and return the archive as reloaded."""
+def store_pages(spark: SparkSession, data_dir: str) -> str:
+    """Store every captured page by kind and run; returns the archive's path."""
     detail = captures.drop_delivery_copies(_captures(spark, data_dir)).select(
         F.lit("detail").alias("kind"),
         F.col("capture_id").alias("page_id"),
@@ -254,4 +246,9 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = f"{new_run_dir(spark, 'archive_pages')}/pages"
     write_archive(detail.unionByName(search), path)
-    return read_archive(spark, path)
+    return path
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every captured page by kind and run, and return the archive as reloaded."""
+    return read_archive(spark, store_pages(spark, data_dir))

@@ -1,12 +1,12 @@
 """Full runs: captured detail pages to raw and clean listing tables.
 
 The run reads the capture log once for html: ok pages within the attempt limit are
-parsed where they are read; one grouped ``min_by`` picks the page each (run, listing)
-uses (dropping retries and delivery copies) and the result is written once.  The
-quarantine, the postcode fill and cleaning work from that table, so html never crosses
-a shuffle and the Python parser runs once per page.  Outputs land under the session's shared work folder:
+parsed where they are read and written without it.  Which page each (run, listing) uses is
+chosen on a few narrow columns of that table (dropping retries and delivery copies).  The
+quarantine, the postcode fill and cleaning work from the chosen rows, so html never crosses
+a shuffle.  Outputs land under the session's shared work folder:
 
-    picked/           the page each (run, listing) uses, parsed (raw columns + reject_reason)
+    extracted/        every candidate page, parsed (raw columns + reject_reason)
     rejects/          quarantined pages with their reason, by run
     raw/run_id=.../   the 28-column raw table per run (Parquet)
     clean/mode=.../run_ts=.../  the 21-column clean table per run (text with header)
@@ -16,25 +16,32 @@ a shuffle and the Python parser runs once per page.  Outputs land under the sess
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from abodeflow.functions.prices import band_number
-from abodeflow.operators import captures, clean, discovery, extract, postcodes
-from abodeflow.operators.captures import OK
+from abodeflow.operators import captures, clean, discovery, extract, market, postcodes
 from abodeflow.operators.current import CURRENT_COLUMNS, merge_runs
+from abodeflow.plans.extraction_jobs import store_pages
 from abodeflow.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 from abodeflow.settings import CleanSettings, CrawlSettings
+from abodeflow.sources.archive import read_archive
+from abodeflow.sources.delimited import write_clean_csv
+from abodeflow.sources.geocode_cache import refreshed_cache
 from abodeflow.sources.id_lists import read_id_list as id_list_from_lines
 from abodeflow.sources.id_lists import write_id_list
 from abodeflow.sources.run_output import write_run_output
 from abodeflow.sources.tables import read_table
-from abodeflow.sources.workspace import new_run_dir
+from abodeflow.sources.workspace import new_run_dir, written
 
 log = logging.getLogger(__name__)
 
+# Settings of the republishing example: a higher floor and obfuscated IDs.
+REPUBLISH_SETTINGS = CleanSettings(min_price=150000, xor_key=7997)
+
 
 @dataclass(frozen=True)
 class RunOutputs:
@@ -43,23 +50,31 @@ class RunOutputs:
     clean: DataFrame  # run_id + 21 clean columns
 
 
-def stage_candidate_pages(captures_df: DataFrame, crawl: CrawlSettings) -> DataFrame:
-    """Parse every ok capture within the attempt limit (delivery copies included)."""
-    pages = captures_df.where(F.col("attempt") <= crawl.max_attempts).where(F.col("status") == 200)
-    pages = pages.where(captures.capture_outcome(F.col("status"), F.col("html")) == OK)
-    return extract.extract_pages(pages, crawl.site, keep=("capture_id", "run_id", "attempt", "fetched_at"))
+def extract_once(pages: DataFrame, crawl: CrawlSettings, keep: tuple[str, ...], path: str) -> DataFrame:
+    """Parse pages where they are read, write the raw records to ``path`` and read them back,
+    each with its place there (``_file``, ``_row``)."""
+    extract.extract_pages(pages, crawl.site, keep=keep).write.mode("errorifexists").parquet(path)
+    stored = pages.sparkSession.read.parquet(path)
+    return stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
-def choose_pages(staged: DataFrame) -> DataFrame:
-    """Per (run, listing), the extracted row of the capture the run uses: smallest
-    attempt, then smallest capture_id.  One grouped ``min_by``: partial aggregation
-    collapses retries and delivery copies before the shuffle, so a listing fetched very
-    often costs one row per task."""
-    values = [c for c in staged.columns if c not in ("run_id", "property_id")]
-    chosen = F.min_by(F.struct(*values), F.struct("attempt", "capture_id"))
-    return staged.groupBy("run_id", "property_id").agg(chosen.alias("c")).select(
-        "run_id", "property_id", "c.*"
-    )
+def choose_rows(stored: DataFrame, groups: tuple[str, ...], best: Column, pick: Callable[[Column], Column] = F.min) -> DataFrame:
+    """The stored record of each group whose ``best`` is smallest (or what ``pick`` takes),
+    once if it is repeated.
+
+    Only the groups, ``best`` and the place of a record take part in the choice; the columns
+    of a record are read for the chosen ones."""
+    place = pick(F.struct(best.alias("best"), "_file", "_row"))
+    chosen = stored.groupBy(*groups).agg(place.alias("c")).select("c._file", "c._row")
+    return stored.join(chosen, ["_file", "_row"], "left_semi").drop("_file", "_row")
+
+
+def used_listings(captures_df: DataFrame, crawl: CrawlSettings, path: str) -> DataFrame:
+    """Per (run, listing), the raw record of the capture the run uses: smallest attempt, then
+    smallest capture_id, within the attempt limit.  All candidates are kept at ``path``."""
+    pages = captures.ok_pages(captures_df.where(F.col("attempt") <= crawl.max_attempts))
+    stored = extract_once(pages, crawl, ("capture_id", "run_id", "attempt", "fetched_at"), path)
+    return choose_rows(stored, ("run_id", "property_id"), F.struct("attempt", "capture_id"))
 
 
 def listings_from_captures(
@@ -73,8 +88,7 @@ def listings_from_captures(
 ) -> RunOutputs:
     """Run extraction, quarantine, postcode fill and cleaning; write every output."""
     out = new_run_dir(spark, job)
-    choose_pages(stage_candidate_pages(captures_df, crawl)).write.mode("errorifexists").parquet(f"{out}/picked")
-    picked = spark.read.parquet(f"{out}/picked")
+    picked = used_listings(captures_df, crawl, f"{out}/extracted")
 
     picked.where(F.col("reject_reason").isNotNull()).select(
         "capture_id", "property_id", "run_id", F.col("reject_reason").alias("reason")
@@ -103,6 +117,22 @@ def listings_from_captures(
     return RunOutputs(out, raw, cleaned.select("run_id", *CLEAN_COLUMNS))
 
 
+def published_listings(spark: SparkSession, data_dir: str, crawl: CrawlSettings = CrawlSettings(),
+                       cleaning: CleanSettings = CleanSettings()) -> DataFrame:
+    """The clean rows of every run as ``captures_to_listings`` returns them, for reports: no
+    table of a run is written."""
+    picked = used_listings(read_table(spark, data_dir, "listing_captures"), crawl, f"{new_run_dir(spark, 'published_listings')}/extracted")
+    filled = postcodes.fill_postcodes(
+        picked.where(F.col("reject_reason").isNull()), read_table(spark, data_dir, "geocode_cache"), crawl.site.location_name)
+    return clean.clean_listings(clean.blank_raw_to_null(filled), cleaning, keep=("run_id",))
+
+
+def latest_listings(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    """Some clean columns of each listing in the latest run that published it."""
+    rows = published_listings(spark, data_dir).groupBy("original_property_id").agg(F.max_by(F.struct(*columns), "run_id").alias("c"))
+    return written(rows.select("original_property_id", "c.*"), "latest_listings")
+
+
 def captures_to_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full run per crawl run: raw and clean listings with postcodes filled from the
     geocode cache."""
@@ -180,7 +210,7 @@ def upsert_current_listings(spark: SparkSession, data_dir: str, table: str | Non
 
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price changes of each listing between consecutive runs in which it was cleaned."""
-    clean_rows = captures_to_listings(spark, data_dir)
+    clean_rows = published_listings(spark, data_dir)
     per_run = clean_rows.select(
         "original_property_id", "run_id", F.col("price").cast("bigint").alias("price")
     ).dropDuplicates(["original_property_id", "run_id"])
@@ -198,7 +228,7 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listings_per_price_band(spark: SparkSession, data_dir: str, crawl: CrawlSettings = CrawlSettings()) -> DataFrame:
     """Published listings per run and default price band."""
-    clean_rows = captures_to_listings(spark, data_dir)
+    clean_rows = published_listings(spark, data_dir)
     priced = clean_rows.select("run_id", F.col("price").cast("bigint").alias("p"))
     banded = priced.withColumn("band_no", band_number(F.col("p"), crawl.price_breakpoints)).where(
         F.col("band_no").isNotNull()
@@ -220,6 +250,63 @@ def postcode_source_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes advertised under several listing IDs, with their agents and price range."""
+    return market.duplicate_homes(latest_listings(spark, data_dir, ("postal_code", "property_address", "broker_name", "price")))
+
+
+def district_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of listings, price range and medians by postcode district."""
+    return market.district_price_report(latest_listings(spark, data_dir, ("postal_code", "price", "square_footage")))
+
+
+def republish_archive(spark: SparkSession, data_dir: str, archive: str | None = None, settings: CleanSettings = REPUBLISH_SETTINGS,
+                      crawl: CrawlSettings = CrawlSettings()) -> DataFrame:
+    """Clean listings from archived pages alone: the newest usable page of each listing, over
+    all runs.  ``archive`` is the path of a page archive; without one, the captured pages are
+    archived first.  The raw table, the rejected pages and the clean table are written."""
+    pages = captures.ok_pages(read_archive(spark, archive or store_pages(spark, data_dir), kind="detail"))
+    out = new_run_dir(spark, "republish_archive")
+    stored = extract_once(pages, crawl, ("page_id", "run_id", "fetched_at"), f"{out}/extracted")
+    usable = F.col("reject_reason").isNull()
+    stored.where(~usable).select("page_id", "property_id", "run_id", F.col("reject_reason").alias("reason")).write.parquet(f"{out}/rejects")
+
+    newest = choose_rows(stored.where(usable), ("property_id",), F.struct("fetched_at", "page_id"), F.max)
+    filled = postcodes.fill_postcodes(newest, read_table(spark, data_dir, "geocode_cache"), crawl.site.location_name)
+    filled.select("page_id", "run_id", *RAW_COLUMNS).write.parquet(f"{out}/raw")
+    raw = spark.read.parquet(f"{out}/raw")
+    cleaned = clean.clean_listings(clean.blank_raw_to_null(raw), settings, keep=("page_id", "run_id"))
+    log.info("clean rows written: %d", write_clean_csv(cleaned, f"{out}/clean"))
+    return cleaned
+
+
+def backfill_postcodes(spark: SparkSession, data_dir: str, cache_table: str | None = None, crawl: CrawlSettings = CrawlSettings(),
+                       cleaning: CleanSettings = CleanSettings()) -> DataFrame:
+    """Bring the lasting geocode cache up to date, then look up the listings of each run that
+    have an address but no postcode.
+
+    One row a listing and run: its lookup key, its postcode ('' when there is none), whether
+    the key was in the supplied cache, only among the answers or in neither, and whether the
+    listing can now be published.  The clean rows of those are written, and so are the keys
+    that still need an answer."""
+    known = refreshed_cache(spark, data_dir, cache_table)
+    out = new_run_dir(spark, "backfill_postcodes")
+    picked = used_listings(read_table(spark, data_dir, "listing_captures"), crawl, f"{out}/extracted")
+    lacking = picked.where(F.col("reject_reason").isNull() & postcodes.needs_lookup())
+    keyed = postcodes.with_address_key(lacking, crawl.site.location_name)
+    filled = keyed.join(known, "address_key", "left").withColumn("postal_code_raw", F.coalesce("postcode", F.lit("")))
+    ready = clean.blank_raw_to_null(filled)
+    passes = clean.filter_flags(ready, cleaning)[clean.FUNNEL_STEPS[-1]]
+    looked_up = written(ready.withColumn("publishable", F.coalesce(passes, F.lit(False))), "looked_up_listings")
+
+    write_run_output(clean.clean_listings(looked_up.where("publishable"), cleaning, keep=("run_id",)), f"{out}/clean", "backfill", F.col("run_id"), CLEAN_COLUMNS)
+    unanswered = looked_up.where(F.col("origin").isNull() & F.col("address_key").isNotNull())
+    unanswered.select("address_key").distinct().write.parquet(f"{out}/unanswered_keys")
+    return looked_up.select(
+        "run_id", "property_id", F.coalesce("address_key", F.lit("")).alias("address_key"), F.coalesce("postcode", F.lit("")).alias("postcode"),
+        F.coalesce("origin", F.lit("none")).alias("answered_by"), "publishable")
+
+
 def read_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded ID files as an ordered ID list."""
     return id_list_from_lines(read_table(spark, data_dir, "id_file_lines"))

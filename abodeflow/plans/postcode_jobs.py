@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abodeflow.operators import clean, postcodes
 from abodeflow.plans.extraction_jobs import raw_listing_rows
 from abodeflow.settings import SiteSettings
+from abodeflow.sources.geocode_cache import refreshed_cache
 from abodeflow.sources.tables import read_table
-from abodeflow.sources.workspace import new_run_dir
 
 # Example key of the obfuscation job.
 EXAMPLE_XOR_KEY = 7997
@@ -38,27 +36,9 @@ def fill_postcodes(spark: SparkSession, data_dir: str, site: SiteSettings = Site
     return filled.select("capture_id", "postal_code_raw", F.col("postcode_source").alias("source"))
 
 
-def refresh_geocode_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert-only merge of geocoder answers into the cache table."""
-    cache = read_table(spark, data_dir, "geocode_cache")
-    responses = read_table(spark, data_dir, "geocode_responses")
-    table = f"{new_run_dir(spark, 'refresh_geocode_cache')}/geocode_cache"
-    cache.select("address_key", "postcode").write.mode("errorifexists").parquet(table)
-    merge_into_cache(spark, table, responses)
-    return spark.read.parquet(table).select("address_key", "postcode")
-
-
-def merge_into_cache(spark: SparkSession, table: str, responses: DataFrame) -> int:
-    """Append only keys the cache table does not hold yet; existing keys, negative
-    answers included, are never rewritten.  Re-running adds nothing.  Returns the
-    number of keys added."""
-    current = spark.read.parquet(table)
-    new = postcodes.new_cache_entries(current, responses)
-    staged = f"{table}_incoming/{uuid.uuid4().hex}"
-    new.write.mode("errorifexists").parquet(staged)
-    added = spark.read.parquet(staged)
-    added.write.mode("append").parquet(table)
-    return added.count()
+def refresh_geocode_cache(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Insert-only merge of geocoder answers into the lasting cache table."""
+    return refreshed_cache(spark, data_dir, table).select("address_key", "postcode")
 
 
 def obfuscate_ids(spark: SparkSession, data_dir: str, key: int = EXAMPLE_XOR_KEY) -> DataFrame:

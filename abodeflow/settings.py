@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import inspect
+from collections.abc import Callable
+from dataclasses import dataclass, field, fields, is_dataclass, replace
 
 # Price breakpoints of the search bands; the trailing None is the open end.
 # 24 bands: 100k to 1M by 100k; 1.25M, 1.5M, 1.75M, 2M; 2.5M, 3M, 3.5M, 4M;
@@ -57,3 +59,34 @@ class CrawlSettings:
         """``(band_no, price_min, price_max)`` for adjacent breakpoints; band_no from 1."""
         points = self.price_breakpoints
         return [(i + 1, points[i], points[i + 1]) for i in range(len(points) - 1)]
+
+
+def with_values(settings, values: dict):
+    """``settings`` with some fields changed; fields that hold settings take a dict."""
+    own = {f.name: getattr(settings, f.name) for f in fields(settings)}
+    changed = {}
+    for name, value in values.items():
+        if is_dataclass(own[name]):
+            value = with_values(own[name], value)
+        changed[name] = tuple(value) if isinstance(own[name], tuple) else value
+    return replace(settings, **changed)
+
+
+def job_arguments(job: Callable, values: dict) -> dict:
+    """Keyword arguments for a job from settings by name: its own parameters, and fields of
+    the settings it takes.  A name that the job doesn't know is an error."""
+    arguments, known = {}, set()
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        if is_dataclass(parameter.default):
+            names = {f.name for f in fields(parameter.default)}
+            own = {name: value for name, value in values.items() if name in names}
+            if own:
+                arguments[parameter.name] = with_values(parameter.default, own)
+            known |= names
+        else:
+            if parameter.name in values:
+                arguments[parameter.name] = values[parameter.name]
+            known.add(parameter.name)
+    if unknown := sorted(set(values) - known):
+        raise ValueError(f"{job.__name__} has no setting {', '.join(unknown)}; it has: {', '.join(sorted(known)) or 'none'}")
+    return arguments

@@ -7,11 +7,12 @@ import bisect
 import json
 import math
 import os
-import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from abodeflow.functions.postcodes import address_key
 from abodeflow.plans import (
     capture_jobs,
     discovery_jobs,
@@ -67,14 +68,12 @@ def test_approx_price_quantiles(spark, d):
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
-def python_key(address):
-    return re.sub(r"\s*[A-Z]{1,2}\d[A-Z\d]?\s*$", "", address.strip(), flags=re.IGNORECASE).strip()
-
-
 def test_geocode_misses_and_fill(spark, d):
     raw = [r.asDict() for r in extraction_jobs.extract_raw_listings(spark, d).collect()]
     cache = {r["address_key"]: r["postcode"] for r in table(d, "geocode_cache")}
-    keys = {python_key(r["property_address"]) for r in raw if r["postal_code_raw"] == "" and r["property_address"] != ""}
+    addresses = spark.createDataFrame([(r["property_address"],) for r in raw], "a string").distinct()
+    key_of = {r.a: r.k for r in addresses.select("a", address_key(F.col("a")).alias("k")).collect()}
+    keys = {key_of[r["property_address"]] for r in raw if r["postal_code_raw"] == ""}
     want = {k for k in keys if k and k not in cache}
     assert {r.address_key for r in postcode_jobs.geocode_misses(spark, d).collect()} == want
 
@@ -84,7 +83,7 @@ def test_geocode_misses_and_fill(spark, d):
         if r["postal_code_raw"] != "":
             expect = (r["postal_code_raw"], "page")
         else:
-            key = python_key(r["property_address"]) if r["property_address"] != "" else ""
+            key = key_of[r["property_address"]]
             expect = (cache[key], "cache") if key and key in cache else ("", "none")
         assert filled[r["capture_id"]] == expect
 
@@ -144,8 +143,9 @@ def test_postcode_sources(spark, d):
     accepted = extraction_jobs.extract_raw_listings(spark, d).join(chosen, "capture_id").count()
     assert clean_total == accepted
     for (run, source), (n, empty) in got.items():
-        assert (source != "none") or empty == n
-        assert (source != "page") or empty == 0
+        assert source == "cache" or empty == 0  # only a cached answer can be an empty postcode
+    assert sum(empty for _, empty in got.values()) == sum(
+        r.source == "cache" and r.postal_code_raw == "" for r in postcode_jobs.fill_postcodes(spark, d).join(chosen, "capture_id").collect())
 
 
 def test_write_raw_listings_round_trip(spark, d):

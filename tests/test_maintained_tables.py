@@ -13,7 +13,7 @@ from abodeflow.functions.prices import parse_price_int
 from abodeflow.operators.current import VALUE_COLUMNS, merge_runs
 from abodeflow.operators.discovery import printed_count
 from abodeflow.operators.extract import scrape_timestamp
-from abodeflow.plans.postcode_jobs import merge_into_cache
+from abodeflow.sources.geocode_cache import FROM_CACHE, add_answers, add_entries, read_cache
 from abodeflow.sources.workspace import work_root
 
 
@@ -34,12 +34,14 @@ def test_current_listings_take_runs_one_after_another(spark, tmp_path):
 
 def test_geocode_cache_takes_answers_again(spark, tmp_path):
     table = f"{tmp_path}/cache"
-    spark.createDataFrame([("a", "AB1 2CD")], "address_key string, postcode string").write.parquet(table)
+    supplied = spark.createDataFrame([("a", "AB1 2CD"), ("none", "")], "address_key string, postcode string")
+    assert [add_entries(spark, table, supplied, FROM_CACHE) for _ in range(2)] == [2, 0]
     now = datetime.datetime(2026, 1, 5)
-    for key, added in (("b", 1), ("c", 1), ("c", 0)):
+    for key, added in (("b", 1), ("c", 1), ("c", 0), ("none", 0)):
         answer = spark.createDataFrame([(key, '[{"address":{"postcode":"ab12ce"}}]', now)], "address_key string, body string, received_at timestamp_ntz")
-        assert merge_into_cache(spark, table, answer) == added
-    assert {tuple(r) for r in spark.read.parquet(table).collect()} == {("a", "AB1 2CD"), ("b", "AB1 2CE"), ("c", "AB1 2CE")}
+        assert add_answers(spark, table, answer) == added
+    assert {tuple(r) for r in read_cache(spark, table).collect()} == {
+        ("a", "AB1 2CD", "cache"), ("none", "", "cache"), ("b", "AB1 2CE", "answer"), ("c", "AB1 2CE", "answer")}
 
 
 @pytest.mark.parametrize(("text", "whole"), [

@@ -38,7 +38,7 @@ def test_full_run_outputs(spark, sf001):
         spark, read_table(spark, sf001, "listing_captures"), read_table(spark, sf001, "geocode_cache")
     )
     out = result.folder
-    for sub in ("picked", "rejects", "raw", "clean", "counters"):
+    for sub in ("extracted", "rejects", "raw", "clean", "counters"):
         assert os.path.isdir(os.path.join(out, sub)), sub
     clean_dirs = glob.glob(f"{out}/clean/mode=full/run_ts=*")
     assert clean_dirs

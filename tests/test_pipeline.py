@@ -5,36 +5,23 @@ up for the test)."""
 from __future__ import annotations
 
 import os
-import re
 import tempfile
 
 import duckdb
 from pyspark.sql import functions as F
 
 from abodeflow.operators.current import merge, read_current
-from abodeflow.plans import capture_jobs, cleaning_jobs, extraction_jobs, listing_jobs
+from abodeflow.plans import capture_jobs, cleaning_jobs, extraction_jobs, listing_jobs, postcode_jobs
 from abodeflow.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 from tests.conftest import data_root, norm
 
 
-def python_address_key(address: str) -> str:
-    key = re.sub(r"\s*[A-Z]{1,2}\d[A-Z\d]?\s*$", "", address.strip(), flags=re.IGNORECASE).strip()
-    return key
-
-
 def test_full_run_equals_composition_of_parts(spark):
     data_dir = os.path.join(data_root(), "sf0.01")
     chosen = capture_jobs.resolve_attempts(spark, data_dir).where("resolved = 'ok'").select("run_id", "capture_id")
     raw = extraction_jobs.extract_raw_listings(spark, data_dir).join(chosen, "capture_id").toPandas()
-    cache = dict(
-        (r.address_key, r.postcode)
-        for r in spark.read.parquet(os.path.join(data_dir, "geocode_cache.parquet")).collect()
-    )
-    for i, row in raw.iterrows():
-        if row["postal_code_raw"] == "" and row["property_address"] != "":
-            key = python_address_key(row["property_address"])
-            if key and key in cache:
-                raw.at[i, "postal_code_raw"] = cache[key]
+    filled = {r.capture_id: r.postal_code_raw for r in postcode_jobs.fill_postcodes(spark, data_dir).collect()}
+    raw["postal_code_raw"] = raw["capture_id"].map(filled)
     want = []
     for run_id, part in raw.groupby("run_id"):
         con = duckdb.connect()
