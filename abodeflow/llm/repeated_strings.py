@@ -275,13 +275,16 @@ def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
     """``text_id`` and ``spans`` (``start``, ``end``, not joined) of every text with a string
     of ``min_bytes`` that also starts elsewhere in the collection.
 
-    ``texts``: ``text_id`` is a hash of the text and ``row`` one of id and text; ``data`` is
-    its bytes and ``size`` their number.
+    ``texts``: ``text_id`` and ``check`` are two hashes of the text and ``row`` one of id and
+    text; ``data`` is its bytes and ``size`` their number.
     """
-    # Equal texts are searched once; each repeats as a whole.
+    # Equal texts are searched once; each repeats as a whole.  If one ``text_id`` stands for
+    # different texts, they can't be told apart later and are left whole.
+    same = F.struct("check", "size")
     once = written(
-        texts.groupBy("text_id").agg(F.min("row").alias("row"), F.count("*").alias("copies"), F.min("size").alias("size"))
-        .where(F.col("size") >= min_bytes), "texts")
+        texts.groupBy("text_id").agg(
+            F.min("row").alias("row"), F.count("*").alias("copies"), F.min("size").alias("size"), (F.min(same) == F.max(same)).alias("equal"))
+        .where((F.col("size") >= min_bytes) & F.col("equal")), "texts")
     found = anchors(texts, min_bytes)
     repeated = found.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
     places = (
@@ -344,20 +347,25 @@ def without_spans(data: Column, spans: Column) -> Column:
     return cut.asNondeterministic()(data, spans)
 
 
+def text_hash(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
 def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """``docs`` with ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans`` for the UTF-8 bytes
     of ``text``.
 
     Every byte covered by a string of ``min_bytes`` bytes that also starts anywhere else in
     the collection is removed, in all its places.  Strings are judged on the input and never
-    cross documents.  ``kept`` is binary, as a cut may split a character.  Null texts count
+    cross documents.  Should two different texts have the same 64-bit hash, which about one
+    pair in 10^19 has, both stay whole.  ``kept`` is binary, as a cut may split a character.  Null texts count
     as empty; a repeated row is a document of its own, so its text repeats.  Other columns
     stay as they are; those named like the new ones are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    text_id = F.xxhash64(text).alias("text_id")
+    text_id = text_hash(text).alias("text_id")
     texts = docs.select(
-        text_id, F.xxhash64("doc_id", text).alias("row"), text.cast("binary").alias("data"), F.octet_length(text).cast("long").alias("size"))
+        text_id, F.xxhash64(F.lit(1), text).alias("check"), F.xxhash64("doc_id", text).alias("row"), text.cast("binary").alias("data"), F.octet_length(text).cast("long").alias("size"))
     spans = repeated_spans(texts, min_bytes)
     own = F.struct(*docs.columns).alias("_row")
     joined = docs.select(own, text_id).join(spans, "text_id", "left")

@@ -232,3 +232,10 @@ def test_larger_groups_share_a_shard(spark):
     assert split_groups(spark, [20] * 108 + [1] * 240, 24) == 0
     # Only the group that is more than a shard can hold is split.
     assert split_groups(spark, [800] + [20] * 60 + [2] * 200, 24) == 1
+
+
+def test_texts_with_equal_hashes_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(repeated_strings, "text_hash", lambda text: F.length(text).cast("long"))
+    texts = ["a" * 150 + "b" * 150, "c" * 150 + "d" * 150, "ef" * 200, "ef" * 200]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.kept.decode() for r in repeated_strings.remove_repeats(docs).collect()} == {0: texts[0], 1: texts[1], 2: "", 3: ""}
