@@ -21,8 +21,8 @@ from abodeflow.sources.workspace import written
 
 
 def row_key() -> Column:
-    """Tells documents apart that share an id or have none."""
-    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+    """Tells documents apart that share an id or have none, by a hash of 128 bits."""
+    return F.md5(F.to_json(F.struct("doc_id", "text")).cast("binary"))
 
 
 def has_letters(text: Column) -> Column:
@@ -56,10 +56,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return keyed.join(others, "_row", "left_anti").withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*docs.columns)
 
 
+def without_broken_characters(data: Column) -> Column:
+    """Bytes as text, without what is left of characters that were cut through.  Characters
+    U+FFFD of the text itself stay: they are set aside as a code that no text uses."""
+    own, aside = F.lit("\ufffd"), F.lit("\ufdd0")
+    return F.replace(F.replace(F.make_valid_utf8(F.replace(data.cast("string"), own, aside)), own, F.lit("")), aside, own)
+
+
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes strings of 200 bytes found elsewhere, with characters that a cut splits.
     Documents of which no word is left go; ``n_chars`` follows the text."""
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    text = without_broken_characters(F.col("kept"))
     cut = remove_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
