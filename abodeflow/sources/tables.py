@@ -17,6 +17,9 @@ TABLES = (
     "geocode_cache",
     "saved_raw_listings",
     "id_file_lines",
+    "large_searches",
+    "large_search_prices",
+    "large_search_pages",
 )
 
 
