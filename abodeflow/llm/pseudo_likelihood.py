@@ -22,16 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, StructType
 
+from abodeflow.llm.sums import tree_sum
 from abodeflow.sources.workspace import written
 
-COMMON_WORDS = 448
+SIDE = 32
+CLASSES = SIDE * SIDE  # the class c is member c % SIDE of group c // SIDE
 ENDINGS = 64
-CLASSES = COMMON_WORDS + ENDINGS
+COMMON_WORDS = CLASSES - ENDINGS
 OUTSIDE = CLASSES  # stands for places before the first and after the last word
 OFFSETS = (-3, -2, -1, 1, 2, 3)
 WIDTH = 24
-BATCH = 512
-BLOCK = 4096
+BATCH = 512  # places of a training step
+SCORED = 4096  # places scored at once
 KNOWN_WORDS = 300_000
 
 
@@ -74,58 +76,90 @@ def ending(word: bytes) -> int:
 
 @dataclass
 class Network:
-    """``inputs[k]`` embeds the word at ``OFFSETS[k]``; their sum, through tanh, is read out
-    by ``outputs``."""
+    """``inputs[k]`` embeds the class at ``OFFSETS[k]``; tanh of their sum, and a constant one,
+    are read out in two steps: ``outputs[0]`` chooses a group of classes, ``outputs[1 + g]`` a
+    member of group ``g``.  So a place needs the scores of two short lists, not of all classes."""
 
     inputs: np.ndarray
     outputs: np.ndarray
-    bias: np.ndarray
 
     @staticmethod
     def start(seed: int = 1) -> Network:
         draw = np.random.default_rng(seed).normal
-        return Network(draw(0, 0.1, (len(OFFSETS), CLASSES + 1, WIDTH)).astype(np.float32),
-                       draw(0, 0.1, (WIDTH, CLASSES)).astype(np.float32), np.zeros(CLASSES, dtype=np.float32))
+        outputs = draw(0, 0.1, (1 + SIDE, WIDTH + 1, SIDE)).astype(np.float32)
+        outputs[:, -1] = 0
+        return Network(draw(0, 0.1, (len(OFFSETS), CLASSES + 1, WIDTH)).astype(np.float32), outputs)
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([self.inputs.ravel(), self.outputs.ravel(), self.bias])
+        return np.concatenate([self.inputs.ravel(), self.outputs.ravel()])
 
     @staticmethod
     def of(flat: np.ndarray) -> Network:
-        first = len(OFFSETS) * (CLASSES + 1) * WIDTH
-        second = first + WIDTH * CLASSES
-        return Network(flat[:first].reshape(len(OFFSETS), CLASSES + 1, WIDTH).copy(), flat[first:second].reshape(WIDTH, CLASSES).copy(), flat[second:].copy())
+        end = len(OFFSETS) * (CLASSES + 1) * WIDTH
+        return Network(flat[:end].reshape(len(OFFSETS), CLASSES + 1, WIDTH).copy(), flat[end:].reshape(1 + SIDE, WIDTH + 1, SIDE).copy())
 
     def _hidden(self, around: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.inputs[k][around[k]] for k in range(len(OFFSETS))))
+        hidden = np.ones((around.shape[1], WIDTH + 1), dtype=np.float32)
+        np.tanh(sum(self.inputs[k][around[k]] for k in range(len(OFFSETS))), out=hidden[:, :-1])
+        return hidden
+
+    def _choices(self, hidden: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+        """Probabilities of all groups and of all members of each word's group, and the places
+        of each group.  ``words`` must be sorted."""
+        ends = np.searchsorted(words, np.arange(SIDE + 1) * SIDE).tolist()
+        spans = [(1 + g, slice(ends[g], ends[g + 1])) for g in range(SIDE) if ends[g] < ends[g + 1]]
+        members = np.empty((len(words), SIDE), dtype=np.float32)
+        for table, span in spans:
+            np.matmul(hidden[span], self.outputs[table], out=members[span])
+        return softmax(hidden @ self.outputs[0]), softmax(members), spans
 
     def log_probabilities(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Of each word, given the words around it."""
-        scores = self._hidden(around) @ self.outputs + self.bias
-        own = scores[np.arange(len(words)), words]
-        top = scores.max(axis=1)
-        scores -= top[:, None]
-        np.exp(scores, out=scores)
-        return own - top - np.log(scores.sum(axis=1))
+        order = np.argsort(words, kind="stable")
+        words = words[order]
+        groups, members, _ = self._choices(self._hidden(around[:, order]), words)
+        rows, found = np.arange(len(words)), np.empty(len(words), dtype=np.float32)
+        found[order] = np.log(groups[rows, words // SIDE]) + np.log(members[rows, words % SIDE])
+        return found
 
     def learn(self, around: np.ndarray, words: np.ndarray, squares: Network, rate: float) -> None:
         """One step of gradient descent with per-parameter rates (``squares`` sums them)."""
+        order, rows = np.argsort(words, kind="stable"), np.arange(len(words))
+        around, words = around[:, order], words[order]
         hidden = self._hidden(around)
-        scores = hidden @ self.outputs + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        np.exp(scores, out=scores)
-        scores /= scores.sum(axis=1, keepdims=True)
-        scores[np.arange(len(words)), words] -= 1
-        scores /= len(words)
-        back = (scores @ self.outputs.T) * (1 - hidden**2)
-        for value, total, slope in ((self.outputs, squares.outputs, hidden.T @ scores), (self.bias, squares.bias, scores.sum(axis=0))):
-            total += slope**2
-            value -= rate * slope / np.sqrt(total + 1e-8)
+        groups, members, spans = self._choices(hidden, words)
+        for chances, own in ((groups, words // SIDE), (members, words % SIDE)):
+            chances[rows, own] -= 1
+            chances /= len(words)
+        back, slope = np.empty_like(hidden), np.zeros_like(self.outputs)
+        np.matmul(hidden.T, groups, out=slope[0])
+        for table, span in spans:
+            np.matmul(members[span], self.outputs[table].T, out=back[span])
+            np.matmul(hidden[span].T, members[span], out=slope[table])
+        back += groups @ self.outputs[0].T
+        descend(self.outputs, squares.outputs, slice(None), slope, rate)
+        back = (back * (1 - hidden**2))[:, :-1]
         for k in range(len(OFFSETS)):
-            cells = (around[k][:, None] * WIDTH + np.arange(WIDTH)).ravel()
-            slope = np.bincount(cells, back.ravel(), minlength=self.inputs[k].size).astype(np.float32).reshape(self.inputs[k].shape)
-            squares.inputs[k] += slope**2
-            self.inputs[k] -= rate * slope / np.sqrt(squares.inputs[k] + 1e-8)
+            used, own = np.unique(around[k], return_inverse=True)
+            cells = (own[:, None] * WIDTH + np.arange(WIDTH)).ravel()
+            slope = np.bincount(cells, back.ravel(), minlength=used.size * WIDTH).astype(np.float32).reshape(-1, WIDTH)
+            descend(self.inputs[k], squares.inputs[k], used, slope, rate)
+
+
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """Probabilities in each row, in place.  None is zero, so that all have a logarithm."""
+    scores -= scores.max(axis=1, keepdims=True)
+    np.exp(np.maximum(scores, -30, out=scores), out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores
+
+
+def descend(values: np.ndarray, squares: np.ndarray, used: np.ndarray | slice, slope: np.ndarray, rate: float) -> None:
+    """Moves the ``used`` rows of ``values`` against their ``slope``; no other row has one."""
+    total = squares[used] + slope * slope
+    squares[used] = total
+    total += 1e-8
+    values[used] -= rate * slope / np.sqrt(total)
 
 
 def lay_out(texts: list[bytes]) -> np.ndarray:
@@ -220,14 +254,16 @@ def train(docs: DataFrame, rounds: int = 2, rate: float = 0.1) -> Network:
     """A network trained once on every place of the documents; ``docs`` has their ``classes``.
 
     In each round all tasks start from the same parameters.  Their results are weighted by
-    the number of places and summed on the executors, a block of parameters at a time.
+    the number of places and summed on the executors.
     """
     spark, docs = docs.sparkSession, docs.select("classes")
     flat = Network.start().flat()
+    tasks = docs.select(F.spark_partition_id().alias("task")).distinct().count()
     for turn in range(rounds):
         current = spark.sparkContext.broadcast(flat)
 
-        def improve(batches: Iterator[pa.RecordBatch], turn: int = turn, current=current) -> Iterator[pa.RecordBatch]:
+        def improve(batches: Iterator[pa.RecordBatch], turn: int = turn, current=current) -> np.ndarray:
+            """The task's parameters times its places, and the number of these."""
             network, squares, places = Network.of(current.value), Network.of(np.zeros_like(current.value)), 0
             for batch in batches:
                 laid = lay_out(batch.column(0).to_pylist())
@@ -236,34 +272,14 @@ def train(docs: DataFrame, rounds: int = 2, rate: float = 0.1) -> Network:
                     if len(words):
                         network.learn(around, words, squares, rate)
                         places += len(words)
-            if places:
-                yield _blocks(network.flat().astype(np.float64) * places, places)
+            return np.append(network.flat().astype(np.float64) * places, places)
 
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums: dict[int, np.ndarray] = {}
-            weights: Counter[int] = Counter()
-            for batch in batches:
-                for block, weight, values in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    sums[block] = sums.get(block, 0) + np.frombuffer(values)
-                    weights[block] += weight
-            for block, total in sums.items():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), pa.array([weights[block]]), pa.array([total.tobytes()], type=pa.binary())], names=["block", "places", "values"])
-
-        schema = "block long, places long, values binary"
-        summed = docs.mapInArrow(improve, schema).repartition("block").mapInArrow(add, schema).collect()
-        if summed:
-            flat = np.concatenate([np.frombuffer(r["values"]) / r["places"] for r in sorted(summed)]).astype(np.float32)
+        total = tree_sum(docs, improve, [math.ceil(math.sqrt(tasks)), 1])
+        if total is not None and total[-1]:
+            flat = (total[:-1] / total[-1]).astype(np.float32)
     return Network.of(flat)
 
 
-def _blocks(flat: np.ndarray, places: int) -> pa.RecordBatch:
-    parts = [flat[k : k + BLOCK].tobytes() for k in range(0, len(flat), BLOCK)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(range(len(parts)), type=pa.int64()), pa.array([places] * len(parts), type=pa.int64()), pa.array(parts, type=pa.binary())],
-        names=["block", "places", "values"])
-
-
 def pseudo_likelihood(classes: Column, network: Network) -> Column:
     """Struct ``n_words`` and ``log_likelihood`` for the classes of texts."""
 
@@ -271,7 +287,7 @@ def pseudo_likelihood(classes: Column, network: Network) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         texts = texts.to_pylist()
         laid, sizes = lay_out(texts), np.array([len(text) // 2 for text in texts], dtype=np.int64)
-        found = [network.log_probabilities(*windows(laid, np.arange(k, min(k + BATCH, len(laid))))) for k in range(0, len(laid), BATCH)]
+        found = [network.log_probabilities(*windows(laid, np.arange(k, min(k + SCORED, len(laid))))) for k in range(0, len(laid), SCORED)]
         ends = np.cumsum(sizes)
         values = np.concatenate(found)
         sums = [float(values[end - size : end].sum(dtype=np.float64)) for end, size in zip(ends, sizes, strict=True)]
@@ -284,8 +300,10 @@ def score_documents(docs: DataFrame, rounds: int = 2) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` and ``per_word`` for every row of ``docs``.
 
     Words are split at ASCII white space and compared without the case of A-Z.  The model
-    is trained on ``docs`` itself.  Texts without words have a sum of 0 and a null mean.
-    Repeated rows score alike; other columns are left out.
+    is trained on ``docs`` itself, by every task on its own rows, so scores differ slightly when
+    the table is cut into other partitions.  Texts without words have a sum of 0 and a null
+    mean.  Repeated rows score alike; other columns are left out.  A text of any length is
+    trained on and scored in steps of a fixed number of places.
     """
     words = count_words(docs)
     read = read_words(docs, list_words(words))

@@ -34,6 +34,7 @@ def tree_sum(table: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.
 
     sums = table.mapInArrow(of_rows, "type string, total binary")
     for width in branches:
-        sums = sums.repartition(width, F.rand(1)).mapInArrow(of_totals, "type string, total binary")
+        dealt = sums.repartition(width, F.rand(1)) if width > 1 else sums.repartition(1)
+        sums = dealt.mapInArrow(of_totals, "type string, total binary")
     parts = [np.frombuffer(row.total, row.type) for row in sums.collect()]
     return np.sum(parts, axis=0) if parts else None

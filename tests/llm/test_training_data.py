@@ -17,7 +17,7 @@ from abodeflow.llm.components import connected_components
 from abodeflow.llm.contamination import find_contamination, words_of
 from abodeflow.llm.conversations import format_conversations
 from abodeflow.llm.languages import identify_languages
-from abodeflow.llm.pseudo_likelihood import class_shares, count_words, lay_out, list_words, read_words, score_documents, step_places, train, windows
+from abodeflow.llm.pseudo_likelihood import CLASSES, COMMON_WORDS, OFFSETS, Network, class_shares, count_words, lay_out, list_words, read_words, score_documents, step_places, train, windows
 from abodeflow.llm.repetition import judge_repetition
 from abodeflow.llm.sharding import assign_shards
 from abodeflow.llm.token_counts import UnigramCounter, count_tokens, rank_scores
@@ -164,6 +164,36 @@ def test_model_prefers_real_word_order(spark, sf001):
     assert np.mean(better) > 0.6
 
 
+def test_probabilities_of_all_classes_sum_to_one():
+    draw = np.random.default_rng(2)
+    network, squares = Network.start(), Network.of(np.zeros_like(Network.start().flat()))
+    around, words = draw.integers(0, CLASSES + 1, (len(OFFSETS), 512)), draw.integers(0, CLASSES, 512)
+    before = network.log_probabilities(around, words).mean()
+    for _ in range(20):
+        network.learn(around, words, squares, 0.1)
+    assert network.log_probabilities(around, words).mean() > before + 1
+    for place in range(5):
+        same = np.repeat(around[:, [place]], CLASSES, axis=1)
+        assert np.exp(network.log_probabilities(same, draw.permutation(CLASSES))).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_learning_follows_the_slope():
+    """One step moves each parameter against the slope found by small differences."""
+    draw = np.random.default_rng(3)
+    around, words = draw.integers(0, CLASSES + 1, (len(OFFSETS), 40)), draw.integers(0, CLASSES, 40)
+    start = Network.start()
+    squares = Network.of(np.zeros_like(start.flat()))
+    Network.of(start.flat()).learn(around, words, squares, 0.1)
+    size = np.sqrt(squares.flat())
+    for cell in [*np.argsort(-size)[:10], *draw.choice(np.flatnonzero(size > 1e-3), 10)]:
+        losses = []
+        for step in (-0.02, 0.02):
+            moved = start.flat()
+            moved[cell] += step
+            losses.append(-Network.of(moved).log_probabilities(around, words).astype(np.float64).mean())
+        assert abs(losses[1] - losses[0]) / 0.04 == pytest.approx(size[cell], rel=0.05, abs=2e-4)
+
+
 @pytest.mark.parametrize("places", [0, 5, 513, 20_000])
 def test_every_place_is_trained_on_once(places):
     steps = [step for turn in range(2) for step in step_places(places, turn, 2)]
@@ -179,11 +209,11 @@ def test_random_letters_score_below_real_text(spark, sf001):
     assert np.mean([scores[-1 - k] > scores[k] for k in scores if -1 - k in scores and k >= 0]) < 0.05
 
 
-@pytest.mark.parametrize("known", [300_000, 460, 0])
+@pytest.mark.parametrize("known", [300_000, COMMON_WORDS + 12, 0])
 def test_shares_within_classes_follow_word_counts(spark, monkeypatch, known):
     monkeypatch.setattr(pseudo_likelihood, "KNOWN_WORDS", known)
     rare = {f"{k}ing".encode(): 1 + k % 5 for k in range(40)}
-    texts = [" ".join(f"w{k}" for k in range(448))] * 9 + [" ".join(w.decode() for w, n in rare.items() if n > k) for k in range(5)]
+    texts = [" ".join(f"w{k}" for k in range(COMMON_WORDS))] * 9 + [" ".join(w.decode() for w, n in rare.items() if n > k) for k in range(5)]
     docs = spark.createDataFrame([(1, t) for t in texts], "doc_id long, text string")
     words = count_words(docs)
     got = sorted(r.share for r in class_shares(read_words(docs, list_words(words)), words).collect())
