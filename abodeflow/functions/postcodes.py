@@ -29,10 +29,15 @@ def find_postcode(col: Column) -> Column:
     return F.nullif(F.regexp_extract(col, POSTCODE_PATTERN, 0), F.lit(""))
 
 
-def address_key(col: Column, location_name: str = "") -> Column:
+def address_key(col: Column, location_name: str | Column = "") -> Column:
     """Lookup key of an address: drop a trailing outward code, then a trailing
-    ``, <location name>`` (case-insensitive, the name taken literally)."""
+    ``, <location name>`` (case-insensitive, the name taken literally).  The name can be a
+    column; where it is NULL or empty, nothing more is dropped."""
     key = strip_ws(F.regexp_replace(strip_ws(col), TRAILING_OUTWARD_CODE, ""))
+    if isinstance(location_name, Column):
+        literally = F.replace(location_name, F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
+        pattern = F.concat(F.lit(r"(?iU),?\s*\Q"), literally, F.lit(r"\E\s*$"))
+        return F.when(location_name != "", strip_ws(F.regexp_replace(key, pattern, F.lit("")))).otherwise(key)
     if location_name:
         pattern = r"(?iU),?\s*" + java_quote(location_name) + r"\s*$"
         key = strip_ws(F.regexp_replace(key, pattern, ""))

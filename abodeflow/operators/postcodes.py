@@ -6,7 +6,7 @@ key, where '' is a cached negative answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abodeflow.functions.postcodes import address_key, format_postcode
@@ -20,7 +20,7 @@ def needs_lookup():
     return (F.col("postal_code_raw") == "") & (F.col("property_address") != "")
 
 
-def with_address_key(raw: DataFrame, location_name: str = "") -> DataFrame:
+def with_address_key(raw: DataFrame, location_name: str | Column = "") -> DataFrame:
     """Add ``address_key`` for rows that need a lookup; NULL for the others and for
     empty keys (an empty key is never looked up)."""
     key = address_key(F.col("property_address"), location_name)
@@ -69,7 +69,7 @@ def refresh_geocode_cache(cache: DataFrame, responses: DataFrame) -> DataFrame:
     return cache.select("address_key", "postcode").unionByName(new_cache_entries(cache, responses))
 
 
-def fill_postcodes(raw: DataFrame, cache: DataFrame, location_name: str = "") -> DataFrame:
+def fill_postcodes(raw: DataFrame, cache: DataFrame, location_name: str | Column = "") -> DataFrame:
     """Fill an empty page postcode from the cache by address key; add
     ``postcode_source`` ('page', 'cache' or 'none').  Never adds or removes rows.
 

@@ -24,6 +24,11 @@ def undiscovered_listings(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "large_search_prices"), read_table(spark, data_dir, "large_search_pages"))
 
 
+def listing_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings that joined or left a large search between two crawls."""
+    return coverage.listing_turnover(read_table(spark, data_dir, "large_search_pages"))
+
+
 def band_plan_accuracy(spark: SparkSession, data_dir: str, settings: CrawlSettings = CrawlSettings()) -> DataFrame:
     """Planned price bands of the large searches beside the result counts that the bands'
     pages printed in each run."""

@@ -19,21 +19,23 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from abodeflow.functions.prices import band_number
-from abodeflow.operators import captures, clean, discovery, extract, market, postcodes
+from abodeflow.operators import captures, changes, clean, discovery, extract, market, pictures, postcodes
 from abodeflow.operators.current import CURRENT_COLUMNS, merge_runs
+from abodeflow.operators.ordered import sequence_number
 from abodeflow.plans.extraction_jobs import store_pages
-from abodeflow.schemas import CLEAN_COLUMNS, RAW_COLUMNS
+from abodeflow.schemas import CLEAN_COLUMNS, CLEAN_DDL, RAW_COLUMNS
 from abodeflow.settings import CleanSettings, CrawlSettings
 from abodeflow.sources.archive import read_archive
 from abodeflow.sources.delimited import write_clean_csv
 from abodeflow.sources.geocode_cache import refreshed_cache
 from abodeflow.sources.id_lists import read_id_list as id_list_from_lines
 from abodeflow.sources.id_lists import write_id_list
-from abodeflow.sources.run_output import write_run_output
+from abodeflow.sources.run_output import TEXT_OPTIONS, write_run_output
 from abodeflow.sources.tables import read_table
 from abodeflow.sources.workspace import new_run_dir, written
 
@@ -118,10 +120,10 @@ def listings_from_captures(
 
 
 def published_listings(spark: SparkSession, data_dir: str, crawl: CrawlSettings = CrawlSettings(),
-                       cleaning: CleanSettings = CleanSettings()) -> DataFrame:
-    """The clean rows of every run as ``captures_to_listings`` returns them, for reports: no
-    table of a run is written."""
-    picked = used_listings(read_table(spark, data_dir, "listing_captures"), crawl, f"{new_run_dir(spark, 'published_listings')}/extracted")
+                       cleaning: CleanSettings = CleanSettings(), after: str = "") -> DataFrame:
+    """The clean rows of every run later than ``after`` as ``captures_to_listings`` returns
+    them, for reports: no table of a run is written."""
+    picked = used_listings(read_table(spark, data_dir, "listing_captures").where(F.col("run_id") > after), crawl, f"{new_run_dir(spark, 'published_listings')}/extracted")
     filled = postcodes.fill_postcodes(
         picked.where(F.col("reject_reason").isNull()), read_table(spark, data_dir, "geocode_cache"), crawl.site.location_name)
     return clean.clean_listings(clean.blank_raw_to_null(filled), cleaning, keep=("run_id",))
@@ -260,6 +262,67 @@ def district_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.district_price_report(latest_listings(spark, data_dir, ("postal_code", "price", "square_footage")))
 
 
+def image_download_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every picture of the published listings once, at its largest rendition."""
+    return pictures.image_download_list(latest_listings(spark, data_dir, ("image_url", "all_image_urls_json")))
+
+
+def listing_change_feed(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
+    """Changes of the published listings, run by run, for a database that holds them.
+
+    ``feed`` is the path of a lasting feed, by default a new one.  It has a folder a run and
+    is also the record of what was last loaded: only captures of later runs than its last one
+    are read, and their changes are added to it.  So a repeated call adds nothing."""
+    path = feed or f"{new_run_dir(spark, 'listing_change_feed')}/feed"
+    ddl = f"change string, changed_columns array<string>, {CLEAN_DDL}, run_id string"
+    try:
+        stored = spark.read.schema(ddl).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], ddl)
+    last = last_value(stored, "run_id") or ""
+    found = changes.listing_changes(changes.loaded_listings(stored), published_listings(spark, data_dir, after=last))
+    found.hint("rebalance", F.col("run_id")).write.mode("append").partitionBy("run_id").parquet(path)
+    return spark.read.schema(ddl).parquet(path).select("run_id", "change", "changed_columns", *CLEAN_COLUMNS)
+
+
+def search_to_listings(spark: SparkSession, data_dir: str, crawl: CrawlSettings = CrawlSettings(),
+                       cleaning: CleanSettings = CleanSettings()) -> DataFrame:
+    """Clean listings of each run and saved search: those that the search's result pages link
+    to, with missing postcodes looked up under the search's own town.
+
+    Written beside them, by run and search: the ID lists in discovery order, the raw and the
+    clean tables, and counts of saved and failed listings; also the searches that can't be
+    used and the pages without a listing, each with its reason."""
+    out = new_run_dir(spark, "search_to_listings")
+    searches = read_table(spark, data_dir, "searches").withColumn("reason", discovery.url_check(F.col("url")))
+    searches.where("reason != 'ok'").select("search_id", "url", "reason").write.parquet(f"{out}/rejected_searches")
+
+    places, group = ["run_id", "search_id"], ("run_id", "search_id", "property_id")
+    pages = read_table(spark, data_dir, "search_result_pages").join(searches.where("reason = 'ok'").select("search_id"), "search_id", "left_semi")
+    linked = discovery.extract_listing_ids(pages, keep=(*places, "page_seq")).groupBy(*group).agg(F.min(F.struct("page_seq", "pos")).alias("f"))
+    listed = written(sequence_number(linked.select(*group, "f.*"), places, ["page_seq", "pos"]).select(*group, "seq"), "search_to_listings")
+    write_id_list(listed, f"{out}/id_lists", *places)
+
+    picked = used_listings(read_table(spark, data_dir, "listing_captures"), crawl, f"{out}/extracted")
+    work = listed.join(searches.select("search_id", "location_name"), "search_id").select(*group, "location_name")
+    wanted = picked.join(work, ["run_id", "property_id"])
+    wanted.where(F.col("reject_reason").isNotNull()).select(*group, "capture_id", F.col("reject_reason").alias("reason")).write.parquet(f"{out}/rejects")
+
+    filled = postcodes.fill_postcodes(wanted.where(F.col("reject_reason").isNull()), read_table(spark, data_dir, "geocode_cache"), F.col("location_name"))
+    filled = filled.select(*places, *RAW_COLUMNS)
+    filled.hint("rebalance", *map(F.col, places)).write.partitionBy(*places).parquet(f"{out}/raw")
+    raw = spark.read.schema(filled.schema).parquet(f"{out}/raw")
+    counts = listed.select(*group).join(raw.select(*group, F.lit(1).alias("saved")), list(group), "left").groupBy(*places).agg(
+        F.count("saved").alias("saved"), (F.count("*") - F.count("saved")).alias("failed"))
+    counts.write.parquet(f"{out}/counters")
+
+    cleaned = clean.clean_listings(clean.blank_raw_to_null(raw), cleaning, keep=tuple(places)).select(*places, *CLEAN_COLUMNS)
+    cleaned.hint("rebalance", *map(F.col, places)).write.partitionBy(*places).options(**TEXT_OPTIONS).csv(f"{out}/clean")
+    return cleaned
+
+
 def republish_archive(spark: SparkSession, data_dir: str, archive: str | None = None, settings: CleanSettings = REPUBLISH_SETTINGS,
                       crawl: CrawlSettings = CrawlSettings()) -> DataFrame:
     """Clean listings from archived pages alone: the newest usable page of each listing, over

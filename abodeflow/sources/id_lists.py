@@ -17,17 +17,18 @@ def read_id_list(lines: DataFrame) -> DataFrame:
     ).where(F.col("property_id") != "")
 
 
-def write_id_list(ids: DataFrame, path: str, group_col: str = "run_id") -> None:
-    """One text file set per ``group_col`` value, one ID per line in ``seq`` order.
+def write_id_list(ids: DataFrame, path: str, *groups: str) -> None:
+    """One text file set per value of ``groups`` (by default ``run_id``), one ID per line in ``seq`` order.
     Groups with no IDs write nothing.  Rows are range-partitioned on
-    ``(group, seq)`` and sorted within partitions, so no task holds a whole list."""
+    ``(*groups, seq)`` and sorted within partitions, so no task holds a whole list."""
+    groups = groups or ("run_id",)
     (
-        ids.select(group_col, "seq", "property_id")
-        .repartitionByRange(group_col, "seq")
-        .sortWithinPartitions(group_col, "seq")
-        .select(group_col, "property_id")
+        ids.select(*groups, "seq", "property_id")
+        .repartitionByRange(*groups, "seq")
+        .sortWithinPartitions(*groups, "seq")
+        .select(*groups, "property_id")
         .write.mode("errorifexists")
-        .partitionBy(group_col)
+        .partitionBy(*groups)
         .text(path)
     )
 

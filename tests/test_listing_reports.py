@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from abodeflow.functions.postcodes import address_key
 from abodeflow.operators.market import duplicate_homes, floor_area, home_address
 from abodeflow.operators.ordered import group_medians, previous_value
+from abodeflow.operators.pictures import image_download_list
 from abodeflow.plans import cleaning_jobs, discovery_jobs, history_jobs, listing_jobs, postcode_jobs
 from abodeflow.settings import CleanSettings
 from tests.pages import CAPTURE_DDL
@@ -207,3 +208,64 @@ def test_clean_raw_file(spark, tmp_path):
     assert [(r.original_property_id, r.property_id, r.listing_name, r.price, r.postal_code) for r in got] == [("5", "4", 'A "fine", flat\nfor sale', "160000", " ab1 2cd")] * 2
     with pytest.raises(FileNotFoundError, match="nowhere.csv"):
         cleaning_jobs.clean_raw_file(spark, f"{tmp_path}/nowhere.csv")
+
+
+def links(*listings):
+    return "".join(f'<a href="/for-sale/details/{listing}/">' for listing in listings)
+
+
+def test_listing_turnover(spark, tmp_path):
+    band = "u?price_min=1&price_max=2&view_type=list"
+    data = folder(spark, tmp_path, large_search_pages=([
+        result_page(1, 1, "r1", "u", "<p>1,005 results</p>" + links(7, 8, 8)), result_page(2, 1, "r1", band, "<p>9 results</p>" + links(9)),
+        result_page(3, 1, "r2", "u", "<p>1 result</p>" + links(7)), result_page(4, 1, "r2", "u&pn=2", "<p>99 results</p>" + links(7, 10)),
+        result_page(5, 1, "r3", "u", "challenge"), result_page(6, 2, "r1", "v", links(5)), result_page(7, 2, "r3", "v", links(5, 6))], PAGES_DDL))
+    assert {tuple(r) for r in history_jobs.listing_turnover(spark, data).collect()} == {
+        (1, "r2", "r1", "8", "gone", 0), (1, "r2", "r1", "9", "gone", 0), (1, "r2", "r1", "10", "added", 1002),
+        (1, "r3", "r2", "7", "gone", None), (1, "r3", "r2", "10", "gone", None), (2, "r3", "r1", "6", "added", None)}
+
+
+def test_image_download_list(spark):
+    host = "https://cdn.example.com"
+    rows = [("a", f"{host}/u/480/360/1.jpg", f'["{host}/u/1024/768/1.jpg","{host}/plain.jpg",""]'), ("b", f'["{host}/u/1/1/2.jpg","{host}/plain.jpg"]', ""),
+            ("c", f"{host}/u/1600/1200/3.jpg", f'["{host}/u/5/5/1.jpg"]'), ("d", None, None)]
+    got = image_download_list(spark.createDataFrame(rows, "original_property_id string, image_url string, all_image_urls_json string"))
+    assert {(r.url.removeprefix(host), tuple(r.property_ids), r.is_main) for r in got.collect()} == {
+        ("/u/1600/1200/1.jpg", ("a", "c"), True), ("/plain.jpg", ("a", "b"), False), ("/u/1600/1200/2.jpg", ("b",), True), ("/u/1600/1200/3.jpg", ("c",), True)}
+
+
+def test_change_feed_continues_where_it_ended(spark, tmp_path):
+    first = [capture(1, "1", listing_page("200000")), capture(2, "2", listing_page("300000")), capture(3, "1", listing_page("200000"), run="r2"),
+             capture(4, "2", listing_page("310000", agent="Other Homes"), run="r2")]
+    later = [capture(5, "2", None, run="r3", status=None), capture(6, "1", listing_page("190000"), run="r3"), capture(7, "2", listing_page("310000", agent="Other Homes"), run="r4"),
+             capture(8, "3", listing_page("150000"), run="r4")]
+    cache = ([("k", "AB1 2CD")], CACHE_DDL)
+    (tmp_path / "a").mkdir()
+    (tmp_path / "b").mkdir()
+    before = folder(spark, tmp_path / "a", listing_captures=(first, CAPTURE_DDL), geocode_cache=cache)
+    after = folder(spark, tmp_path / "b", listing_captures=(first + later, CAPTURE_DDL), geocode_cache=cache)
+    known = {("r1", "1", "insert", (), "200000"), ("r1", "2", "insert", (), "300000"), ("r2", "2", "update", ("broker_name", "price"), "310000")}
+    new = {("r3", "1", "update", ("price",), "190000"), ("r4", "3", "insert", (), "150000")}
+
+    def feed(data, path=None):
+        rows = listing_jobs.listing_change_feed(spark, data, path).collect()
+        assert len(rows) == len({(r.run_id, r.original_property_id) for r in rows})
+        return {(r.run_id, r.original_property_id, r.change, tuple(r.changed_columns), r.price) for r in rows}
+
+    path = f"{tmp_path}/feed"
+    assert feed(before, path) == known
+    assert feed(after, path) == known | new == feed(after, path) == feed(after)
+
+
+def test_search_to_listings(spark, tmp_path):
+    page = listing_page(address="1 Mill Lane, Testham")
+    data = folder(
+        spark, tmp_path, geocode_cache=([("1 Mill Lane", "AB1 2CD"), ("1 Mill Lane, Testham", "AB9 9ZZ")], CACHE_DDL),
+        searches=([(1, "https://x.test/a", "testham"), (2, "https://x.test/b", None), (3, "http://x.test/c", "Testham"), (4, "https://x.test/d", "Test.am")],
+                  "search_id long, url string, location_name string"),
+        search_result_pages=([result_page(1, 1, "r1", "a", links(7, 8)), result_page(2, 2, "r1", "b", links(7)), result_page(3, 3, "r1", "c", links(7)),
+                              result_page(4, 4, "r2", "d", links(7, 9))], PAGES_DDL),
+        listing_captures=([capture(1, "7", page), capture(2, "7", page, run="r2"), capture(3, "5", page), capture(4, "8", "<html>nothing here</html>")], CAPTURE_DDL))
+    got = listing_jobs.search_to_listings(spark, data).collect()
+    assert sorted((r.run_id, r.search_id, r.original_property_id, r.postal_code) for r in got) == [
+        ("r1", 1, "7", "AB1 2CD"), ("r1", 2, "7", "AB9 9ZZ"), ("r2", 4, "7", "AB9 9ZZ")]
