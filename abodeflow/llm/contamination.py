@@ -3,8 +3,8 @@
 The index is a table of segments, each over some whole documents.  For every word, a segment
 stores the places where it stands.  A benchmark window is looked up segment by segment: the
 places of its rarest word, moved by the word's offset, are the possible starts, and the
-other words' places confirm them, the next rarest first.  With a slack of some words the
-same lookup finds windows whose words stand close to their places.
+other words' places in the same document confirm them, the next rarest first.  With a slack
+of some words the same lookup finds windows whose words stand close to their places.
 """
 
 from __future__ import annotations
@@ -94,18 +94,29 @@ def benchmark_windows(items: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def find_starts(places: list[np.ndarray], slack: int) -> np.ndarray:
-    """Where a window may start, given the sorted places of each of its words."""
+def find_matches(places: list[np.ndarray], borders: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, begin and end of all matches, given the sorted places of each window word.
+
+    A window matches at a start if each of its words stands in one document at most ``slack``
+    places from where it would follow that start.  The match reaches from the first to the
+    last place found.  Document ``d`` has the places from ``borders[d]`` up to ``borders[d + 1]``.
+    """
     by_size = sorted(range(len(places)), key=lambda k: len(places[k]))
-    starts = places[by_size[0]] - by_size[0]
-    for k in by_size[1:]:
+    rarest = places[by_size[0]]
+    doc, starts = np.searchsorted(borders, rarest, side="right") - 1, rarest - by_size[0]
+    if slack:
+        moved = (starts[:, None] + np.arange(-slack, slack + 1)).ravel()
+        doc, starts = np.unique(np.stack([np.repeat(doc, 2 * slack + 1), moved]), axis=1)
+    begin, end = np.full(len(starts), borders[-1]), np.zeros(len(starts), dtype=np.int64)
+    for k in by_size:
         if not len(starts):
             break
-        at = np.searchsorted(places[k], starts + (k - slack))
-        there = at < len(places[k])
-        starts, at = starts[there], at[there]
-        starts = starts[places[k][at] <= starts + (k + slack)]
-    return starts
+        at = np.searchsorted(places[k], np.maximum(starts + (k - slack), borders[doc]))
+        found = np.append(places[k], borders[-1])[at]
+        there = (found <= starts + (k + slack)) & (found < borders[doc + 1])
+        doc, starts, found = doc[there], starts[there], found[there]
+        begin, end = np.minimum(begin[there], found), np.maximum(end[there], found + 1)
+    return doc, begin, end
 
 
 def search_index(index: DataFrame, windows: list[tuple[int, list[int]]], slack: int = 0) -> DataFrame:
@@ -132,20 +143,14 @@ def search_index(index: DataFrame, windows: list[tuple[int, list[int]]], slack:
                 ends, places = np.frombuffer(segment["ends"], dtype=np.int32), np.frombuffer(segment["places"], dtype=np.int32)
                 found = np.minimum(np.searchsorted(terms, wanted), len(terms) - 1)
                 possible = np.flatnonzero((terms[found] == wanted).all(axis=1))
-                doc_ends = np.cumsum(segment["sizes"])
+                borders = np.cumsum([0, *segment["sizes"]])
                 rows = np.array(segment["rows"], dtype=np.int64)
                 for k in possible:
-                    own = found[k, : lengths[k]]
-                    lists = [places[ends[t - 1] if t else 0 : ends[t]].astype(np.int64) for t in own]
-                    starts = find_starts(lists, slack)
-                    starts = starts[(starts >= 0) & (starts < doc_ends[-1])]
-                    doc = np.searchsorted(doc_ends, starts, side="right")
-                    inside = starts + lengths[k] <= doc_ends[doc]
-                    starts, doc = starts[inside], doc[inside]
-                    if len(starts):
-                        begin = starts - (doc_ends[doc] - np.array(segment["sizes"])[doc])
+                    lists = [places[ends[t - 1] if t else 0 : ends[t]].astype(np.int64) for t in found[k, : lengths[k]]]
+                    doc, begin, end = find_matches(lists, borders, slack)
+                    if len(doc):
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(rows[doc]), pa.array(np.full(len(doc), names[k])), pa.array(begin), pa.array(begin + lengths[k])],
+                            [pa.array(rows[doc]), pa.array(np.full(len(doc), names[k])), pa.array(begin - borders[doc]), pa.array(end - borders[doc])],
                             names=["row", "window", "start", "end"])
 
     return index.mapInArrow(search, "row long, window long, start long, end long")

@@ -119,6 +119,30 @@ def test_benchmark_text_equals_brute_force(spark, odd):
     assert words_of("Ab-c é9") == [b"ab", b"c", "é9".encode()]
 
 
+@pytest.mark.parametrize("slack", [0, 1, 3])
+def test_close_words_equal_brute_force(spark, slack):
+    draw = random.Random(slack)
+    docs = [(k, " ".join(draw.choices("abcdefg", k=draw.choice([0, 3, 5, 9, 30])))) for k in range(60)]
+    items = [(k, " ".join(draw.choices("abcdefgh", k=size))) for k, size in enumerate([5, 5, 6, 8, 4, 2, 0])]
+    want = []
+    for doc_id, text in docs:
+        words, hit, listed = text.split(), set(), set()
+        for item_id, item in items:
+            item = item.split()
+            for window in [item[k : k + 5] for k in range(max(1, len(item) - 4))] if item else []:
+                for start in range(-8, len(words) + 8):
+                    near = [[p for p in range(len(words)) if words[p] == w and abs(p - start - k) <= slack] for k, w in enumerate(window)]
+                    if all(near):
+                        firsts = [places[0] for places in near]
+                        hit.update(range(min(firsts), max(firsts) + 1))
+                        listed.add(str(item_id))
+        want.append((doc_id, len(words), len(hit), sorted(listed)))
+    found = find_contamination(
+        spark.createDataFrame(docs, "doc_id long, text string").coalesce(2), spark.createDataFrame(items, "item_id long, text string"), window_words=5, slack=slack)
+    assert sorted((r.doc_id, r.n_words, r.n_hit, r.item_ids) for r in found.collect()) == want
+    assert sum(w[2] for w in want)
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(spark, odd, vocabulary):
     import tiktoken
 
