@@ -122,9 +122,10 @@ def source_health(captures: DataFrame) -> DataFrame:
     )
 
 
-def failure_streaks(outcomes: DataFrame, dead_after: int = 3) -> DataFrame:
+def failure_streaks(outcomes: DataFrame, dead_after: int = 3, earlier: DataFrame | None = None) -> DataFrame:
     """Per (run_id, source): items, longest run of consecutive failures (ordered by
-    finished_at, then property_id) and when the run first reached ``dead_after``."""
+    finished_at, then property_id), when a run first reached ``dead_after``, and the failures
+    since the last success.  ``earlier`` results, of rows before these, are continued."""
     return _ordered_streaks(
         outcomes,
         ("run_id", "source"),
@@ -132,6 +133,7 @@ def failure_streaks(outcomes: DataFrame, dead_after: int = 3) -> DataFrame:
         tie_col="property_id",
         ok_col="ok",
         limit=dead_after,
+        earlier=earlier,
     )
 
 

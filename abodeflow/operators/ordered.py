@@ -138,6 +138,17 @@ def _segment_summaries(limit: int):
     return summarise
 
 
+def _as_first_segment(results: DataFrame, group: tuple[str, str]) -> DataFrame:
+    """Earlier results as the summary of a slice before all others.  Of the rows behind them
+    only the failures at the end can still matter."""
+    values = {
+        "g0": F.col(group[0]), "g1": F.col(group[1]), _SLICE: F.lit(-1), "_batch": F.lit(0), "n": F.col("items"),
+        "lead_fail": F.lit(0), "all_fail": F.lit(False), "trail_fail": F.col("open_streak"),
+        "inner_max": F.col("max_streak"), "lead_times": F.array(), "inner_dead_at": F.col("dead_at"),
+    }
+    return results.select(*[values[f.name].cast(f.dataType).alias(f.name) for f in _SEGMENT_SCHEMA.fields])
+
+
 def failure_streaks(
     outcomes: DataFrame,
     group: tuple[str, str],
@@ -145,10 +156,15 @@ def failure_streaks(
     tie_col: str,
     ok_col: str,
     limit: int,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Per group: ``items``, ``max_streak`` (longest run of consecutive failures in
-    ``(time, tie)`` order; a NULL ok counts as failed) and ``dead_at`` (time of the row
-    at which a run first reaches ``limit``)."""
+    ``(time, tie)`` order; a NULL ok counts as failed), ``dead_at`` (time of the row at
+    which a run first reaches ``limit``) and ``open_streak`` (failures since the last success).
+
+    ``earlier``: results of this function for rows before all of ``outcomes`` in their
+    group; they are continued, so those rows are not needed again.  Only groups of
+    ``outcomes`` are returned."""
     g0, g1 = group
     rows = outcomes.select(
         F.col(g0).alias("g0"),
@@ -159,6 +175,9 @@ def failure_streaks(
     )
     sliced = _range_sliced(rows, ["g0", "g1"], ["t", "tie"]).select("g0", "g1", _SLICE, "t", "ok")
     seg = sliced.mapInPandas(_segment_summaries(limit), _SEGMENT_SCHEMA)
+    if earlier is not None:
+        before = earlier.join(outcomes.select(*group).distinct(), list(group), "left_semi")
+        seg = seg.unionByName(_as_first_segment(before, group))
 
     w = Window.partitionBy("g0", "g1").orderBy(_SLICE, "_batch")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -192,4 +211,8 @@ def failure_streaks(
         F.max("seg_max").cast("long").alias("max_streak"),
         # Slices and batches follow the time order, so the first death is the earliest time.
         F.min("seg_dead").alias("dead_at"),
+        F.max_by(
+            F.when(F.col("all_fail"), F.col("carry") + F.col("n")).otherwise(F.col("trail_fail")),
+            F.struct(_SLICE, "_batch"),
+        ).cast("long").alias("open_streak"),
     )

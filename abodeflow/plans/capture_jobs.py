@@ -27,7 +27,7 @@ def resolve_attempts(spark: SparkSession, data_dir: str, settings: CrawlSettings
 
 def failure_streaks(spark: SparkSession, data_dir: str, settings: CrawlSettings = CrawlSettings()) -> DataFrame:
     """Per run and source: longest failure streak and when the source died."""
-    return ops.failure_streaks(read_table(spark, data_dir, "run_outcomes"), settings.dead_source_streak)
+    return ops.failure_streaks(read_table(spark, data_dir, "run_outcomes"), settings.dead_source_streak).drop("open_streak")
 
 
 def pending_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,14 @@ KEY = ["run_id", "source"]
 # The outcome log as stored: partition folders give run_id and batch_id (read as given).
 LOG_SCHEMA = "property_id string, source string, finished_at timestamp_ntz, ok boolean, run_id string, batch_id bigint"
 
+# A source's state after a batch, and whether the batch declared it dead.
+STREAK_COLUMNS = [*KEY, "items", "max_streak", "dead_at", "open_streak", "last"]
+STREAK_SCHEMA = (
+    "run_id string, source string, items bigint, max_streak bigint, dead_at timestamp_ntz, open_streak bigint, "
+    "last struct<finished_at: timestamp_ntz, property_id: string>, declared boolean"
+)
+SNAPSHOT_EVERY = 32  # batches between full copies of the state; the others write what changed
+
 
 def run_counters(outcomes: DataFrame) -> DataFrame:
     """Per run: finished, saved, failed and the latest finish time (stateful)."""
@@ -51,46 +59,61 @@ def current_run_counters(spark: SparkSession, out: str) -> DataFrame:
 def run_stream_failure_streaks(
     spark: SparkSession, source_path: str, out: str, dead_after: int = 3, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Streaks recomputed exactly for the (run, source) groups each micro-batch touches.
+    """Streaks per (run, source), continued with the outcomes of each micro-batch.
 
-    Rows are appended to an outcome log partitioned by run (a replayed batch rewrites
-    only its own partition).  The touched groups are recomputed from the log with the
-    batch streak operator, so rows arriving out of time order are placed where they
-    belong and nothing is dropped.  A dead-source record is written when a group's
-    dead_at appears or moves."""
+    A source's state is one row: its counts, its failures since the last success and its last
+    outcome.  Rows after that outcome only need the state.  When some arrive late, the sources
+    they belong to are computed anew from the outcome log, so every row is placed where it
+    belongs and nothing is dropped.  A dead-source record is written when ``dead_at`` appears
+    or moves.  Everything a batch writes is in folders of its own, which a replay rewrites."""
     outcomes = read_stream(spark, source_path, files_per_batch)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("run_id", "property_id", "source", "finished_at", "ok").withColumn(
-            "batch_id", F.lit(batch_id)
-        )
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "run_id", "batch_id"
-        ).parquet(f"{out}/log")
-        runs = [r.run_id for r in rows.select("run_id").distinct().collect()]
-        if not runs:
-            return
-        touched = rows.select(*KEY).distinct()
-        log_rows = spark.read.schema(LOG_SCHEMA).parquet(f"{out}/log").where(F.col("run_id").isin(runs))
-        log_rows = log_rows.join(touched, KEY, "left_semi")
-        result = failure_streaks(log_rows, dead_after).withColumn("batch_id", F.lit(batch_id))
-        result.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
-        fresh = spark.read.parquet(f"{out}/results/batch_id={batch_id}")
-        earlier = spark.read.parquet(f"{out}/results").where(F.col("batch_id") < batch_id)
-        before = latest_per_key(earlier, KEY).select(*KEY, F.col("dead_at").alias("was"))
-        events = fresh.join(before, KEY, "left").where(
-            F.col("dead_at").isNotNull() & (F.col("was").isNull() | (F.col("was") != F.col("dead_at")))
-        )
-        events.select(*KEY, "dead_at", "batch_id").write.mode("overwrite").parquet(
-            f"{out}/dead_sources/batch_id={batch_id}"
+        rows = batch.select("run_id", "property_id", "source", "finished_at", "ok")
+        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("run_id", "batch_id").parquet(f"{out}/log")
+
+        known = streaks_before(spark, out, batch_id)
+        place = F.struct("finished_at", "property_id")
+        spans = rows.groupBy(*KEY).agg(F.min(place).alias("first"), F.max(place).alias("newest"))
+        late = spans.join(known.select(*KEY, "last"), KEY).where("first <= last").select(*KEY)
+        todo, continued = rows, known
+        if not late.isEmpty():
+            log = spark.read.schema(LOG_SCHEMA).parquet(f"{out}/log").join(late, KEY, "left_semi")
+            todo = rows.join(late, KEY, "left_anti").unionByName(log.select(*rows.columns))
+            continued = known.join(late, KEY, "left_anti")
+        was = known.select(*KEY, "last", F.col("dead_at").alias("was"))
+        changed = (
+            failure_streaks(todo, dead_after, continued)
+            .join(spans, KEY)
+            .join(was, KEY, "left")
+            .withColumn("last", F.greatest("last", "newest"))
+            .withColumn("declared", F.col("dead_at").isNotNull() & ~F.col("dead_at").eqNullSafe(F.col("was")))
+            .select(*STREAK_COLUMNS, "declared")
         )
+        if batch_id % SNAPSHOT_EVERY == 0:
+            others = known.join(spans, KEY, "left_anti").withColumn("declared", F.lit(False))
+            changed = changed.unionByName(others.select(*STREAK_COLUMNS, "declared"))
+        folder = f"{out}/streaks/batch_id={batch_id}"
+        changed.write.mode("overwrite").parquet(folder)
+        declared = spark.read.schema(STREAK_SCHEMA).parquet(folder).where("declared")
+        declared.select(*KEY, "dead_at").write.mode("overwrite").parquet(f"{out}/dead_sources/batch_id={batch_id}")
 
     run_available(outcomes.writeStream.foreachBatch(process), f"{out}/checkpoint")
     return current_failure_streaks(spark, out)
 
 
+def streaks_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """State of every source before a batch: the last full snapshot and the changes since."""
+    if batch_id == 0:
+        return spark.createDataFrame([], STREAK_SCHEMA).select(*STREAK_COLUMNS)
+    snapshot = (batch_id - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+    folders = [f"{out}/streaks/batch_id={k}" for k in range(snapshot, batch_id)]
+    states = spark.read.schema(f"{STREAK_SCHEMA}, batch_id bigint").option("basePath", f"{out}/streaks").parquet(*folders)
+    return latest_per_key(states, KEY).select(*STREAK_COLUMNS)
+
+
 def current_failure_streaks(spark: SparkSession, out: str) -> DataFrame:
-    results = spark.read.parquet(f"{out}/results")
-    return latest_per_key(results, KEY).select(
-        *KEY, F.col("items").cast("long"), F.col("max_streak").cast("long"), "dead_at"
-    )
+    states = spark.read.schema(f"{STREAK_SCHEMA}, batch_id bigint").parquet(f"{out}/streaks")
+    return latest_per_key(states, KEY).select(*KEY, "items", "max_streak", "dead_at")

@@ -125,9 +125,25 @@ def test_listing_stream_matches_batch_after_restart(spark, sf001):
     assert {pid for _, pid in batch_rows} <= set(ids)
 
 
-def test_streaks_exact_when_rows_arrive_out_of_order(spark, sf001):
+def test_streaks_in_time_order_never_read_the_log(spark, sf001, monkeypatch):
     from abodeflow.plans.capture_jobs import failure_streaks as batch_streaks
 
+    ordered = os.path.join(scratch(), "ordered.parquet")
+    pq.write_table(pq.read_table(os.path.join(sf001, "run_outcomes.parquet")).sort_by([("finished_at", "ascending"), ("property_id", "ascending")]), ordered)
+    folder, files = split_table(ordered, 5)
+    live, out = os.path.join(folder, "live"), os.path.join(folder, "streaks")
+    monkeypatch.setattr("abodeflow.streaming.outcomes.LOG_SCHEMA", "no schema, so that reading fails")
+    monkeypatch.setattr("abodeflow.streaming.outcomes.SNAPSHOT_EVERY", 2)
+    for upto in (2, 5):
+        feed(files, live, upto)
+        streaks = run_stream_failure_streaks(spark, live, out, files_per_batch=1)
+    assert sorted(streaks.collect()) == sorted(batch_streaks(spark, sf001).collect())
+
+
+def test_streaks_exact_when_rows_arrive_out_of_order(spark, sf001, monkeypatch):
+    from abodeflow.plans.capture_jobs import failure_streaks as batch_streaks
+
+    monkeypatch.setattr("abodeflow.streaming.outcomes.SNAPSHOT_EVERY", 2)
     folder, files = split_table(os.path.join(sf001, "run_outcomes.parquet"), 5)
     live, out = os.path.join(folder, "live"), os.path.join(folder, "streaks")
     backwards = list(reversed(files))
