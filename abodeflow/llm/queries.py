@@ -18,7 +18,7 @@ from abodeflow.llm.repeated_strings import remove_repeats
 from abodeflow.llm.repetition import judge_repetition
 from abodeflow.llm.sharding import assign_shards
 from abodeflow.llm.simhash import near_duplicates
-from abodeflow.llm.token_counts import count_tokens
+from abodeflow.llm.token_counts import count_tokens, learn_scores
 from abodeflow.llm.whitening import whiten_embeddings
 from abodeflow.sources.tables import read_table
 
@@ -78,9 +78,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of unigram tokens of every document."""
+    """Number of unigram tokens of every document, with probabilities learned from all of them."""
     tokens = load_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    counted = read_table(spark, data_dir, "documents").select("doc_id", count_tokens(spark, F.col("text"), tokens).alias("n"))
+    docs = read_table(spark, data_dir, "documents")
+    counted = docs.select("doc_id", count_tokens(spark, F.col("text"), tokens, learn_scores(docs, tokens)).alias("n"))
     return counted.select("doc_id", "n.*")
 
 

@@ -2,50 +2,56 @@
 
 Pre-tokens are put into a trie.  The best segmentation of a prefix does not depend on what
 follows, so its forward score is worked out once for all pre-tokens that share it, and the
-count at a pre-token's last node is its number of tokens.
+count at a pre-token's last node is its number of tokens.  Token probabilities are learned
+from the same texts by expectation maximisation: distinct pre-tokens are counted once, then
+segmented in the trie with the current probabilities, which gives the next ones.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abodeflow.llm.byte_bpe import SPLIT_PATTERN
+from abodeflow.llm.sums import tree_sum
+from abodeflow.sources.workspace import written
 
 TRIE_NODES = 300_000
+KNOWN_PRE_TOKENS = 300_000  # counted at once in a task
 ROOT = 0
 
 
-def rank_scores(tokens: list[bytes]) -> dict[bytes, float]:
-    """Log-probability of each token when frequency falls with rank (Zipf's law)."""
-    total = math.log(sum(1 / (k + 1) for k in range(len(tokens))))
-    return {token: -math.log(k + 1) - total for k, token in enumerate(tokens)}
-
-
 class UnigramCounter:
-    """Counts tokens in one process.  The trie starts anew past ``TRIE_NODES`` nodes."""
+    """Counts tokens in one process.  The trie starts anew past ``TRIE_NODES`` nodes.
+
+    ``scores`` has the log-probability of each of ``tokens``."""
 
-    def __init__(self, scores: dict[bytes, float], pattern: str = SPLIT_PATTERN):
+    def __init__(self, tokens: list[bytes], scores: list[float], pattern: str = SPLIT_PATTERN):
         self.split = regex.compile(pattern).findall
         # Tokens are matched from their last byte back.
         self.back: dict[int, int] = {}
-        self.token_score: dict[int, float] = {}
-        for token, score in scores.items():
+        self.token: dict[int, int] = {}
+        self.token_score = scores
+        for number, token in enumerate(tokens):
             state = ROOT
             for byte in reversed(token):
                 state = self.back.setdefault(state << 8 | byte, len(self.back) + 1)
-            self.token_score[state] = score
+            self.token[state] = number
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.children: dict[int, int] = {}
         self.parent, self.byte, self.score, self.count = [ROOT], [0], [0.0], [0]
+        self.last: list[tuple[int, int]] = [(ROOT, 0)]  # where the last token starts, and its number
 
     def _add(self, parent: int, byte: int) -> int:
         """A new node with the best forward score over the tokens that can end here.  Equal
@@ -53,52 +59,121 @@ class UnigramCounter:
         node = len(self.parent)
         self.parent.append(parent)
         self.byte.append(byte)
-        best, count, state, at = -math.inf, 0, ROOT, node
+        best, count, last, state, at = -math.inf, 0, None, ROOT, node
         while at != ROOT:
             state = self.back.get(state << 8 | self.byte[at])
             if state is None:
                 break
             at = self.parent[at]
-            if state in self.token_score:
-                score = self.score[at] + self.token_score[state]
+            number = self.token.get(state)
+            if number is not None:
+                score = self.score[at] + self.token_score[number]
                 if score > best or (score == best and self.count[at] + 1 < count):
-                    best, count = score, self.count[at] + 1
-        if best == -math.inf:
+                    best, count, last = score, self.count[at] + 1, (at, number)
+        if last is None:
             raise ValueError(f"No token ends with byte {byte}; the vocabulary must hold every single byte")
         self.score.append(best)
         self.count.append(count)
+        self.last.append(last)
         self.children[parent << 8 | byte] = node
         return node
 
+    def _end_of(self, pre_token: bytes) -> int:
+        node = ROOT
+        for byte in pre_token:
+            node = self.children.get(node << 8 | byte) or self._add(node, byte)
+        return node
+
     def tokens_in(self, text: str) -> tuple[int, int]:
         """Numbers of pre-tokens and of tokens."""
         if len(self.parent) > TRIE_NODES:
             self._forget()
         found = self.split(text)
         for new in set(found).difference(self.known):
-            node = ROOT
-            for byte in new.encode("utf-8", "surrogatepass"):
-                node = self.children.get(node << 8 | byte) or self._add(node, byte)
-            self.known[new] = self.count[node]
+            self.known[new] = self.count[self._end_of(new.encode("utf-8", "surrogatepass"))]
         return len(found), sum(map(self.known.__getitem__, found))
 
+    def token_totals(self, pre_tokens: Iterator[tuple[bytes, int]]) -> np.ndarray:
+        """How often each token is used in pre-tokens that occur so many times."""
+        totals, ends = np.zeros(len(self.token_score), dtype=np.int64), Counter()
+        for pre_token, times in pre_tokens:
+            ends[self._end_of(pre_token)] += times
+            if len(self.parent) > TRIE_NODES:
+                self._add_up(ends, totals)
+        self._add_up(ends, totals)
+        return totals
+
+    def _add_up(self, ends: Counter[int], totals: np.ndarray) -> None:
+        """Walks back from all ends at once: pre-tokens that meet in a node go on together."""
+        for node in range(len(self.parent) - 1, ROOT, -1):
+            if times := ends.pop(node, 0):
+                start, number = self.last[node]
+                totals[number] += times
+                ends[start] += times
+        ends.clear()
+        self._forget()
+
+
+def count_pre_tokens(docs: DataFrame, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``pre_token`` and ``n``, how often it stands in all texts, as a stored table in byte order."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, seen = regex.compile(pattern).findall, Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                seen.update(split(text.as_py() or ""))
+                if len(seen) > KNOWN_PRE_TOKENS:
+                    yield packed(seen)
+                    seen.clear()
+        yield packed(seen)
+
+    def packed(seen: Counter[str]) -> pa.RecordBatch:
+        found = [piece.encode("utf-8", "surrogatepass") for piece in seen]
+        return pa.record_batch({"pre_token": pa.array(found, pa.binary()), "n": pa.array(list(seen.values()), pa.int64())})
+
+    counts = docs.select("text").mapInArrow(count, "pre_token binary, n long").groupBy("pre_token").agg(F.sum("n").alias("n"))
+    return written(counts.sort("pre_token"), "pre_token_counts")
+
+
+def learn_scores(docs: DataFrame, tokens: list[bytes], rounds: int = 3, pattern: str = SPLIT_PATTERN) -> list[float]:
+    """The log-probability of each token in the texts of ``docs``.
+
+    All tokens start alike, so the first round takes the fewest tokens.  Each round counts the
+    tokens of the most probable segmentations; one is added to every count, so that unused
+    tokens stay possible.  Without any text all tokens stay alike.
+    """
+    counted = count_pre_tokens(docs, pattern)
+    scores = np.full(len(tokens), -math.log(len(tokens)))
+    for _ in range(rounds):
+        current = docs.sparkSession.sparkContext.broadcast((tokens, scores.tolist()))
+
+        def used(batches: Iterator[pa.RecordBatch], current=current) -> np.ndarray:
+            pairs = (pair for batch in batches for pair in zip(*map(pa.Array.to_pylist, batch.columns), strict=True))
+            return UnigramCounter(*current.value, pattern).token_totals(pairs)
+
+        totals = tree_sum(counted, used, [8, 1])
+        if totals is not None:
+            scores = np.log((totals + 1) / (totals.sum() + len(tokens)))
+    return scores.tolist()
+
 
 @cache
-def _counter(tokens: tuple[bytes, ...], pattern: str) -> UnigramCounter:
-    return UnigramCounter(rank_scores(list(tokens)), pattern)
+def _counter(tokens: tuple[bytes, ...], scores: tuple[float, ...], pattern: str) -> UnigramCounter:
+    return UnigramCounter(tokens, scores, pattern)
 
 
-def count_tokens(spark: SparkSession, text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
+def count_tokens(spark: SparkSession, text: Column, tokens: list[bytes], scores: list[float], pattern: str = SPLIT_PATTERN) -> Column:
     """Struct ``n_pre_tokens`` and ``n_tokens`` for a text column.
 
-    ``tokens`` is a byte vocabulary in rank order; a text's tokens are those of the most
-    probable segmentation of each match of ``pattern``.  Null and empty texts have none.
+    ``tokens`` is a byte vocabulary and ``scores`` has their log-probabilities; a text's tokens
+    are those of the most probable segmentation of each match of ``pattern``.  Null and empty
+    texts have none.
     """
-    vocabulary = spark.sparkContext.broadcast(tuple(tokens))
+    vocabulary = spark.sparkContext.broadcast((tuple(tokens), tuple(scores)))
 
     @F.arrow_udf("n_pre_tokens long, n_tokens long")
     def count(texts: pa.Array) -> pa.Array:
-        counter = _counter(vocabulary.value, pattern)
+        counter = _counter(*vocabulary.value, pattern)
         rows = [counter.tokens_in(text.as_py() or "") for text in texts]
         return pa.StructArray.from_arrays(
             [pa.array([r[k] for r in rows], type=pa.int64()) for k in range(2)], names=["n_pre_tokens", "n_tokens"])

@@ -5,14 +5,16 @@ All texts, conversations and links here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from abodeflow.llm import byte_bpe, pseudo_likelihood, repeated_strings, simhash
+from abodeflow.llm import byte_bpe, pseudo_likelihood, repeated_strings, simhash, token_counts
 from abodeflow.llm.components import connected_components
 from abodeflow.llm.contamination import find_contamination, words_of
 from abodeflow.llm.conversations import format_conversations
@@ -20,7 +22,7 @@ from abodeflow.llm.languages import identify_languages
 from abodeflow.llm.pseudo_likelihood import CLASSES, COMMON_WORDS, OFFSETS, Network, class_shares, count_words, lay_out, list_words, read_words, score_documents, step_places, train, windows
 from abodeflow.llm.repetition import judge_repetition
 from abodeflow.llm.sharding import assign_shards
-from abodeflow.llm.token_counts import UnigramCounter, count_tokens, rank_scores
+from abodeflow.llm.token_counts import UnigramCounter, count_tokens, learn_scores
 
 DOCS = "doc_id long, text string, row string"  # ``row`` clashes with a name used inside
 
@@ -153,20 +155,42 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark, odd, vocabulary):
         assert bytes(row.bytes) == (row.text or "").encode()
 
 
-def test_token_counts_equal_plain_search(spark, vocabulary):
-    scores = rank_scores(vocabulary)
+def best_tokens(data: bytes, scores: dict[bytes, float]) -> list[bytes]:
+    """The most probable segmentation by plain search; among equals, that of fewest tokens, then of the shortest last one."""
+    best: list[tuple[float, int, list[bytes]]] = [(0.0, 0, [])]
+    for end in range(1, len(data) + 1):
+        options = [(best[k][0] + scores[data[k:end]], best[k][1] - 1, [*best[k][2], data[k:end]]) for k in reversed(range(end)) if data[k:end] in scores]
+        best.append(max(options, key=lambda o: o[:2]))
+    return best[-1][2]
+
+
+def test_token_counts_equal_plain_search(spark, vocabulary, sf001):
+    learned = learn_scores(spark.read.parquet(os.path.join(sf001, "documents.parquet")), vocabulary)
+    assert sum(map(math.exp, learned)) == pytest.approx(1)
+    scores = dict(zip(vocabulary, learned, strict=True))
+    assert scores[b" the"] > max(scores[b"!"], scores[b'"'], scores[b"q"])
     text = "The straightforward unbelievable résumé, 1234567 — indeed!  \n"
-    counter = UnigramCounter(scores)
-    total = 0
-    for piece in counter.split(text):
-        data = piece.encode()
-        best = [(0.0, 0)]
-        for end in range(1, len(data) + 1):
-            options = [(best[k][0] + scores[data[k:end]], -(-best[k][1] + 1)) for k in range(end) if data[k:end] in scores]
-            best.append(max(options))
-        total -= best[-1][1]
-    row = spark.createDataFrame([(text,), (None,)], "text string").select(count_tokens(spark, F.col("text"), vocabulary).alias("n")).collect()
-    assert row[0].n.n_tokens == total and row[1].n.n_tokens == 0
+    total = sum(len(best_tokens(piece.encode(), scores)) for piece in UnigramCounter(vocabulary, learned).split(text))
+    row = spark.createDataFrame([(text,), (None,), ("",)], "text string").select(count_tokens(spark, F.col("text"), vocabulary, learned).alias("n")).collect()
+    assert [r.n.n_tokens for r in row] == [total, 0, 0]
+
+
+def test_learned_token_probabilities_equal_plain_counts(spark, odd, empty, monkeypatch):
+    tokens = [*(bytes([b]) for b in range(256)), b"ab", b" ab", b"aaaa", "é".encode(), b"cd", b"bcd", b" x"]
+    scores = [-math.log(len(tokens))] * len(tokens)
+    assert learn_scores(empty, tokens) == pytest.approx(scores)
+    split = UnigramCounter(tokens, scores).split
+    pieces = Counter(piece.encode() for _, text, _ in odd_documents() for piece in split(text or ""))
+    for _ in range(2):
+        used = Counter()
+        for piece, times in pieces.items():
+            for token in best_tokens(piece, dict(zip(tokens, scores, strict=True))):
+                used[token] += times
+        scores = [math.log((used[t] + 1) / (sum(used.values()) + len(tokens))) for t in tokens]
+    assert learn_scores(odd, tokens, rounds=2) == pytest.approx(scores)
+    totals = UnigramCounter(tokens, scores).token_totals(iter(pieces.items()))
+    monkeypatch.setattr(token_counts, "TRIE_NODES", 5)  # so small that the trie starts anew all the time
+    assert (UnigramCounter(tokens, scores).token_totals(iter(pieces.items())) == totals).all() and totals.sum() > 0
 
 
 def test_languages_of_unseen_documents(spark, sf001):
