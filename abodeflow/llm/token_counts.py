@@ -51,37 +51,40 @@ class UnigramCounter:
         self.known: dict[str, int] = {}
         self.children: dict[int, int] = {}
         self.parent, self.byte, self.score, self.count = [ROOT], [0], [0.0], [0]
-        self.last: list[tuple[int, int]] = [(ROOT, 0)]  # where the last token starts, and its number
-
-    def _add(self, parent: int, byte: int) -> int:
-        """A new node with the best forward score over the tokens that can end here.  Equal
-        scores go to fewer tokens."""
-        node = len(self.parent)
-        self.parent.append(parent)
-        self.byte.append(byte)
-        best, count, last, state, at = -math.inf, 0, None, ROOT, node
-        while at != ROOT:
-            state = self.back.get(state << 8 | self.byte[at])
-            if state is None:
-                break
-            at = self.parent[at]
-            number = self.token.get(state)
-            if number is not None:
-                score = self.score[at] + self.token_score[number]
-                if score > best or (score == best and self.count[at] + 1 < count):
-                    best, count, last = score, self.count[at] + 1, (at, number)
-        if last is None:
-            raise ValueError(f"No token ends with byte {byte}; the vocabulary must hold every single byte")
-        self.score.append(best)
-        self.count.append(count)
-        self.last.append(last)
-        self.children[parent << 8 | byte] = node
-        return node
+        self.start, self.number = [ROOT], [0]  # of the last token
 
     def _end_of(self, pre_token: bytes) -> int:
+        """The pre-token's last node.  New nodes get the best forward score over the tokens that
+        can end there; equal scores go to fewer tokens."""
+        back, token, token_score = self.back.get, self.token.get, self.token_score
+        children, parent, bytes_, scores, counts = self.children, self.parent, self.byte, self.score, self.count
         node = ROOT
         for byte in pre_token:
-            node = self.children.get(node << 8 | byte) or self._add(node, byte)
+            edge = node << 8 | byte
+            if known := children.get(edge):
+                node = known
+                continue
+            best, count, start, last = -math.inf, 0, ROOT, -1
+            at, state = node, back(byte)
+            while state is not None:
+                number = token(state)
+                if number is not None:
+                    score = scores[at] + token_score[number]
+                    if score > best or (score == best and counts[at] + 1 < count):
+                        best, count, start, last = score, counts[at] + 1, at, number
+                if at == ROOT:
+                    break
+                state = back(state << 8 | bytes_[at])
+                at = parent[at]
+            if last < 0:
+                raise ValueError(f"No token ends with byte {byte}; the vocabulary must hold every single byte")
+            parent.append(node)
+            node = children[edge] = len(parent) - 1
+            bytes_.append(byte)
+            scores.append(best)
+            counts.append(count)
+            self.start.append(start)
+            self.number.append(last)
         return node
 
     def tokens_in(self, text: str) -> tuple[int, int]:
@@ -107,9 +110,8 @@ class UnigramCounter:
         """Walks back from all ends at once: pre-tokens that meet in a node go on together."""
         for node in range(len(self.parent) - 1, ROOT, -1):
             if times := ends.pop(node, 0):
-                start, number = self.last[node]
-                totals[number] += times
-                ends[start] += times
+                totals[self.number[node]] += times
+                ends[self.start[node]] += times
         ends.clear()
         self._forget()
 
