@@ -131,6 +131,8 @@ def test_streaks_in_time_order_never_read_the_log(spark, sf001, monkeypatch):
     ordered = os.path.join(scratch(), "ordered.parquet")
     pq.write_table(pq.read_table(os.path.join(sf001, "run_outcomes.parquet")).sort_by([("finished_at", "ascending"), ("property_id", "ascending")]), ordered)
     folder, files = split_table(ordered, 5)
+    for second, path in enumerate(files):
+        os.utime(path, (1_700_000_000 + second,) * 2)  # a stream takes older files first
     live, out = os.path.join(folder, "live"), os.path.join(folder, "streaks")
     monkeypatch.setattr("abodeflow.streaming.outcomes.LOG_SCHEMA", "no schema, so that reading fails")
     monkeypatch.setattr("abodeflow.streaming.outcomes.SNAPSHOT_EVERY", 2)
