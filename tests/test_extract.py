@@ -3,9 +3,13 @@ numbers here are made up for the tests."""
 
 from __future__ import annotations
 
+import gc
 import json
+import tracemalloc
 
+import pyarrow as pa
 
+from abodeflow.functions import html_fragments
 from abodeflow.functions.html_fragments import page_fragments_of
 from abodeflow.operators import clean, extract
 from abodeflow.settings import CleanSettings, SiteSettings
@@ -197,3 +201,15 @@ def test_unreadable_page_gives_no_fragments(monkeypatch):
 
     monkeypatch.setattr(html_fragments, "_fragments", broken)
     assert html_fragments.page_fragments_of("<html>") == html_fragments.EMPTY_FRAGMENTS
+
+
+def test_parsed_pages_wait_packed_for_the_rest_of_their_batch():
+    pages = pa.array([page("", ld='{"@type":"RealEstateListing","name":"%s"}' % ("x" * 10_000))] * 1000)
+    tracemalloc.start()
+    try:
+        parsed = html_fragments._parse_batch(pages)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(parsed) == 1000 and len(parsed[999].as_py()["ld_scripts"][0]) > 10_000
+    assert peak < 3_000_000  # all scripts together have 10 MB
