@@ -231,3 +231,8 @@ def memory_after_parsing(html: str) -> int:
 
 def test_a_parsed_page_is_freed_at_once():
     assert memory_after_parsing(page("<p>" + "x" * 100_000 + "</p>", ld=LISTING_LD)) < 1_000_000
+
+
+def test_a_page_without_a_listing_is_freed_at_once():
+    # Made up for the test: a page cut off inside nested elements.
+    assert memory_after_parsing("<div><h1>Gone<p>" + "x" * 100_000 + "<ul><li>") < 1_000_000
