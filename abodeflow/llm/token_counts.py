@@ -2,7 +2,8 @@
 
 Pre-tokens are put into a trie.  The best segmentation of a prefix does not depend on what
 follows, so its forward score is worked out once for all pre-tokens that share it, and the
-count at a pre-token's last node is its number of tokens.  Token probabilities are learned
+count at a pre-token's last node is its number of tokens.  Texts are cut at spaces first, and
+each distinct piece is split into pre-tokens once.  Token probabilities are learned
 from the same texts by expectation maximisation: distinct pre-tokens are counted once, then
 segmented in the trie with the current probabilities, which gives the next ones.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -26,8 +27,35 @@ from abodeflow.sources.workspace import written
 
 TRIE_NODES = 300_000
 KNOWN_PRE_TOKENS = 300_000  # counted at once in a task
+KNOWN_PIECES = 600_000  # distinct ones of the texts that are counted at once
 ROOT = 0
 
+# A space before white space or the end belongs to the white space around it.
+find_loose_space = regex.compile(r" (?!\S)").search
+cut_before_signs = regex.compile(r" (?=\S)").split
+
+
+def cut_at_spaces(text: str) -> list[str]:
+    """Pieces between the spaces that something other than white space follows.
+
+    ``SPLIT_PATTERN`` starts a new pre-token at each of these spaces, whatever stands around
+    it.  So the first piece, and each other one with its space before it, split alone as they
+    do in the text."""
+    return cut_before_signs(text) if find_loose_space(text) else text.split(" ")
+
+
+def cutter(pattern: str) -> Callable[[str], list[str]]:
+    """Cuts texts where ``pattern`` is known to start anew; for an unknown pattern, nowhere."""
+    return cut_at_spaces if pattern == SPLIT_PATTERN else lambda text: [text]
+
+
+class Numbers(dict):
+    """Numbers its keys from 0 as they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        number = self[key] = len(self)
+        return number
+
 
 class UnigramCounter:
     """Counts tokens in one process.  The trie starts anew past ``TRIE_NODES`` nodes.
@@ -36,19 +64,22 @@ class UnigramCounter:
 
     def __init__(self, tokens: list[bytes], scores: list[float], pattern: str = SPLIT_PATTERN):
         self.split = regex.compile(pattern).findall
+        self.cut = cutter(pattern)
         # Tokens are matched from their last byte back.
         self.back: dict[int, int] = {}
-        self.token: dict[int, int] = {}
-        self.token_score = scores
+        ends: dict[int, int] = {}
         for number, token in enumerate(tokens):
             state = ROOT
             for byte in reversed(token):
                 state = self.back.setdefault(state << 8 | byte, len(self.back) + 1)
-            self.token[state] = number
+            ends[state] = number
+        # By state: the token that is complete there and its score; -1 and no chance without one.
+        self.token = [ends.get(state, -1) for state in range(len(self.back) + 1)]
+        self.token_score = [scores[number] if number >= 0 else -math.inf for number in self.token]
+        self.n_tokens = len(tokens)
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
         self.children: dict[int, int] = {}
         self.parent, self.byte, self.score, self.count = [ROOT], [0], [0.0], [0]
         self.start, self.number = [ROOT], [0]  # of the last token
@@ -56,7 +87,7 @@ class UnigramCounter:
     def _end_of(self, pre_token: bytes) -> int:
         """The pre-token's last node.  New nodes get the best forward score over the tokens that
         can end there; equal scores go to fewer tokens."""
-        back, token, token_score = self.back.get, self.token.get, self.token_score
+        back, token, token_score = self.back.get, self.token, self.token_score
         children, parent, bytes_, scores, counts = self.children, self.parent, self.byte, self.score, self.count
         node = ROOT
         for byte in pre_token:
@@ -67,11 +98,9 @@ class UnigramCounter:
             best, count, start, last = -math.inf, 0, ROOT, -1
             at, state = node, back(byte)
             while state is not None:
-                number = token(state)
-                if number is not None:
-                    score = scores[at] + token_score[number]
-                    if score > best or (score == best and counts[at] + 1 < count):
-                        best, count, start, last = score, counts[at] + 1, at, number
+                score = scores[at] + token_score[state]
+                if score > best or (score == best and counts[at] + 1 < count):
+                    best, count, start, last = score, counts[at] + 1, at, token[state]
                 if at == ROOT:
                     break
                 state = back(state << 8 | bytes_[at])
@@ -87,18 +116,39 @@ class UnigramCounter:
             self.number.append(last)
         return node
 
-    def tokens_in(self, text: str) -> tuple[int, int]:
-        """Numbers of pre-tokens and of tokens."""
-        if len(self.parent) > TRIE_NODES:
-            self._forget()
-        found = self.split(text)
-        for new in set(found).difference(self.known):
-            self.known[new] = self.count[self._end_of(new.encode("utf-8", "surrogatepass"))]
-        return len(found), sum(map(self.known.__getitem__, found))
+    def tokens_in(self, texts: Iterable[str]) -> Iterator[tuple[int, int]]:
+        """Numbers of pre-tokens and of tokens of each text."""
+        firsts, others, waiting = Numbers(), Numbers(), []
+        for text in texts:
+            first, *rest = self.cut(text)
+            waiting.append((firsts[first], np.fromiter(map(others.__getitem__, rest), np.int32, len(rest))))
+            if len(firsts) + len(others) > KNOWN_PIECES:
+                yield from self._add_pieces(firsts, others, waiting)
+                firsts, others, waiting = Numbers(), Numbers(), []
+        yield from self._add_pieces(firsts, others, waiting)
+
+    def _add_pieces(self, firsts: Numbers, others: Numbers, texts: list[tuple[int, np.ndarray]]) -> Iterator[tuple[int, int]]:
+        """``texts`` has the numbers of each text's pieces."""
+        first_sizes, sizes = self._sizes(firsts, ""), self._sizes(others, " ")
+        for first, rest in texts:
+            total = int(first_sizes[first] + sizes[rest].sum())
+            yield total >> 32, total & 0xFFFFFFFF
+
+    def _sizes(self, pieces: Numbers, before: str) -> np.ndarray:
+        """Of each piece, with ``before`` in front, the number of pre-tokens times 2**32 plus that
+        of tokens, so that one sum adds up both."""
+        sizes = np.zeros(len(pieces), dtype=np.int64)
+        for piece in sorted(pieces):  # neighbours share their way through the trie
+            if len(self.parent) > TRIE_NODES:
+                self._forget()
+            found = self.split(before + piece)
+            tokens = sum([self.count[self._end_of(p.encode("utf-8", "surrogatepass"))] for p in found])
+            sizes[pieces[piece]] = (len(found) << 32) + tokens
+        return sizes
 
     def token_totals(self, pre_tokens: Iterator[tuple[bytes, int]]) -> np.ndarray:
         """How often each token is used in pre-tokens that occur so many times."""
-        totals, ends = np.zeros(len(self.token_score), dtype=np.int64), Counter()
+        totals, ends = np.zeros(self.n_tokens, dtype=np.int64), Counter()
         for pre_token, times in pre_tokens:
             ends[self._end_of(pre_token)] += times
             if len(self.parent) > TRIE_NODES:
@@ -120,13 +170,26 @@ def count_pre_tokens(docs: DataFrame, pattern: str = SPLIT_PATTERN) -> DataFrame
     """``pre_token`` and ``n``, how often it stands in all texts, as a stored table in byte order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, seen = regex.compile(pattern).findall, Counter()
+        split, cut = regex.compile(pattern).findall, cutter(pattern)
+        seen, pieces = Counter(), Counter()
+
+        def split_pieces() -> None:
+            for piece, times in pieces.items():
+                for pre_token in split(" " + piece):
+                    seen[pre_token] += times
+            pieces.clear()
+
         for batch in batches:
             for text in batch.column(0):
-                seen.update(split(text.as_py() or ""))
+                first, *others = cut(text.as_py() or "")
+                seen.update(split(first))
+                pieces.update(others)
+                if len(pieces) > KNOWN_PIECES:
+                    split_pieces()
                 if len(seen) > KNOWN_PRE_TOKENS:
                     yield packed(seen)
                     seen.clear()
+        split_pieces()
         yield packed(seen)
 
     def packed(seen: Counter[str]) -> pa.RecordBatch:
@@ -176,7 +239,7 @@ def count_tokens(spark: SparkSession, text: Column, tokens: list[bytes], scores:
     @F.arrow_udf("n_pre_tokens long, n_tokens long")
     def count(texts: pa.Array) -> pa.Array:
         counter = _counter(*vocabulary.value, pattern)
-        rows = [counter.tokens_in(text.as_py() or "") for text in texts]
+        rows = list(counter.tokens_in(text.as_py() or "" for text in texts))
         return pa.StructArray.from_arrays(
             [pa.array([r[k] for r in rows], type=pa.int64()) for k in range(2)], names=["n_pre_tokens", "n_tokens"])
 

@@ -175,6 +175,25 @@ def test_token_counts_equal_plain_search(spark, vocabulary, sf001):
     assert [r.n.n_tokens for r in row] == [total, 0, 0]
 
 
+def test_pieces_between_spaces_split_as_in_the_text(monkeypatch):
+    tokens = [*(bytes([b]) for b in range(256)), b" a", b"ab", b"  ", b" \n"]
+    counter = UnigramCounter(tokens, [-math.log(len(tokens))] * len(tokens))
+    draw = random.Random(1)
+    # Made up for the test: short texts of letters, signs and white space of several kinds.
+    texts = ["".join(draw.choices("   \n\t\x1c\u3000\x85ab1,'sé", k=draw.randint(0, 12))) for _ in range(3000)]
+    for text in texts:
+        first, *others = token_counts.cut_at_spaces(text)
+        assert [p for piece in [first, *(" " + o for o in others)] for p in counter.split(piece)] == counter.split(text)
+    scores = dict.fromkeys(tokens, -math.log(len(tokens)))
+    want = [(len(found), sum(len(best_tokens(p.encode(), scores)) for p in found)) for found in map(counter.split, texts)]
+    splits, split = [], counter.split
+    counter.split = lambda piece: splits.append(piece) or split(piece)
+    assert list(counter.tokens_in(texts)) == want
+    assert len(splits) == len(set(splits))  # each distinct piece once
+    monkeypatch.setattr(token_counts, "KNOWN_PIECES", 3)
+    assert list(counter.tokens_in(texts)) == want
+
+
 def test_learned_token_probabilities_equal_plain_counts(spark, odd, empty, monkeypatch):
     tokens = [*(bytes([b]) for b in range(256)), b"ab", b" ab", b"aaaa", "é".encode(), b"cd", b"bcd", b" x"]
     scores = [-math.log(len(tokens))] * len(tokens)
