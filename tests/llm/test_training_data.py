@@ -194,6 +194,23 @@ def test_pieces_between_spaces_split_as_in_the_text(monkeypatch):
     assert list(counter.tokens_in(texts)) == want
 
 
+def test_pre_tokens_segmented_together_equal_plain_search(monkeypatch):
+    tokens = [*(bytes([b]) for b in range(256)), b"ab", b"aba", b"bab", b"aaaa", b"ba"]
+    draw = random.Random(3)
+    scores = [math.log(draw.random()) for _ in tokens]
+    # Made up for the test: strings of two letters, many with a common beginning.
+    pre_tokens = sorted({"".join(draw.choices("ab", k=draw.randint(1, 14))).encode() for _ in range(500)})
+    best = [best_tokens(p, dict(zip(tokens, scores, strict=True))) for p in pre_tokens]
+    used = Counter(token for found in best for token in found)
+    for long in (100, 7, 0):  # by depth, both ways, and each alone
+        monkeypatch.setattr(token_counts, "LONG", long)
+        segments = UnigramCounter(tokens, scores).segments(pre_tokens)
+        assert segments.count[segments.ends].tolist() == [len(found) for found in best]
+        assert segments.totals(np.ones(len(pre_tokens), np.int64), len(tokens)).tolist() == [used[t] for t in tokens]
+        with pytest.raises(ValueError, match="byte 98"):
+            UnigramCounter([b"a"], [-1.0]).segments([b"aab"])
+
+
 def test_learned_token_probabilities_equal_plain_counts(spark, odd, empty, monkeypatch):
     tokens = [*(bytes([b]) for b in range(256)), b"ab", b" ab", b"aaaa", "é".encode(), b"cd", b"bcd", b" x"]
     scores = [-math.log(len(tokens))] * len(tokens)
