@@ -16,8 +16,8 @@ RECOMMENDED_CONF = {
     # partitions land near 128 MB and fit executor memory.
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
-    # Pages are large: bound each Arrow batch sent to the HTML parser by bytes as well
-    # as by rows, so a Python worker never holds more than about 64 MB of pages.
+    # Texts can be large: bound each Arrow batch by bytes as well as by rows, so a Python
+    # worker never holds more than about 64 MB of them.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     # Compressed Parquet of html expands several times in memory and is parsed in

@@ -7,7 +7,7 @@ import gc
 import json
 import tracemalloc
 
-import pyarrow as pa
+from pyspark.sql import functions as F
 
 from abodeflow.functions import html_fragments
 from abodeflow.functions.html_fragments import page_fragments_of
@@ -183,7 +183,7 @@ def test_labelled_facts_last_label_wins(spark):
 
 def python_nodes(df) -> int:
     plan = df._jdf.queryExecution().executedPlan().toString()
-    return plan.count("ArrowEvalPython")
+    return plan.count("EvalPython")
 
 
 def test_each_page_is_parsed_once(spark, sf001):
@@ -203,16 +203,22 @@ def test_unreadable_page_gives_no_fragments(monkeypatch):
     assert html_fragments.page_fragments_of("<html>") == html_fragments.EMPTY_FRAGMENTS
 
 
-def test_parsed_pages_wait_packed_for_the_rest_of_their_batch():
-    pages = pa.array([page("", ld='{"@type":"RealEstateListing","name":"%s"}' % ("x" * 10_000))] * 1000)
+def test_parsed_pages_wait_packed_for_the_rest_of_their_batch(spark, capsys):
+    html = page("", ld='{"@type":"RealEstateListing","name":"%s"}' % ("x" * 10_000))
+    parsed = spark.range(0, 1000, 1, 1).select(html_fragments.page_fragments(F.lit(html)).alias("frag"))
+    sizes = [r[0] for r in parsed.select(F.length(F.col("frag.ld_scripts")[0])).collect()]
+    assert len(sizes) == 1000 and min(sizes) > 10_000
+    parsed.explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "Arrow" not in plan  # rows go in groups of a hundred
     tracemalloc.start()
     try:
-        parsed = html_fragments._parse_batch(pages)
+        group = [html_fragments.parse_page(html) for _ in range(100)]
         peak = tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
-    assert len(parsed) == 1000 and len(parsed[999].as_py()["ld_scripts"][0]) > 10_000
-    assert peak < 3_000_000  # all scripts together have 10 MB
+    assert len(group[99]["ld_scripts"][0]) > 10_000
+    assert peak < 3_000_000  # the scripts of all 1000 pages have 10 MB
 
 
 def memory_after_parsing(html: str) -> int:
