@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, StructType
@@ -35,43 +35,70 @@ WIDTH = 24
 BATCH = 512  # places of a training step
 SCORED = 4096  # places scored at once
 KNOWN_WORDS = 300_000
+READ = 8 << 20  # bytes of texts read at once
 
 
-class Vocabulary(dict):
+class Vocabulary:
     """Numbers of words.  ``classes`` has each number's class, ``shares`` its log-probability there.
 
     A common word is alone in its class.  The others share a class with the words of their
     ending, in proportion to their counts.  Only ``frequent`` ones are listed here; the rest
-    are numbered by their ending, from ``listed`` on, and count as seen once until the
+    are numbered by their ending, from ``len(listed)`` on, and count as seen once until the
     logarithm of their count is added.  So does a word never seen, for which every ending
     keeps one count free.
     """
 
     def __init__(self, common: list[bytes], frequent: dict[bytes, int], totals: np.ndarray):
         """``totals``: all words of each ending."""
-        super().__init__(zip([*common, *frequent], range(len(common) + len(frequent)), strict=True))
-        self.listed = len(self)
-        endings = np.array([*map(ending, frequent), *range(ENDINGS)], dtype=np.int64)
+        self.listed = pa.array([*common, *frequent], pa.binary())
+        last = np.append(endings(self.listed[len(common) :]), np.arange(ENDINGS))
         counts = np.array([*frequent.values(), *[1] * ENDINGS], dtype=np.float64)
-        self.classes = np.concatenate([np.arange(len(common)), COMMON_WORDS + endings]).astype(np.uint16)
-        self.shares = np.concatenate([np.zeros(len(common)), np.log(counts / (totals[endings] + 1))])
-
-    def __missing__(self, word: bytes) -> int:
-        return self.listed + ending(word)
+        self.classes = np.concatenate([np.arange(len(common)), COMMON_WORDS + last]).astype(np.uint16)
+        self.shares = np.concatenate([np.zeros(len(common)), np.log(counts / (totals[last] + 1))])
 
     def read(self, text: str | None) -> tuple[bytes, float, list[bytes]]:
-        """The classes of a text's words, the sum of their shares, and the words not listed."""
-        words = split_words(text)
-        numbers = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
-        return self.classes[numbers].tobytes(), float(self.shares[numbers].sum()), [words[k] for k in np.flatnonzero(numbers >= self.listed)]
+        """What ``read_all`` finds in one text."""
+        classes, shares, others = self.read_all(pa.array([text], pa.string()))
+        return classes[0].as_py(), shares[0].as_py(), others[0].as_py()
+
+    def read_all(self, texts: pa.Array) -> list[pa.Array]:
+        """For each text the classes of its words, the sum of their shares, and the words not listed."""
+        words, owners = split_words(texts)
+        numbers = pc.index_in(words, self.listed)
+        new = numbers.is_null()
+        others, new = words.filter(new), new.to_numpy(zero_copy_only=False)
+        numbers = numbers.fill_null(0).to_numpy(zero_copy_only=False).copy()
+        numbers[new] = len(self.listed) + endings(others)
+        classes = [None, pa.py_buffer(2 * starts(owners, len(texts))), pa.py_buffer(self.classes[numbers])]
+        return [
+            pa.Array.from_buffers(pa.binary(), len(texts), classes), pa.array(np.bincount(owners, self.shares[numbers], len(texts)), pa.float64()),
+            pa.ListArray.from_arrays(pa.array(starts(owners[new], len(texts))), others)]
+
+
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, about ``READ`` bytes at a time: words need several times the room of their texts."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * READ // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
-def split_words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of ``texts``, and for each the number of its text."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words, owners = lists.flatten().cast(pa.binary()), pc.list_parent_indices(lists)
+    filled = pc.greater(pc.binary_length(words), 0)
+    return words.filter(filled), owners.filter(filled).to_numpy(zero_copy_only=False)
 
 
-def ending(word: bytes) -> int:
-    return zlib.crc32(word[-3:]) % ENDINGS
+def starts(owners: np.ndarray, texts: int) -> np.ndarray:
+    """Where the words of each text start, and the end of the last."""
+    return np.append(0, np.cumsum(np.bincount(owners, minlength=texts))).astype(np.int32)
+
+
+def endings(words: pa.Array) -> np.ndarray:
+    last = pc.binary_slice(words, -3).dictionary_encode()
+    return np.array([zlib.crc32(end) % ENDINGS for end in last.dictionary.to_pylist()], dtype=np.int64)[last.indices.to_numpy()]
 
 
 @dataclass
@@ -98,68 +125,103 @@ class Network:
         end = len(OFFSETS) * (CLASSES + 1) * WIDTH
         return Network(flat[:end].reshape(len(OFFSETS), CLASSES + 1, WIDTH).copy(), flat[end:].reshape(1 + SIDE, WIDTH + 1, SIDE).copy())
 
-    def _hidden(self, around: np.ndarray) -> np.ndarray:
-        hidden = np.ones((around.shape[1], WIDTH + 1), dtype=np.float32)
-        np.tanh(sum(self.inputs[k][around[k]] for k in range(len(OFFSETS))), out=hidden[:, :-1])
+    def _hidden(self, rows: np.ndarray) -> np.ndarray:
+        """``rows`` of the joined input tables, see ``input_rows``."""
+        inputs, hidden = self.inputs.reshape(-1, WIDTH), np.ones((rows.shape[1], WIDTH + 1), dtype=np.float32)
+        total = inputs.take(rows[0], axis=0)
+        for own in rows[1:]:
+            total += inputs.take(own, axis=0)
+        hidden[:, :-1] = np.tanh(total, out=total)
         return hidden
 
-    def _choices(self, hidden: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, slice]]]:
-        """Probabilities of all groups and of all members of each word's group, and the places
-        of each group.  ``words`` must be sorted."""
+    def _choices(self, hidden: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """Probabilities of all groups and of all members of each word's group, one column a
+        place, and the places of each group.  ``words`` must be sorted."""
         ends = np.searchsorted(words, np.arange(SIDE + 1) * SIDE).tolist()
         spans = [(1 + g, slice(ends[g], ends[g + 1])) for g in range(SIDE) if ends[g] < ends[g + 1]]
-        members = np.empty((len(words), SIDE), dtype=np.float32)
+        members, chances = np.empty((len(words), SIDE), dtype=np.float32), np.empty((2, SIDE, len(words)), dtype=np.float32)
         for table, span in spans:
-            np.matmul(hidden[span], self.outputs[table], out=members[span])
-        return softmax(hidden @ self.outputs[0]), softmax(members), spans
+            np.dot(hidden[span], self.outputs[table], out=members[span])
+        chances[0], chances[1] = (hidden @ self.outputs[0]).T, members.T
+        return softmax(chances), spans
 
     def log_probabilities(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Of each word, given the words around it."""
-        order = np.argsort(words, kind="stable")
+        order = sorting(words)
         words = words[order]
-        groups, members, _ = self._choices(self._hidden(around[:, order]), words)
-        rows, found = np.arange(len(words)), np.empty(len(words), dtype=np.float32)
-        found[order] = np.log(groups[rows, words // SIDE]) + np.log(members[rows, words % SIDE])
+        chances, _ = self._choices(self._hidden(input_rows(around[:, order])), words)
+        places, found = np.arange(len(words)), np.empty(len(words), dtype=np.float32)
+        found[order] = np.log(chances[0, words // SIDE, places]) + np.log(chances[1, words % SIDE, places])
         return found
 
     def learn(self, around: np.ndarray, words: np.ndarray, squares: Network, rate: float) -> None:
         """One step of gradient descent with per-parameter rates (``squares`` sums them)."""
-        order, rows = np.argsort(words, kind="stable"), np.arange(len(words))
-        around, words = around[:, order], words[order]
-        hidden = self._hidden(around)
-        groups, members, spans = self._choices(hidden, words)
-        for chances, own in ((groups, words // SIDE), (members, words % SIDE)):
-            chances[rows, own] -= 1
-            chances /= len(words)
+        order, places = sorting(words), np.arange(len(words))
+        rows, words = input_rows(around[:, order]), words[order]
+        hidden = self._hidden(rows)
+        chances, spans = self._choices(hidden, words)
+        chances[0, words // SIDE, places] -= 1
+        chances[1, words % SIDE, places] -= 1
+        chances /= len(words)
+        groups, members = chances[0].T, np.ascontiguousarray(chances[1].T)
         back, slope = np.empty_like(hidden), np.zeros_like(self.outputs)
-        np.matmul(hidden.T, groups, out=slope[0])
+        np.dot(hidden.T, groups, out=slope[0])
         for table, span in spans:
-            np.matmul(members[span], self.outputs[table].T, out=back[span])
-            np.matmul(hidden[span].T, members[span], out=slope[table])
+            np.dot(members[span], self.outputs[table].T, out=back[span])
+            np.dot(hidden[span].T, members[span], out=slope[table])
         back += groups @ self.outputs[0].T
-        descend(self.outputs, squares.outputs, slice(None), slope, rate)
-        back = (back * (1 - hidden**2))[:, :-1]
-        for k in range(len(OFFSETS)):
-            used, own = np.unique(around[k], return_inverse=True)
-            cells = (own[:, None] * WIDTH + np.arange(WIDTH)).ravel()
-            slope = np.bincount(cells, back.ravel(), minlength=used.size * WIDTH).astype(np.float32).reshape(-1, WIDTH)
-            descend(self.inputs[k], squares.inputs[k], used, slope, rate)
+        descend(self.outputs, squares.outputs, slope, rate)
+        back *= 1 - hidden * hidden
+        used, slope = sum_rows(rows, back[:, :-1])
+        values, total = (table.reshape(-1, WIDTH) for table in (self.inputs, squares.inputs))
+        own, sums = values.take(used, axis=0), total.take(used, axis=0)
+        descend(own, sums, slope, rate)
+        values[used], total[used] = own, sums
+
+
+def sorting(words: np.ndarray) -> np.ndarray:
+    return np.argsort(words.astype(np.uint16), kind="stable")  # two bytes are sorted in linear time
+
+
+def input_rows(around: np.ndarray) -> np.ndarray:
+    """Where the words at each offset stand when the input tables are joined end to end."""
+    return around + np.arange(len(OFFSETS))[:, None] * (CLASSES + 1)
+
+
+def sum_rows(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``rows``, and for each the sum of the ``slopes`` of the places that use it.
+
+    One use of each row is copied, only the others are added: two columns at a time, as one
+    complex number.
+    """
+    places, uses = rows.shape[1], np.arange(rows.size)
+    rows, pairs = rows.ravel(), np.ascontiguousarray(slopes).view(np.complex64)
+    copied = np.full(len(OFFSETS) * (CLASSES + 1), -1)
+    copied[rows] = uses
+    used = np.flatnonzero(copied >= 0)
+    sums = pairs.take(copied[used] % places, axis=0)
+    others = np.flatnonzero(copied[rows] != uses)
+    copied[used] = np.arange(len(used)) * pairs.shape[1]
+    cells = copied[rows[others]][:, None] + np.arange(pairs.shape[1])
+    np.add.at(sums.reshape(-1), cells.ravel(), pairs.take(others % places, axis=0).ravel())
+    return used, sums.view(np.float32)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
-    """Probabilities in each row, in place.  None is zero, so that all have a logarithm."""
-    scores -= scores.max(axis=1, keepdims=True)
+    """Probabilities in each column, in place.  None is zero, so that all have a logarithm."""
+    scores -= scores.max(axis=-2, keepdims=True)
     np.exp(np.maximum(scores, -30, out=scores), out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
+    scores /= scores.sum(axis=-2, keepdims=True)
     return scores
 
 
-def descend(values: np.ndarray, squares: np.ndarray, used: np.ndarray | slice, slope: np.ndarray, rate: float) -> None:
-    """Moves the ``used`` rows of ``values`` against their ``slope``; no other row has one."""
-    total = squares[used] + slope * slope
-    squares[used] = total
-    total += 1e-8
-    values[used] -= rate * slope / np.sqrt(total)
+def descend(values: np.ndarray, squares: np.ndarray, slope: np.ndarray, rate: float) -> None:
+    """Moves ``values`` against their ``slope``, in place."""
+    squares += slope * slope
+    size = squares + 1e-8
+    slope *= rate
+    slope /= np.sqrt(size, out=size)
+    values -= slope
 
 
 def lay_out(texts: list[bytes]) -> np.ndarray:
@@ -180,14 +242,9 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``word`` and ``n``, how often it stands in all documents, as a stored table."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                seen.update(split_words(text.as_py()))
-                if len(seen) > KNOWN_WORDS:
-                    yield _counted(seen)
-                    seen.clear()
-        yield _counted(seen)
+        for batch in parts(batches):
+            words, _ = split_words(batch.column(0))
+            yield pa.RecordBatch.from_arrays(words.value_counts().flatten(), names=["word", "n"])
 
     counts = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return written(counts, "word_counts")
@@ -212,22 +269,15 @@ def list_words(words: DataFrame) -> Vocabulary:
     return Vocabulary(common, {word: n for word, n in known.items() if word not in own}, totals)
 
 
-def _counted(seen: Counter[bytes]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(seen), type=pa.binary()), pa.array(list(seen.values()), type=pa.int64())], names=["word", "n"])
-
-
 def read_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A stored table of ``doc_id`` with what ``Vocabulary.read`` finds in each text: ``classes``,
+    """A stored table of ``doc_id`` with what ``Vocabulary.read_all`` finds in each text: ``classes``,
     ``share`` and ``others``.  ``row`` tells repeated rows apart."""
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
     kind = docs.select("doc_id").schema
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            classes, shares, others = zip(*(sent.value.read(text.as_py()) for text in batch.column(1)), strict=True) if batch.num_rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(classes, type=pa.binary()), pa.array(shares, type=pa.float64()), pa.array(others, type=pa.list_(pa.binary()))],
-                names=["doc_id", "classes", "share", "others"])
+        for batch in parts(batches):
+            yield pa.RecordBatch.from_arrays([batch.column(0), *sent.value.read_all(batch.column(1))], names=["doc_id", "classes", "share", "others"])
 
     schema = StructType([*kind, StructField("classes", BinaryType()), StructField("share", DoubleType()), StructField("others", ArrayType(BinaryType()))])
     return written(docs.select("doc_id", "text").mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()), "word_classes")

@@ -8,9 +8,11 @@ from __future__ import annotations
 import math
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -278,6 +280,45 @@ def test_learning_follows_the_slope():
         assert abs(losses[1] - losses[0]) / 0.04 == pytest.approx(size[cell], rel=0.05, abs=2e-4)
 
 
+def test_slopes_are_summed_by_the_word_they_belong_to():
+    draw = np.random.default_rng(4)
+    rows = pseudo_likelihood.input_rows(draw.zipf(1.3, (len(OFFSETS), 300)) % (CLASSES + 1))
+    slopes = draw.normal(size=(300, 24)).astype(np.float32)
+    want = {}
+    for own in rows:
+        for row, slope in zip(own.tolist(), slopes, strict=True):
+            want[row] = want.get(row, 0) + slope.astype(np.float64)
+    used, sums = pseudo_likelihood.sum_rows(rows, slopes)
+    assert used.tolist() == sorted(want)
+    assert sums == pytest.approx(np.array([want[row] for row in sorted(want)]), abs=1e-4)
+
+
+def test_texts_read_together_equal_texts_read_word_by_word():
+    """Odd white space, upper case outside A-Z and texts without words are made up for the test."""
+    texts = [None, "", " ", "\t\n", "The the\x0bcat\x0cSAT\r\n", " lead", "trail ", "É é\xa0É ÉT", "\0 a\0", "x\x1cy\x85z", "unlisted words here", "ab b"]
+    common, frequent, totals = [b"the", b"cat"], {b"sat": 4, b"lead": 2, "É".encode(): 3}, np.full(pseudo_likelihood.ENDINGS, 9.0)
+    vocabulary = pseudo_likelihood.Vocabulary(common, frequent, totals)
+    want = []
+    for text in texts:
+        classes, share, others = [], 0.0, []
+        for word in (text or "").encode().lower().split():
+            own = zlib.crc32(word[-3:]) % pseudo_likelihood.ENDINGS
+            classes.append(common.index(word) if word in common else COMMON_WORDS + own)
+            share += 0 if word in common else math.log(frequent.get(word, 1) / 10)
+            others += [word] if word not in common and word not in frequent else []
+        want.append((np.array(classes, dtype=np.uint16).tobytes(), pytest.approx(share), others))
+    assert list(zip(*(column.to_pylist() for column in vocabulary.read_all(pa.array(texts))), strict=True)) == want
+    assert [column.to_pylist() for column in vocabulary.read_all(pa.array([], pa.string()))] == [[], [], []]
+
+
+def test_long_batches_are_read_in_parts(monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "READ", 1000)
+    batch = pa.record_batch({"text": pa.array([None, "x" * 5000, *["a b"] * 900])})
+    found = list(pseudo_likelihood.parts(iter([batch, batch.slice(0, 0)])))
+    assert pa.Table.from_batches(found).to_pylist() == batch.to_pylist()
+    assert max(part.num_rows for part in found) < 200
+
+
 @pytest.mark.parametrize("places", [0, 5, 513, 20_000])
 def test_every_place_is_trained_on_once(places):
     steps = [step for turn in range(2) for step in step_places(places, turn, 2)]
