@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from abodeflow.sources.workspace import written
+from abodeflow.sources.workspace import written, written_in_small_batches
 
 # ASCII letters in lower case, digits and all bytes of other characters; the rest is a space.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -59,7 +59,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                         + [pa.array([part.tobytes()]) for part in _postings(words)], names=schema.names)
                     first, words, sizes = k + 1, [], []
 
-    return written(docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text").mapInArrow(index, schema), "word_index")
+    return written_in_small_batches(docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text").mapInArrow(index, schema), "word_index")
 
 
 def _postings(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,7 +136,7 @@ def search_index(index: DataFrame, windows: list[tuple[int, list[int]]], slack:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, wanted, lengths = sent.value
         for batch in batches:
-            for segment in batch.to_pylist():
+            for segment in (batch.slice(at, 1).to_pylist()[0] for at in range(batch.num_rows)):
                 terms = np.frombuffer(segment["terms"], dtype=np.uint64)
                 if not len(terms) or not len(wanted):
                     continue
@@ -177,7 +177,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = 10
         own = [(r["window"], r["terms"]) for r in once.where(F.pmod("window", F.lit(blocks)) == block).collect()]
         part = search_index(index, own, slack)
         found = part if found is None else found.unionByName(part)
-    found = written(found, "places")
+    found = written_in_small_batches(found, "places")
 
     # A document's hit words: each span counts from where the earlier ones have reached.
     ranges = found.select("row", "start", "end").distinct()

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abodeflow.llm.suffix_arrays import common_prefixes, longest_repeats, pack_bytes, suffix_array
-from abodeflow.sources.workspace import written
+from abodeflow.sources.workspace import written, written_in_small_batches
 
 GRAM_BYTES = 32
 PIECE_BYTES = 100_000
@@ -129,7 +129,7 @@ def anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
                      pa.array((last - first + min_bytes).astype(np.int32))],
                     names=["anchor", "text_id", "start", "size"])
 
-    return written(texts.select("text_id", "data").mapInArrow(find, "anchor long, text_id long, start long, size int"), "anchors")
+    return written_in_small_batches(texts.select("text_id", "data").mapInArrow(find, "anchor long, text_id long, start long, size int"), "anchors")
 
 
 def segments(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def segments(texts: DataFrame, places: DataFrame) -> DataFrame:
                 [pa.array(column, type=kind) for column, kind in zip(zip(*rows, strict=True), SEGMENT_TYPES, strict=True)] if rows
                 else [pa.array([], type=kind) for kind in SEGMENT_TYPES], names=["anchor", "segment", "text_id", "start", "size", "data"])
 
-    return written(
+    return written_in_small_batches(
         texts.join(places, ["text_id", "row"]).select("text_id", "data", "places")
         .mapInArrow(cut, "anchor long, segment binary, text_id long, start long, size long, data binary"), "segments")
 
@@ -305,7 +305,7 @@ def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
         .select("anchor", F.pmod(F.xxhash64("segment"), "parts").alias("part"), "parts", "segment", "data")
         .repartition("anchor", "part").sortWithinPartitions("anchor", "part")
     )
-    inside = written(shard_repeats(shards, min_bytes), "repeats")
+    inside = written_in_small_batches(shard_repeats(shards, min_bytes), "repeats")
     between = merge_shards(inside.where("strings is not null"))
     ranges = inside.where("segment is not null").unionByName(between).select("segment", "first", F.col("last") + min_bytes)
 
@@ -325,24 +325,21 @@ def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 def without_spans(data: Column, spans: Column) -> Column:
     """Struct ``kept``, ``n_removed`` and ``n_spans``: bytes outside all spans, the number of
-    bytes inside, and the number of runs these form.  Null spans remove nothing."""
-
-    @F.arrow_udf("kept binary, n_removed long, n_spans long")
-    def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        rows = []
-        for text, own in zip(texts, removed, strict=True):
-            text, kept, at, runs = text.as_py(), [], 0, 0
-            for start, end in sorted((s["start"], s["end"]) for s in own.as_py() or ()):
-                if start > at or not runs:
-                    kept.append(text[at:start])
-                    runs += 1
-                at = max(at, end)
-            kept.append(text[at:])
-            kept = b"".join(kept)
-            rows.append((kept, len(text) - len(kept), runs))
-        columns = zip(*rows, strict=True) if rows else ((), (), ())
-        return pa.StructArray.from_arrays(
-            [pa.array(c, type=t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int64()), strict=True)], names=["kept", "n_removed", "n_spans"])
+    bytes inside, and the number of runs these form.  Null spans remove nothing.
+
+    Rows go to Python a hundred at a time, so that few texts are in memory at once."""
+
+    @F.udf(returnType="kept binary, n_removed long, n_spans long", useArrow=False)
+    def cut(text: bytes, removed: list[tuple[int, int]] | None) -> tuple[bytes, int, int]:
+        kept, at, runs = [], 0, 0
+        for start, end in sorted(removed or ()):
+            if start > at or not runs:
+                kept.append(text[at:start])
+                runs += 1
+            at = max(at, end)
+        kept.append(text[at:])
+        joined = b"".join(kept)
+        return joined, len(text) - len(joined), runs
 
     return cut.asNondeterministic()(data, spans)
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abodeflow.llm.components import connected_components
-from abodeflow.sources.workspace import written
+from abodeflow.sources.workspace import written, written_in_small_batches
 
 LOW_BITS = 0x5555555555555555
 SEGMENTS = 32
@@ -168,7 +168,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     fingerprint zero and link like any other.  Repeated rows each give a row; a null id
     never names a component unless no other id is there.  Other columns are left out.
     """
-    prints = written(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+    prints = written_in_small_batches(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
     first = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     groups = connected_components(fingerprint_links(first.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
     linked = first.join(groups, "fingerprint")

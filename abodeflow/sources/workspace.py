@@ -14,6 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 4 << 20
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for outputs and checkpoints of this session.
@@ -44,3 +47,22 @@ def written(df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written_in_small_batches(df: DataFrame, job: str) -> DataFrame:
+    """``written`` for steps that pass whole texts to Python.
+
+    They get about 4 MB of rows at a time.  By default Spark sends up to 64 MB, which the
+    executor and its Python workers hold several times over.  The session's own limit is
+    back in place afterwards.
+    """
+    conf = df.sparkSession.conf
+    own = conf.get(BATCH_LIMIT, None)
+    conf.set(BATCH_LIMIT, SMALL_BATCH_BYTES)
+    try:
+        return written(df, job)
+    finally:
+        if own is None:
+            conf.unset(BATCH_LIMIT)
+        else:
+            conf.set(BATCH_LIMIT, own)

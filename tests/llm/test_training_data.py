@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from abodeflow.llm import byte_bpe, pseudo_likelihood, repeated_strings, simhash, token_counts
 from abodeflow.llm.components import connected_components
-from abodeflow.llm.contamination import find_contamination, words_of
+from abodeflow.llm.contamination import build_index, find_contamination, words_of
 from abodeflow.llm.conversations import format_conversations
 from abodeflow.llm.languages import identify_languages
 from abodeflow.llm.pseudo_likelihood import CLASSES, COMMON_WORDS, OFFSETS, Network, class_shares, count_words, lay_out, list_words, read_words, score_documents, step_places, train, windows
@@ -123,6 +123,15 @@ def test_benchmark_text_equals_brute_force(spark, odd):
     assert words_of("Ab-c é9") == [b"ab", b"c", "é9".encode()]
 
 
+def test_few_texts_are_indexed_at_once(spark):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit)
+    docs = spark.range(3000, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 4000).alias("text"))
+    held = [r.n for r in build_index(docs).select(F.size("rows").alias("n")).collect()]
+    assert sum(held) == 3000 and max(held) * 4000 < 5_000_000
+    assert spark.conf.get(limit) == before
+
+
 @pytest.mark.parametrize("slack", [0, 1, 3])
 def test_close_words_equal_brute_force(spark, slack):
     draw = random.Random(slack)
